@@ -53,10 +53,16 @@ def clean_postcode(c: Column | str) -> Column:
     return F.regexp_replace(F.upper(col), r"\s", "")
 
 
+def trim_blanks(c: Column | str) -> Column:
+    """Text without leading and trailing white space."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.regexp_replace(col, r"^\s+|\s+$", "")
+
+
 def fold_text(c: Column | str) -> Column:
     """Text trimmed, inner runs of blanks collapsed and case-folded; null counts as empty."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(F.trim(F.coalesce(col, F.lit(""))), r"\s+", " "))
+    return F.lower(F.regexp_replace(trim_blanks(F.coalesce(col, F.lit(""))), r"\s+", " "))
 
 
 def in_period(c: Column | str, period: tuple[dt.date, dt.date] = STUDY_PERIOD) -> Column:
