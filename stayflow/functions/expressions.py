@@ -72,7 +72,7 @@ def in_period(c: Column | str, period: tuple[dt.date, dt.date] = STUDY_PERIOD) -
 
 
 def any_matches(columns: list[str], pattern: str) -> Column:
-    """Unanchored, case-sensitive regex match in any of ``columns``."""
+    """Unanchored, case-sensitive regex match in any of ``columns``; false when all are null."""
     return reduce(or_, [F.coalesce(F.col(c).rlike(pattern), F.lit(False)) for c in columns])
 
 

@@ -58,15 +58,17 @@ class Cohort:
         if bad:
             raise ValueError(f"unknown diagnosis slots: {bad}")
 
+    # The tests are plain predicates (null where an input is null, which a
+    # filter treats as false) so that date bounds reach the Parquet scan;
+    # aggregations wrap them in ``coalesce(.., false)`` themselves.
     def date_test(self) -> Column:
         adm, dis = in_period("admission_date", self.period), in_period("discharge_date", self.period)
-        test = {"admission": adm, "discharge": dis, "either": adm | dis}[self.basis]
-        return F.coalesce(test, F.lit(False))
+        return {"admission": adm, "discharge": dis, "either": adm | dis}[self.basis]
 
     def sex_test(self) -> Column:
         if not self.exclude_sex9:
             return F.lit(True)
-        return F.coalesce(F.col("sex") != F.lit("9"), F.lit(False))
+        return F.col("sex") != F.lit("9")
 
     def code_test(self) -> Column:
         return any_matches(list(self.slots), self.pattern)
@@ -146,9 +148,10 @@ def episode_stay_counts_by_stay_match(episodes: DataFrame, cohort: Cohort) -> Da
     episode passing the full cohort test (whatever that episode's sex); distinct
     stays counted by each kept episode's admission year. Episodes with a null
     marker never count, as they match no stay."""
-    qualifies = cohort.date_test() & cohort.code_test()
-    keep = cohort.date_test() & cohort.sex_test()
-    flagged = stay_flags(episodes, qualifies, keep, year_of("admission_date"))
+    # Both the qualifying and the kept episodes pass the date test, so it is
+    # applied first, at the scan, and only those episodes are shuffled.
+    dated = episodes.where(cohort.date_test())
+    flagged = stay_flags(dated, cohort.code_test(), cohort.sex_test(), year_of("admission_date"))
     return (
         flagged.where("_qualifies")
         .select(F.explode("_values").alias("year"))
