@@ -36,8 +36,10 @@ def _first(col: str, name: str | None = None) -> str:
     return f"first({col} ORDER BY {ORDER_SQL}) AS {name or col}"
 
 
-STAYS_SQL = f"""
-WITH e AS (SELECT DISTINCT * FROM episodes)
+def stays_sql(source: str = "episodes") -> str:
+    """The stay rollup over the episodes of ``source`` (a table name or a parenthesised query)."""
+    return f"""
+WITH e AS (SELECT DISTINCT * FROM {source})
 SELECT CAST(link_no AS VARCHAR) || '-' || COALESCE(CAST(cis_marker AS VARCHAR), '') AS admission_id,
   {_first('upi_number')}, min(admission_date) AS admission_date, max(discharge_date) AS discharge_date,
   {_first('admission_type')}, {_first('discharge_type')},
@@ -53,6 +55,9 @@ SELECT CAST(link_no AS VARCHAR) || '-' || COALESCE(CAST(cis_marker AS VARCHAR),
 FROM e GROUP BY link_no, cis_marker
 """
 
+
+STAYS_SQL = stays_sql()
+
 STAYS_BUILD_SQL = f"SELECT {', '.join(STAY_COLUMNS)} FROM ({STAYS_SQL})"
 
 ALCOHOL_SQL_PATTERN = C.ALCOHOL_PATTERN
