@@ -192,3 +192,59 @@ SELECT CAST(year(admission_date) AS INT) AS year, code, count(*) AS n_operations
        CAST(sum(is_main) AS BIGINT) AS n_main
 FROM o WHERE code IS NOT NULL AND code <> '' GROUP BY 1, 2
 """
+
+
+# Approximate and sampled views -------------------------------------------------
+
+# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
+PATIENT_COUNT_RSD = 0.01
+# Rank accuracy of the quantile sketch: rank error at most n / accuracy.
+QUANTILE_ACCURACY = 10_000
+HEAVY_HITTERS = 20
+
+
+def approx_patients_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct patients admitted per year: one HyperLogLog++
+    sketch per year, merged across tasks, so no patient list is shuffled.
+    Repeated rows cannot change a distinct count."""
+    e = read_episodes(spark, base_dir)
+    return e.groupBy(year_of("admission_date").alias("year")).agg(
+        F.approx_count_distinct("link_no", PATIENT_COUNT_RSD).cast("bigint").alias("n_patients_approx")
+    )
+
+
+def approx_los_quantiles_by_specialty(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of stay length per first
+    specialty, from a mergeable quantile sketch per group."""
+    stays = build_stays(read_episodes(spark, base_dir), columns=["specialty_first", "length_of_stay"])
+    q = F.percentile_approx("length_of_stay", [0.5, 0.9], QUANTILE_ACCURACY)
+    return stays.where(F.col("length_of_stay").isNotNull()).groupBy("specialty_first").agg(
+        F.count(F.lit(1)).alias("n_stays"), q.alias("_q")
+    ).select(
+        "specialty_first", "n_stays", F.col("_q")[0].cast("bigint").alias("median_los"),
+        F.col("_q")[1].cast("bigint").alias("p90_los"),
+    )
+
+
+def approx_top_main_conditions(spark: SparkSession, base_dir: str, top: int = HEAVY_HITTERS) -> DataFrame:
+    """The most frequent cleaned main diagnosis codes with their counts.
+
+    The code vocabulary is small, so counting every code is as cheap as a
+    sketch: the map-side aggregate emits one row per code per task. Re-sent
+    copies are removed on (uri, code) first so they cannot inflate a count.
+    """
+    e = read_episodes(spark, base_dir)
+    code = clean_code("main_condition")
+    d = e.select("uri", code.alias("code")).where(F.col("code").isNotNull() & (F.col("code") != F.lit("")))
+    counts = d.dropDuplicates(["uri"]).groupBy("code").agg(F.count(F.lit(1)).alias("n_approx"))
+    return counts.orderBy(F.desc("n_approx"), F.asc("code")).limit(top)
+
+
+def stays_sample_by_year(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """A repeatable random sample of whole stays: each stay is kept when a
+    seeded hash of its id falls below ``fraction``, independently of the
+    others, so the same seed and input give the same sample on any cluster
+    layout. Every admission year is sampled at the same rate."""
+    stays = build_stays(read_episodes(spark, base_dir))
+    draw = F.pmod(F.xxhash64(F.col("admission_id"), F.lit(seed)), F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
+    return stays.where(draw < F.lit(fraction)).withColumn("sample_year", year_of("admission_date"))
