@@ -61,10 +61,12 @@ def change_images(latest: DataFrame) -> DataFrame:
 
 
 def merge_episodes(episodes: DataFrame, changes: DataFrame) -> DataFrame:
-    """Episodes after the whole change feed: each changed uri takes the image
-    of its latest change (or is removed by a delete); unchanged episodes stay."""
+    """Episodes after the whole change feed, one row per ``uri``: each changed
+    uri takes the image of its latest change (or is removed by a delete);
+    unchanged episodes stay. Both steps are keyed on ``uri``, so the
+    de-duplication and the anti-join share one shuffle."""
     latest = latest_changes(changes)
-    kept = episodes.select(*[f.name for f in EPISODE_SCHEMA.fields]).join(
+    kept = episodes.select(*[f.name for f in EPISODE_SCHEMA.fields]).dropDuplicates(["uri"]).join(
         latest.select("uri"), "uri", "left_anti"
     )
     return kept.unionByName(change_images(latest))

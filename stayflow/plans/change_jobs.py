@@ -100,7 +100,7 @@ MERGED_EPISODES_SQL = f"""(
     WHERE lower(trim(change_type)) IN ('insert', 'update', 'delete')
     QUALIFY row_number() OVER (PARTITION BY uri ORDER BY change_id DESC) = 1
   )
-  SELECT * FROM episodes WHERE uri NOT IN (SELECT uri FROM c)
+  SELECT DISTINCT * FROM episodes WHERE uri NOT IN (SELECT uri FROM c)
   UNION ALL BY NAME
   SELECT {', '.join(CHANGE_IMAGE_COLUMNS)}, CAST(NULL AS TIMESTAMP) AS date_record_inserted,
          CAST(NULL AS TIMESTAMP) AS date_last_amended
@@ -108,6 +108,7 @@ MERGED_EPISODES_SQL = f"""(
 )"""
 
 STAYS_AFTER_CHANGES_SQL = stays_sql(MERGED_EPISODES_SQL)
+MERGED_EPISODES_BUILD_SQL = f"SELECT * FROM {MERGED_EPISODES_SQL}"
 
 
 def merged_episodes(spark: SparkSession, base_dir: str) -> DataFrame:

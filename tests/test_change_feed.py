@@ -22,7 +22,7 @@ SCALES = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", ["change_feed_validation", "change_arrival_lateness", "stays_touched_by_changes",
-                                  "stays_incremental_refresh", "alcohol_counts_stream"])
+                                  "stays_incremental_refresh", "alcohol_counts_stream", "merged_episodes"])
 def test_change_job_matches_sql(spark, name, scale):
     job = getattr(CJ, name)
     sql = {
@@ -31,6 +31,7 @@ def test_change_job_matches_sql(spark, name, scale):
         "stays_touched_by_changes": CJ.STAYS_TOUCHED_BY_CHANGES_SQL,
         "stays_incremental_refresh": CJ.STAYS_AFTER_CHANGES_BUILD_SQL,
         "alcohol_counts_stream": CJ.ALCOHOL_AFTER_CHANGES_SQL,
+        "merged_episodes": CJ.MERGED_EPISODES_BUILD_SQL,
     }[name]
     assert_same_rows(job(spark, data_dir(scale)), duck_connect(data_dir(scale)), sql)
 
