@@ -19,6 +19,7 @@ that need the episode rows themselves.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,9 +36,14 @@ from stayflow.functions.expressions import (
     stay_id,
     year_of,
 )
+from stayflow.operators.stays import build_stays
 from stayflow.schema import DIAGNOSIS_SLOTS, EPISODE_ORDER, STAY_KEY
 
-BASES = ("admission", "discharge", "either")
+BASES = ("admission", "discharge", "either", "overlap")
+
+# A pattern made only of letters, digits and alternation bars matches a
+# '|'-joined history exactly when it matches one of the history's values.
+_LITERAL_ALTERNATION = re.compile(r"[A-Za-z0-9]+(\|[A-Za-z0-9]+)*")
 
 
 @dataclass(frozen=True)
@@ -62,6 +68,11 @@ class Cohort:
     # filter treats as false) so that date bounds reach the Parquet scan;
     # aggregations wrap them in ``coalesce(.., false)`` themselves.
     def date_test(self) -> Column:
+        if self.basis == "overlap":
+            # An open stay (no discharge) overlaps from its admission on.
+            lo, hi = F.lit(self.period[0]), F.lit(self.period[1])
+            return (F.col("admission_date") <= hi) & (
+                F.col("discharge_date").isNull() | (F.col("discharge_date") >= lo))
         adm, dis = in_period("admission_date", self.period), in_period("discharge_date", self.period)
         return {"admission": adm, "discharge": dis, "either": adm | dis}[self.basis]
 
@@ -80,11 +91,53 @@ class Cohort:
         return ["admission_date", "discharge_date", "sex", *self.slots]
 
 
+def cohort_stays(episodes: DataFrame, cohort: Cohort, firsts: tuple[str, ...] = ()) -> DataFrame:
+    """Stays passing ``cohort`` at stay grain, built straight from episodes:
+    ``admission_id, admission_date, discharge_date`` and the first-episode
+    value of each column in ``firsts``.
+
+    When the pattern is a plain alternation of codes, a stay's history
+    matches exactly when one of its episodes' values does, so the stay is
+    reduced with plain aggregates (earliest admission, latest discharge, the
+    first episode's values, and whether any episode matches). These combine
+    map-side into one small row per stay per task, a far narrower shuffle
+    than gathering every episode's codes. Other patterns are tested on the
+    rolled-up histories themselves.
+    """
+    needed = tuple(dict.fromkeys((*firsts, *(("sex",) if cohort.exclude_sex9 else ()))))
+    if _LITERAL_ALTERNATION.fullmatch(cohort.pattern):
+        first_key = F.struct(*order_key(*EPISODE_ORDER))
+        stays = episodes.groupBy(*STAY_KEY).agg(
+            F.min("admission_date").alias("admission_date"),
+            F.max("discharge_date").alias("discharge_date"),
+            F.max(cohort.code_test()).alias("_matched"),
+            *[F.min_by(F.col(c), first_key).alias(c) for c in needed],
+        )
+        passing = stays.where(cohort.date_test() & cohort.sex_test() & F.col("_matched"))
+    else:
+        cols = ["admission_id", "admission_date", "discharge_date", *cohort.slots, *needed]
+        stays = build_stays(episodes, columns=list(dict.fromkeys(cols)), keep_keys=True)
+        passing = stays.where(cohort.date_test() & cohort.sex_test() & cohort.code_test())
+    return passing.select(stay_id().alias("admission_id"), "admission_date", "discharge_date", *firsts)
+
+
+def count_cohort_stays(episodes: DataFrame, cohort: Cohort) -> DataFrame:
+    """Stays passing ``cohort`` by calendar year of admission: ``year, n_stays``."""
+    return cohort_stays(episodes, cohort).groupBy(year_of("admission_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_stays"))
+
+
+def total_cohort_stays(episodes: DataFrame, cohort: Cohort) -> DataFrame:
+    """Number of stays passing ``cohort``; always exactly one row."""
+    return cohort_stays(episodes, cohort).agg(F.count(F.lit(1)).alias("n_stays"))
+
+
 # The cohorts of the standard questions.
 C5_ADMITTED = Cohort(CANCER_C5_PATTERN, basis="admission")
 C5_EITHER_END = Cohort(CANCER_C5_PATTERN, basis="either")
 ALCOHOL_DISCHARGED = Cohort(ALCOHOL_PATTERN, slots=tuple(DIAGNOSIS_SLOTS), basis="discharge", exclude_sex9=True)
 C_DISCHARGED = Cohort(CANCER_ANY_PATTERN, basis="discharge")
+C5_OVERLAPPING = Cohort(CANCER_C5_PATTERN, basis="overlap")
 
 
 def stay_counts(stays: DataFrame, cohort: Cohort) -> DataFrame:

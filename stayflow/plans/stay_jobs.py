@@ -120,31 +120,27 @@ def stays_build(spark: SparkSession, base_dir: str, table: str = STAYS_TABLE) ->
 
 def stays_cancer_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stays admitted in the study period with C5 in the main-diagnosis history, by admission year."""
-    return C.stay_counts(_stays(spark, base_dir, ["admission_date", "main_condition"]), C.C5_ADMITTED)
+    return C.count_cohort_stays(read_episodes(spark, base_dir), C.C5_ADMITTED)
 
 
 def stays_cancer_either_end(spark: SparkSession, base_dir: str) -> DataFrame:
     """C5 stays admitted or discharged in the study period: one count."""
-    return C.stay_total(
-        _stays(spark, base_dir, ["admission_date", "discharge_date", "main_condition"]), C.C5_EITHER_END
-    )
+    return C.total_cohort_stays(read_episodes(spark, base_dir), C.C5_EITHER_END)
 
 
 def stays_overlapping_period(spark: SparkSession, base_dir: str) -> DataFrame:
     """C5 stays overlapping the study period at all, spanning stays included: one count."""
-    return C.stays_overlapping(_stays(spark, base_dir, ["admission_date", "discharge_date", "main_condition"]))
+    return C.total_cohort_stays(read_episodes(spark, base_dir), C.C5_OVERLAPPING)
 
 
 def stays_alcohol_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alcohol-related stays discharged in the study period (sex not 9), by admission year."""
-    cols = ["admission_date", "discharge_date", "sex", *C.DIAGNOSIS_SLOTS]
-    return C.stay_counts(_stays(spark, base_dir, cols), C.ALCOHOL_DISCHARGED)
+    return C.count_cohort_stays(read_episodes(spark, base_dir), C.ALCOHOL_DISCHARGED)
 
 
 def stays_cancer_list(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stays discharged in the study period whose main-diagnosis history contains C."""
-    cols = ["admission_id", "admission_date", "discharge_date", "dr_postcode", "main_condition"]
-    return C.list_stays(_stays(spark, base_dir, cols), C.C_DISCHARGED)
+    return C.cohort_stays(read_episodes(spark, base_dir), C.C_DISCHARGED, firsts=("dr_postcode",))
 
 
 def stays_table_roundtrip(spark: SparkSession, base_dir: str, table: str = "stays_roundtrip") -> DataFrame:

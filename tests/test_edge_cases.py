@@ -141,3 +141,12 @@ def test_extra_columns_pass_through(spark):
     df = conform(spark.createDataFrame([(1, "x")], "URI long, Extra_Col string"), EPISODE_SCHEMA, ["uri"])
     assert df.columns[-1] == "extra_col"
     assert dict(df.dtypes)["cis_marker"] == "int"
+
+
+@pytest.mark.parametrize("cohort", [C.C5_ADMITTED, C.C5_EITHER_END, C.ALCOHOL_DISCHARGED, C.C_DISCHARGED,
+                                    C.C5_OVERLAPPING, C.Cohort("^C5|J18", basis="admission"),
+                                    C.Cohort("9\\|", basis="discharge")])
+def test_stays_from_episodes_agree_with_stored_stays(episodes, stays, cohort):
+    direct = sorted(map(tuple, C.count_cohort_stays(episodes, cohort).collect()))
+    stored = sorted(map(tuple, C.stay_counts(stays, cohort).collect()))
+    assert direct == stored
