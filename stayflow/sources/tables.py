@@ -65,6 +65,16 @@ def store_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).saveAsTable(name)
 
 
+def store_bucketed(df: DataFrame, name: str, key: list[str], buckets: int, fmt: str = "parquet") -> None:
+    """Store ``df`` as catalog table ``name`` hash-bucketed and sorted on ``key``.
+
+    Episodes stored bucketed on the stay key are already partitioned the way
+    the stay rollup and every per-stay aggregation need, so reading them back
+    with ``spark.table`` plans those aggregations without a shuffle.
+    """
+    (df.write.mode("overwrite").format(fmt).bucketBy(buckets, *key).sortBy(*key).saveAsTable(name))
+
+
 def list_tables(spark: SparkSession, database: str | None = None) -> list[str]:
     """Names of the tables in ``database`` (the current one by default)."""
     return [t.name for t in spark.catalog.listTables(database)]

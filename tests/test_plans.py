@@ -48,3 +48,28 @@ def test_date_filter_reaches_the_scan(spark):
     plan = _explain(df)
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line][0]
     assert "admission_date" in pushed
+
+
+def test_semi_join_form_is_left_semi(spark):
+    from pyspark.sql import functions as F
+
+    from stayflow.operators.cohorts import episodes_of_qualifying_stays
+
+    e = read_episodes(spark, data_dir("sf0.001"))
+    plan = _plan(episodes_of_qualifying_stays(e, F.col("main_condition").rlike("C")))
+    assert "LeftSemi" in plan
+
+
+def test_rollup_of_bucketed_episodes_needs_no_shuffle(spark):
+    from stayflow.schema import STAY_KEY
+    from stayflow.sources.tables import store_bucketed
+
+    store_bucketed(read_episodes(spark, data_dir("sf0.001")), "episodes_by_stay", STAY_KEY, 4)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _explain(build_stays(spark.table("episodes_by_stay")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "Exchange (" not in plan.split("\n\n")[0]
+    assert build_stays(spark.table("episodes_by_stay")).count() == build_stays(
+        read_episodes(spark, data_dir("sf0.001"))).count()
