@@ -73,3 +73,11 @@ def test_rollup_of_bucketed_episodes_needs_no_shuffle(spark):
     assert "Exchange (" not in plan.split("\n\n")[0]
     assert build_stays(spark.table("episodes_by_stay")).count() == build_stays(
         read_episodes(spark, data_dir("sf0.001"))).count()
+
+
+def test_reading_one_year_prunes_other_years(spark):
+    df = stay_jobs.stays_store_by_year(spark, data_dir("sf0.001"), year=2000)
+    plan = _explain(df)
+    scan = [line for line in plan.splitlines() if "PartitionFilters" in line][0]
+    assert "admission_year" in scan and "2000" in scan
+    assert df.where("admission_year <> 2000").count() == 0
