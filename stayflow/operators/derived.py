@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from stayflow.functions.expressions import clean_code, clean_postcode, non_blank, order_key, stay_id, year_of
 from stayflow.operators.activity import bounded_broadcast
@@ -66,28 +67,53 @@ def stays_from_dates(episodes: DataFrame) -> DataFrame:
     episode admitted after the latest discharge of the current stay so far;
     an open episode keeps the stay open. ``uri, link_no, cis_marker, derived_stay``.
 
-    The walk is a fold over one patient's sorted episodes, carrying the
-    current stay's latest discharge; a patient's history is small however
-    large the table, and the work is spread over patients.
+    Because episodes are walked in admission order, every earlier stay ended
+    before the current one began, so "latest discharge of the current stay"
+    can be replaced by "latest discharge of all earlier episodes". That is a
+    running maximum, which splits into independent pieces: the walk runs per
+    (patient, admission day) in parallel, and only one summary row per
+    patient and day is scanned in patient order to carry the running maximum,
+    the open flag and the stay count across days. A patient with a very long
+    history is therefore never walked in one task; its sequential part is
+    bounded by its number of admission days.
     """
-    g = _per_stay(episodes, ["link_no"], {"cis_marker": F.col("cis_marker")})
-    out_type = "array<struct<uri:bigint,cis_marker:int,derived_stay:int>>"
-    init = F.struct(
-        F.lit(None).cast("date").alias("m"), F.lit(False).alias("open"), F.lit(0).alias("stay"),
-        F.array().cast(out_type).alias("out"),
+    key = ["link_no", "admission_date"]
+    cols = ["uri", "link_no", "cis_marker", "admission_date", "discharge_date", "admission", "discharge"]
+    order = [F.asc_nulls_last(c) for c in EPISODE_ORDER]
+    day = Window.partitionBy(*key).orderBy(*order)
+    before = day.rowsBetween(Window.unboundedPreceding, -1)
+    e = episodes.select(*cols)
+    # Exact re-sent copies sort next to each other within their day.
+    e = e.withColumn("_prev_uri", F.lag("uri").over(day)).where(
+        F.col("_prev_uri").isNull() | (F.col("_prev_uri") != F.col("uri")))
+    is_open = F.col("discharge_date").isNull()
+    e = e.select(
+        *cols,
+        F.max("discharge_date").over(before).alias("_day_max"),
+        F.coalesce(F.max(is_open).over(before), F.lit(False)).alias("_day_open"),
+        F.row_number().over(day).alias("_day_rn"),
     )
-
-    def step(acc: Column, e: Column) -> Column:
-        new = (acc["stay"] == 0) | (~acc["open"] & F.coalesce(e["_admission_date"] > acc["m"], F.lit(False)))
-        stay = F.when(new, acc["stay"] + 1).otherwise(acc["stay"])
-        latest = F.when(new, e["_discharge_date"]).otherwise(F.greatest(acc["m"], e["_discharge_date"]))
-        still_open = F.when(new, e["_discharge_date"].isNull()).otherwise(acc["open"] | e["_discharge_date"].isNull())
-        row = F.struct(e["_uri"].alias("uri"), e["cis_marker"].alias("cis_marker"), stay.alias("derived_stay"))
-        return F.struct(latest.alias("m"), still_open.alias("open"), stay.alias("stay"),
-                        F.concat(acc["out"], F.array(row)).alias("out"))
-
-    walked = g.select("link_no", F.explode(F.aggregate("_eps", init, step)["out"]).alias("r"))
-    return walked.select("r.uri", "link_no", "r.cis_marker", "r.derived_stay")
+    earlier_days = Window.partitionBy("link_no").orderBy("admission_date").rowsBetween(
+        Window.unboundedPreceding, -1)
+    days = e.groupBy(*key).agg(F.max("discharge_date").alias("_m"), F.max(is_open).alias("_o"))
+    carry = days.select(
+        *key,
+        F.max("_m").over(earlier_days).alias("_carry_max"),
+        F.coalesce(F.max("_o").over(earlier_days), F.lit(False)).alias("_carry_open"),
+        F.count(F.lit(1)).over(earlier_days).alias("_earlier_days"),
+    )
+    j = e.join(carry, key)
+    latest = F.greatest("_carry_max", "_day_max")
+    open_before = F.col("_carry_open") | F.col("_day_open")
+    first = (F.col("_earlier_days") == 0) & (F.col("_day_rn") == 1)
+    starts = first | (~open_before & F.coalesce(F.col("admission_date") > latest, F.lit(False)))
+    flagged = j.withColumn("_new", starts.cast("int"))
+    # Stay numbers: starts so far within the day plus those of earlier days.
+    flagged = flagged.withColumn("_day_starts", F.sum("_new").over(day.rowsBetween(Window.unboundedPreceding, 0)))
+    per_day = flagged.groupBy(*key).agg(F.sum("_new").alias("_s"))
+    offsets = per_day.select(*key, F.coalesce(F.sum("_s").over(earlier_days), F.lit(0)).alias("_offset"))
+    return flagged.join(offsets, key).select(
+        "uri", "link_no", "cis_marker", (F.col("_offset") + F.col("_day_starts")).cast("int").alias("derived_stay"))
 
 
 def link_components(episodes: DataFrame, max_rounds: int = 100) -> DataFrame:
