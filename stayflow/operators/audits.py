@@ -18,13 +18,13 @@ from stayflow.functions.expressions import (
     completed_years,
     display_name,
     fold_text,
-    history,
+    non_blank,
     order_key,
     stay_id,
     trim_blanks,
     year_of,
 )
-from stayflow.operators.stays import distinct_episodes, episode_array
+from stayflow.operators.stays import distinct_episodes
 from stayflow.schema import EPISODE_ORDER, EXTRACT_COLUMNS, STAY_KEY
 
 
@@ -240,26 +240,26 @@ def marker_gaps(episodes: DataFrame) -> DataFrame:
 
 
 def stay_date_flags(episodes: DataFrame) -> DataFrame:
-    """Stays with an open episode, a reversed episode, a gap (an episode starting
-    after every earlier episode has ended) or no marker. The gap test walks the
-    stay's sorted episodes once, carrying the latest discharge so far."""
-    g = episodes.groupBy(*STAY_KEY).agg(episode_array(episodes, []).alias("_eps"))
-    init = F.struct(F.lit(None).cast("date").alias("m"), F.lit(False).alias("gap"))
-
-    def step(acc: Column, e: Column) -> Column:
-        gap = acc["gap"] | F.coalesce(e["_admission_date"] > acc["m"], F.lit(False))
-        return F.struct(F.greatest(acc["m"], e["_discharge_date"]).alias("m"), gap.alias("gap"))
-
-    eps = F.col("_eps")
-    flags = g.select(
-        stay_id().alias("admission_id"),
-        F.size(eps).cast("long").alias("n_episodes"),
-        F.exists(eps, lambda e: e["_discharge_date"].isNull()).alias("has_open"),
-        F.exists(eps, lambda e: F.coalesce(e["_discharge_date"] < e["_admission_date"], F.lit(False))).alias(
-            "has_reversed"),
-        F.aggregate(eps, init, step)["gap"].alias("has_gap"),
-        F.col("cis_marker").isNull().alias("no_marker"),
-    )
+    """Stays with an open episode, a reversed episode, a gap (an episode
+    admitted after the latest discharge of the episodes before it, in episode
+    order) or no marker.
+
+    A window on the stay key carries the latest discharge so far; the flags
+    are then plain aggregates on the same key, so the plan shuffles once and
+    never gathers a stay's episodes into memory. Re-sent copies cannot create
+    a gap and count once through the distinct episode count.
+    """
+    w = Window.partitionBy(*STAY_KEY).orderBy(*[F.asc_nulls_last(c) for c in EPISODE_ORDER])
+    before = F.max("discharge_date").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    e = episodes.select(*STAY_KEY, "uri", "admission_date", "discharge_date",
+                        F.coalesce(F.col("admission_date") > before, F.lit(False)).alias("_gap"))
+    flags = e.groupBy(*STAY_KEY).agg(
+        F.count_distinct("uri").alias("n_episodes"),
+        F.max(F.col("discharge_date").isNull()).alias("has_open"),
+        F.max(F.coalesce(F.col("discharge_date") < F.col("admission_date"), F.lit(False))).alias("has_reversed"),
+        F.max("_gap").alias("has_gap"),
+    ).select(stay_id().alias("admission_id"), "n_episodes", "has_open", "has_reversed", "has_gap",
+             F.col("cis_marker").isNull().alias("no_marker"))
     return flags.where(F.col("has_open") | F.col("has_reversed") | F.col("has_gap") | F.col("no_marker"))
 
 
@@ -267,28 +267,34 @@ def oversized_stays(episodes: DataFrame, min_episodes: int = 50) -> DataFrame:
     """Stays with at least ``min_episodes`` distinct episodes, with their date
     range and the length of their main-diagnosis history.
 
-    Stay sizes come from a partial aggregation of keys alone; only the episodes
-    of the (few) oversized stays are then gathered to build histories. The
-    oversized keys are joined, not broadcast blindly: adaptive execution
-    broadcasts them only when their measured size is small.
+    Nothing is gathered per stay: the history's length is the summed length of
+    its non-empty codes plus one separator between each pair, whatever their
+    order. Stay sizes come from a distinct count that Spark spreads over
+    (stay, uri); only the episodes of the oversized stays are then
+    de-duplicated and measured, and their keys are joined, never broadcast
+    blindly (adaptive execution broadcasts them when they are measured small).
     """
     sizes = (
         episodes.groupBy(*STAY_KEY)
-        .agg(F.count_distinct("uri").alias("n_episodes"))
+        .agg(F.count_distinct("uri").alias("n_episodes"), F.min("admission_date").alias("first_admission"),
+             F.max("discharge_date").alias("last_discharge"))
         .where(F.col("n_episodes") >= min_episodes)
     )
-    big = episodes.join(sizes.select(*STAY_KEY), [
-        episodes["link_no"] == sizes["link_no"], episodes["cis_marker"].eqNullSafe(sizes["cis_marker"])
-    ], "left_semi")
-    g = big.groupBy(*STAY_KEY).agg(episode_array(big, ["main_condition"]).alias("_eps"))
-    eps = F.col("_eps")
-    return g.select(
-        stay_id().alias("admission_id"),
-        F.size(eps).cast("long").alias("n_episodes"),
-        F.array_min(F.transform(eps, lambda e: e["_admission_date"])).alias("first_admission"),
-        F.array_max(F.transform(eps, lambda e: e["_discharge_date"])).alias("last_discharge"),
-        F.coalesce(F.length(history(F.transform(eps, lambda e: e["main_condition"]))), F.lit(0)).cast("int").alias(
-            "history_chars"),
+    keys = sizes.select(F.col("link_no").alias("_l"), F.col("cis_marker").alias("_c"))
+    big = episodes.join(keys, (episodes["link_no"] == keys["_l"]) & episodes["cis_marker"].eqNullSafe(keys["_c"]),
+                        "left_semi")
+    code = F.col("main_condition")
+    kept = non_blank(code)
+    lengths = big.select(*STAY_KEY, "uri", "main_condition").dropDuplicates(["uri"]).groupBy(*STAY_KEY).agg(
+        F.sum(F.when(kept, F.length(code)).otherwise(0)).alias("_chars"),
+        F.count(F.when(kept, 1)).alias("_codes"),
+    )
+    chars = F.col("_chars") + F.greatest(F.col("_codes") - 1, F.lit(0))
+    lengths = lengths.select(F.col("link_no").alias("_l"), F.col("cis_marker").alias("_c"), "_chars", "_codes")
+    on = (sizes["link_no"] == lengths["_l"]) & sizes["cis_marker"].eqNullSafe(lengths["_c"])
+    return sizes.join(lengths, on).select(
+        stay_id().alias("admission_id"), F.col("n_episodes").cast("long").alias("n_episodes"),
+        "first_admission", "last_discharge", chars.cast("int").alias("history_chars"),
     )
 
 
