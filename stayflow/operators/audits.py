@@ -38,28 +38,48 @@ def column_usage(episodes: DataFrame, column: str = "discharge_transfer_to_locat
     )
 
 
+# Filled flags are packed into 60-bit words, so the shuffle that removes
+# re-sent copies carries a few longs per episode instead of the whole row.
+_FLAG_BITS = 60
+
+
 def column_fill(episodes: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per column and admission year: episodes and populated episodes (not null
-    and, for text, not blank). One wide aggregation over the distinct episodes,
-    then an unpivot, so the table is scanned and shuffled once."""
-    d = distinct_episodes(episodes)
-    columns = columns or [c for c in d.columns]
-    types = dict(d.dtypes)
+    and, for text, not blank).
+
+    Each row is reduced to its ``uri``, year and a bit mask of which columns are
+    populated; re-sent copies are exact, so removing repeated uris from that
+    narrow projection is enough. One aggregation per year then sums the bits,
+    and an unpivot gives one row per column.
+    """
+    columns = columns or list(episodes.columns)
+    types = dict(episodes.dtypes)
 
     def filled(c: str) -> Column:
         test = F.col(c).isNotNull()
         if types[c] == "string":
             test = test & (trim_blanks(F.col(c)) != F.lit(""))
-        return F.sum(test.cast("long")).alias(f"f{i_of[c]}")
-
-    i_of = {c: i for i, c in enumerate(columns)}
-    wide = d.groupBy(year_of("admission_date").alias("year")).agg(
-        F.count(F.lit(1)).alias("n_rows"), *[filled(c) for c in columns]
-    )
-    stacked = F.explode(
-        F.array(*[F.struct(F.lit(c.lower()).alias("column_name"), F.col(f"f{i_of[c]}").alias("n_filled"))
-                  for c in columns])
-    ).alias("s")
+        return F.coalesce(test, F.lit(False))
+
+    words = [columns[i:i + _FLAG_BITS] for i in range(0, len(columns), _FLAG_BITS)]
+    masks = []
+    for w, cols in enumerate(words):
+        bits = [F.when(filled(c), F.lit(1 << b)).otherwise(F.lit(0)).cast("long") for b, c in enumerate(cols)]
+        mask = bits[0]
+        for bit in bits[1:]:
+            mask = mask.bitwiseOR(bit)
+        masks.append(mask.alias(f"_w{w}"))
+    narrow = episodes.select("uri", year_of("admission_date").alias("year"), *masks).dropDuplicates(["uri"])
+    sums = []
+    for w, cols in enumerate(words):
+        for b, c in enumerate(cols):
+            bit = F.shiftright(F.col(f"_w{w}"), b).bitwiseAND(F.lit(1))
+            sums.append(F.sum(bit).alias(f"f{w}_{b}"))
+    wide = narrow.groupBy("year").agg(F.count(F.lit(1)).alias("n_rows"), *sums)
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(c.lower()).alias("column_name"), F.col(f"f{w}_{b}").alias("n_filled"))
+        for w, cols in enumerate(words) for b, c in enumerate(cols)
+    ])).alias("s")
     return wide.select("year", "n_rows", stacked).select(
         "s.column_name", "year", "n_rows", F.coalesce("s.n_filled", F.lit(0)).cast("long").alias("n_filled")
     )
@@ -128,11 +148,19 @@ def preview_table(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 def duplicate_records(episodes: DataFrame) -> DataFrame:
     """Uris on more than one row: ``uri, n_rows, n_versions`` (distinct whole
-    rows, null equal to null; 1 means exact copies)."""
-    row = F.struct(*[F.col(c) for c in episodes.columns])
+    rows, null equal to null; 1 means exact copies).
+
+    Rows are compared through a 96-bit digest of all their columns (two
+    independent hashes, nulls hashed as nulls), so the shuffle on ``uri``
+    carries a few bytes per row rather than the rows themselves. Two
+    different rows of one uri share a digest with negligible probability.
+    """
+    cols = [F.col(c) for c in episodes.columns]
+    digest = F.struct(F.xxhash64(*cols).alias("a"), F.hash(*cols).alias("b"))
     return (
-        episodes.groupBy("uri")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(row).alias("n_versions"))
+        episodes.select("uri", digest.alias("_d"))
+        .groupBy("uri")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("_d").alias("n_versions"))
         .where(F.col("n_rows") > 1)
     )
 
