@@ -213,12 +213,14 @@ def episode_stay_counts_by_stay_match(episodes: DataFrame, cohort: Cohort) -> Da
     )
 
 
-def episodes_of_qualifying_stays(episodes: DataFrame, qualifies: Column) -> DataFrame:
+def episodes_of_qualifying_stays(episodes: DataFrame, qualifies: Column | DataFrame) -> DataFrame:
     """Episodes whose stay (equal, non-null ``link_no`` and ``cis_marker``) has at
-    least one episode satisfying ``qualifies``: an equi self semi-join. Spark's
-    adaptive execution broadcasts the qualifying keys when their measured size
-    is small and falls back to a shuffled join otherwise."""
-    keys = episodes.where(qualifies).select(*STAY_KEY)
+    least one episode satisfying ``qualifies`` (a condition, or the qualifying
+    episodes themselves): an equi self semi-join. Spark's adaptive execution
+    broadcasts the qualifying keys when their measured size is small and falls
+    back to a shuffled join otherwise."""
+    hits = qualifies if isinstance(qualifies, DataFrame) else episodes.where(qualifies)
+    keys = hits.select(*STAY_KEY).distinct()
     return episodes.join(keys, on=STAY_KEY, how="left_semi")
 
 
@@ -226,18 +228,25 @@ def list_stays_from_episodes(episodes: DataFrame, cohort: Cohort = C_DISCHARGED,
                              board: str = "hbres_currentdate") -> DataFrame:
     """Stays with an episode passing ``cohort``, rolled up over all their
     episodes (earliest admission, latest discharge, first episode's ``board``),
-    kept when the stay ends in the period: ``admission_id, start_cis, end_cis, hb``."""
+    kept when the stay ends in the period: ``admission_id, start_cis, end_cis, hb``.
+
+    The qualifying stays are found first (their date bounds reach the scan),
+    and only their episodes are rolled up: an equi semi-join on the stay key,
+    which adaptive execution turns into a broadcast when the cohort's keys are
+    measured small and keeps as a shuffled join otherwise. The rollup, which
+    orders episodes to find the first one, then runs on the cohort only.
+    """
     first_key = F.struct(*order_key(*EPISODE_ORDER))
+    qualifying = episodes.where(F.col("cis_marker").isNotNull() & cohort.test())
     rolled = (
-        episodes.where(F.col("cis_marker").isNotNull())
+        episodes_of_qualifying_stays(episodes, qualifying)
         .groupBy(*STAY_KEY)
         .agg(
-            F.max(F.coalesce(cohort.test(), F.lit(False))).alias("_qualifies"),
             F.min("admission_date").alias("start_cis"),
             F.max("discharge_date").alias("end_cis"),
             F.min_by(F.col(board), first_key).alias("hb"),
         )
     )
-    return rolled.where(F.col("_qualifies") & in_period("end_cis", cohort.period)).select(
+    return rolled.where(in_period("end_cis", cohort.period)).select(
         stay_id().alias("admission_id"), "start_cis", "end_cis", "hb"
     )
