@@ -97,23 +97,29 @@ def cohort_stays(episodes: DataFrame, cohort: Cohort, firsts: tuple[str, ...] =
     value of each column in ``firsts``.
 
     When the pattern is a plain alternation of codes, a stay's history
-    matches exactly when one of its episodes' values does, so the stay is
-    reduced with plain aggregates (earliest admission, latest discharge, the
-    first episode's values, and whether any episode matches). These combine
-    map-side into one small row per stay per task, a far narrower shuffle
-    than gathering every episode's codes. Other patterns are tested on the
-    rolled-up histories themselves.
+    matches exactly when one of its episodes' values does. The stays with a
+    matching episode are found first and only their episodes are reduced,
+    with plain aggregates (earliest admission, latest discharge, the first
+    episode's values); the semi-join is broadcast by adaptive execution when
+    the cohort's keys are measured small and shuffled otherwise. Other
+    patterns are tested on the rolled-up histories themselves.
     """
     needed = tuple(dict.fromkeys((*firsts, *(("sex",) if cohort.exclude_sex9 else ()))))
     if _LITERAL_ALTERNATION.fullmatch(cohort.pattern):
+        # Only stays with a matching episode can pass: find their keys (a null
+        # marker is a stay of its own), keep just their episodes, and reduce
+        # those, so the shuffle carries the cohort rather than the table.
+        keys = episodes.where(cohort.code_test()).select(
+            F.col("link_no").alias("_l"), F.col("cis_marker").alias("_c")).distinct()
+        same_stay = (episodes["link_no"] == keys["_l"]) & episodes["cis_marker"].eqNullSafe(keys["_c"])
+        candidates = episodes.join(keys, same_stay, "left_semi")
         first_key = F.struct(*order_key(*EPISODE_ORDER))
-        stays = episodes.groupBy(*STAY_KEY).agg(
+        stays = candidates.groupBy(*STAY_KEY).agg(
             F.min("admission_date").alias("admission_date"),
             F.max("discharge_date").alias("discharge_date"),
-            F.max(cohort.code_test()).alias("_matched"),
             *[F.min_by(F.col(c), first_key).alias(c) for c in needed],
         )
-        passing = stays.where(cohort.date_test() & cohort.sex_test() & F.col("_matched"))
+        passing = stays.where(cohort.date_test() & cohort.sex_test())
     else:
         cols = ["admission_id", "admission_date", "discharge_date", *cohort.slots, *needed]
         stays = build_stays(episodes, columns=list(dict.fromkeys(cols)), keep_keys=True)

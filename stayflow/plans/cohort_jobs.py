@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.functions.expressions import ALCOHOL_PATTERN, CANCER_C5_PATTERN, STUDY_PERIOD
 from stayflow.operators import cohorts as C
-from stayflow.operators.stays import build_stays
 from stayflow.plans.stay_jobs import PERIOD_SQL, STAYS_SQL, _any_slot
 from stayflow.schema import DIAGNOSIS_SLOTS
 from stayflow.sources.tables import read_episodes
@@ -79,7 +78,7 @@ def cohort_counts(
     cohort = C.Cohort(pattern, tuple(slots), period, basis, exclude_sex9)
     episodes = read_episodes(spark, base_dir)
     if grain == "stay":
-        return C.stay_counts(build_stays(episodes, columns=cohort.columns()), cohort)
+        return C.count_cohort_stays(episodes, cohort)
     if grain == "episode":
         return C.episode_stay_counts(episodes, cohort)
     raise ValueError(f"grain must be 'stay' or 'episode', not {grain!r}")
