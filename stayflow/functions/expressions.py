@@ -65,6 +65,12 @@ def fold_text(c: Column | str) -> Column:
     return F.lower(F.regexp_replace(trim_blanks(F.coalesce(col, F.lit(""))), r"\s+", " "))
 
 
+def written_date(text: str) -> Column:
+    """A date written out in words ('1 April 1997') as a date column; parsed
+    with an explicit pattern, so it never depends on an implicit cast."""
+    return F.to_date(F.lit(text), "d MMMM yyyy")
+
+
 def in_period(c: Column | str, period: tuple[dt.date, dt.date] = STUDY_PERIOD) -> Column:
     """Date within ``period``, both ends included; null is never in it."""
     col = F.col(c) if isinstance(c, str) else c

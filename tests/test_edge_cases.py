@@ -150,3 +150,10 @@ def test_stays_from_episodes_agree_with_stored_stays(episodes, stays, cohort):
     direct = sorted(map(tuple, C.count_cohort_stays(episodes, cohort).collect()))
     stored = sorted(map(tuple, C.stay_counts(stays, cohort).collect()))
     assert direct == stored
+
+
+def test_written_dates_parse(spark):
+    from stayflow.functions.expressions import STUDY_PERIOD, written_date
+
+    row = spark.range(1).select(written_date("1 April 1997").alias("a"), written_date("31 March 2006").alias("b")).first()
+    assert (row["a"], row["b"]) == STUDY_PERIOD
