@@ -237,13 +237,29 @@ def readmissions(stays: DataFrame, days: int = 28) -> DataFrame:
     """Per discharge year: stays with a discharge date, and those whose
     patient's next stay (by admission date, then marker, null last) is
     admitted 0 to ``days`` days after this stay's discharge.
-    ``stays`` needs ``link_no, cis_marker, admission_date, discharge_date``."""
-    w = Window.partitionBy("link_no").orderBy(F.asc("admission_date"), F.asc_nulls_last("cis_marker"))
+    ``stays`` needs ``link_no, cis_marker, admission_date, discharge_date``.
+
+    The next stay is either a later stay admitted the same day (then its
+    admission date is this stay's) or the first stay of the patient's next
+    admission day. So stays are ordered only within (patient, day), and the
+    patient-wide ordering runs over one row per admission day: a patient
+    with a very long history is not ordered in a single task.
+    """
+    same_day = Window.partitionBy("link_no", "admission_date")
     s = stays.select(
-        "discharge_date", F.lead("admission_date").over(w).alias("_next")
-    ).where(F.col("discharge_date").isNotNull())
-    gap = F.datediff("_next", "discharge_date")
+        "link_no", "admission_date", "discharge_date",
+        F.row_number().over(same_day.orderBy(F.asc_nulls_last("cis_marker"))).alias("_rn"),
+        F.count(F.lit(1)).over(same_day).alias("_n"),
+    )
+    day_list = stays.select("link_no", "admission_date").distinct()
+    next_day = day_list.select(
+        "link_no", "admission_date",
+        F.lead("admission_date").over(Window.partitionBy("link_no").orderBy("admission_date")).alias("_next_day"),
+    )
+    j = s.join(next_day, ["link_no", "admission_date"])
+    next_admission = F.when(F.col("_rn") < F.col("_n"), F.col("admission_date")).otherwise(F.col("_next_day"))
+    gap = F.datediff(next_admission, F.col("discharge_date"))
     readmitted = F.coalesce((gap >= 0) & (gap <= days), F.lit(False))
-    return s.groupBy(year_of("discharge_date").alias("year")).agg(
+    return j.where(F.col("discharge_date").isNotNull()).groupBy(year_of("discharge_date").alias("year")).agg(
         F.count(F.lit(1)).alias("n_stays"), F.sum(readmitted.cast("bigint")).alias("n_readmitted")
     )
