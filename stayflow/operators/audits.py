@@ -226,19 +226,34 @@ def identifiers_per_stay(episodes: DataFrame) -> DataFrame:
 def identifier_changes(stays: DataFrame) -> DataFrame:
     """From stays with ``link_no, cis_marker, admission_date, upi_number``: patients
     whose second identifier changes between consecutive stays (stays with a null
-    identifier skipped): ``link_no, first_upi, last_upi, n_changes``."""
+    identifier skipped): ``link_no, first_upi, last_upi, n_changes``.
+
+    A stay's predecessor is the previous stay admitted the same day or, for a
+    day's first stay, the last stay of the patient's previous admission day.
+    Stays are ordered within (patient, day) and days within patient, so no
+    patient's whole history is ordered in one task.
+    """
     s = stays.where(F.col("upi_number").isNotNull())
-    w = Window.partitionBy("link_no").orderBy(F.asc("admission_date"), F.asc_nulls_last("cis_marker"))
-    flagged = s.withColumn("_prev", F.lag("upi_number").over(w)).withColumn(
-        "_change", (F.col("_prev").isNotNull() & (F.col("_prev") != F.col("upi_number"))).cast("long")
+    marker_order = F.struct(F.col("cis_marker").isNull(), F.col("cis_marker"))
+    same_day = Window.partitionBy("link_no", "admission_date").orderBy(F.asc_nulls_last("cis_marker"))
+    s = s.select("link_no", "admission_date", "cis_marker", "upi_number",
+                 F.lag("upi_number").over(same_day).alias("_prev_same_day"))
+    days = s.groupBy("link_no", "admission_date").agg(
+        F.max_by("upi_number", marker_order).alias("_day_last"))
+    days = days.select(
+        "link_no", "admission_date", "_day_last",
+        F.lag("_day_last").over(Window.partitionBy("link_no").orderBy("admission_date")).alias("_prev_day_last"),
     )
+    j = s.join(days, ["link_no", "admission_date"])
+    prev = F.coalesce(F.col("_prev_same_day"), F.col("_prev_day_last"))
+    change = (prev.isNotNull() & (prev != F.col("upi_number"))).cast("long")
     ordering = F.struct(F.col("admission_date"), F.col("cis_marker").isNull(), F.col("cis_marker"))
     return (
-        flagged.groupBy("link_no")
+        j.groupBy("link_no")
         .agg(
             F.min_by("upi_number", ordering).alias("first_upi"),
             F.max_by("upi_number", ordering).alias("last_upi"),
-            F.sum("_change").alias("n_changes"),
+            F.sum(change).alias("n_changes"),
         )
         .where(F.col("n_changes") > 0)
     )
