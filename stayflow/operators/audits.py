@@ -102,10 +102,17 @@ def episode_extract(episodes: DataFrame, n: int = 100_000, columns: list[str] |
 
 def with_episode_count(episodes: DataFrame) -> DataFrame:
     """Each distinct episode with the number of distinct episodes in its stay
-    (``n_episodes``); a null marker groups with the patient's other null rows."""
+    (``n_episodes``); a null marker groups with the patient's other null rows.
+
+    Stay sizes are an aggregation (combined map-side) joined back on the stay
+    key rather than a window, so a very large stay is split across tasks by
+    adaptive execution's skew handling instead of landing in one partition.
+    """
     d = distinct_episodes(episodes.select("uri", *STAY_KEY))
-    w = Window.partitionBy(*STAY_KEY)
-    return d.select("uri", *STAY_KEY, F.count(F.lit(1)).over(w).alias("n_episodes"))
+    sizes = d.groupBy(*STAY_KEY).agg(F.count(F.lit(1)).alias("n_episodes")).select(
+        F.col("link_no").alias("_l"), F.col("cis_marker").alias("_c"), "n_episodes")
+    same_stay = (d["link_no"] == sizes["_l"]) & d["cis_marker"].eqNullSafe(sizes["_c"])
+    return d.join(sizes, same_stay).select("uri", *STAY_KEY, "n_episodes")
 
 
 def identifier_cardinality(episodes: DataFrame, key: str, other: str) -> DataFrame:
