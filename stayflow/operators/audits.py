@@ -38,6 +38,9 @@ def column_usage(episodes: DataFrame, column: str = "discharge_transfer_to_locat
     )
 
 
+# Markers per block when checking their order (see ``marker_gaps``).
+MARKER_BLOCK = 64
+
 # Filled flags are packed into 60-bit words, so the shuffle that removes
 # re-sent copies carries a few longs per episode instead of the whole row.
 _FLAG_BITS = 60
@@ -275,8 +278,19 @@ def marker_gaps(episodes: DataFrame) -> DataFrame:
         .groupBy("link_no", "cis_marker")
         .agg(F.min("admission_date").alias("_first"))
     )
-    w = Window.partitionBy("link_no").orderBy("cis_marker").rowsBetween(Window.unboundedPreceding, -1)
-    flagged = per_marker.withColumn("_late", F.max("_first").over(w) > F.col("_first"))
+    # "Some smaller marker began later" is a running maximum over markers. It
+    # runs within blocks of markers, and only one row per block is carried
+    # across a patient's blocks, so no patient's markers are ordered in one task.
+    block = (F.col("cis_marker") / F.lit(MARKER_BLOCK)).cast("long")
+    per_marker = per_marker.withColumn("_block", block)
+    earlier = Window.unboundedPreceding
+    in_block = Window.partitionBy("link_no", "_block").orderBy("cis_marker").rowsBetween(earlier, -1)
+    local = per_marker.withColumn("_local_max", F.max("_first").over(in_block))
+    blocks = per_marker.groupBy("link_no", "_block").agg(F.max("_first").alias("_bmax"))
+    carry = blocks.select("link_no", "_block", F.max("_bmax").over(
+        Window.partitionBy("link_no").orderBy("_block").rowsBetween(earlier, -1)).alias("_carry"))
+    flagged = local.join(carry, ["link_no", "_block"]).withColumn(
+        "_late", F.greatest("_carry", "_local_max") > F.col("_first"))
     agg = flagged.groupBy("link_no").agg(
         F.count(F.lit(1)).alias("n_markers"),
         F.max("cis_marker").alias("max_marker"),

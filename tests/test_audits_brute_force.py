@@ -147,3 +147,13 @@ def test_columns_preview_reads_no_rows(spark):
     got = [tuple(r) for r in UJ.episode_columns_preview(spark, data_dir(SCALE)).collect()]
     assert [r[1] for r in got] == EPISODE_COLUMNS
     assert got[0] == (1, "uri", "bigint") and dict((r[1], r[2]) for r in got)["dob"] == "date"
+
+
+def test_marker_order_across_blocks(spark, monkeypatch):
+    from conftest import duck_connect, rows_of_duck, rows_of_spark
+    from stayflow.operators import audits
+
+    # Tiny blocks make the carried maximum across blocks do the work.
+    monkeypatch.setattr(audits, "MARKER_BLOCK", 2)
+    got = rows_of_spark(UJ.stay_marker_gaps(spark, data_dir(SCALE)))
+    assert got == rows_of_duck(duck_connect(data_dir(SCALE)), UJ.STAY_MARKER_GAPS_SQL)
