@@ -159,13 +159,33 @@ def stays_table_roundtrip(spark: SparkSession, base_dir: str, table: str = "stay
     return rows
 
 
+def store_stays_by_year(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """Build the stay table and store it as catalog table ``table`` partitioned
+    by calendar year of admission (``admission_year``), replacing any earlier
+    table; returns the stored table."""
+    built = build_stays(read_episodes(spark, base_dir)).withColumn(
+        "admission_year", F.year("admission_date").cast("int")
+    )
+    built.write.mode("overwrite").partitionBy("admission_year").format("parquet").saveAsTable(table)
+    return spark.table(table)
+
+
 def stays_store_by_year(spark: SparkSession, base_dir: str, year: int = 2000,
                         table: str = "stays_by_year") -> DataFrame:
     """Store the stay table partitioned by admission year (overwriting) and
     read back one year; the filter on the partition column prunes every other
     year's files."""
-    built = build_stays(read_episodes(spark, base_dir)).withColumn(
-        "admission_year", F.year("admission_date").cast("int")
-    )
-    built.write.mode("overwrite").partitionBy("admission_year").format("parquet").saveAsTable(table)
-    return spark.table(table).where(F.col("admission_year") == F.lit(year)).select(*STAY_COLUMNS, "admission_year")
+    stored = store_stays_by_year(spark, base_dir, table)
+    return stored.where(F.col("admission_year") == F.lit(year)).select(*STAY_COLUMNS, "admission_year")
+
+
+def stays_cancer_by_year_from_store(spark: SparkSession, base_dir: str,
+                                    table: str = "stays_by_admission_year") -> DataFrame:
+    """The C5 admissions question answered from the stored, year-partitioned
+    stay table, the way a team reuses the rollup: the admission period is also
+    stated on the partition column, so only the period's years are read, and
+    the answer is a filtered count with no rollup and no shuffle of episodes."""
+    stored = store_stays_by_year(spark, base_dir, table)
+    lo, hi = C.C5_ADMITTED.period
+    in_years = F.col("admission_year").between(F.lit(lo.year), F.lit(hi.year))
+    return C.stay_counts(stored.where(in_years), C.C5_ADMITTED)
