@@ -8,12 +8,12 @@ answers on the same data by design: a stay counts once in its admission year,
 while at episode grain it counts in every year one of its matching episodes
 began.
 
-Episode-grain questions that ask "does the stay have a qualifying episode?"
-are answered with one aggregation on the stay key that carries a qualifying
-flag, instead of a self semi-join: one scan, one shuffle of partial
-aggregates, and the hot-key case is absorbed by the map-side combine.
-:func:`episodes_of_qualifying_stays` provides the semi-join form for callers
-that need the episode rows themselves.
+Questions that ask "does the stay have a qualifying episode?" first find the
+qualifying stays' keys (a filtered scan whose date bounds reach Parquet) and
+then keep only those stays' episodes with a semi-join on the stay key
+(:func:`episodes_of_qualifying_stays`). Adaptive execution broadcasts the keys
+when they are measured small, so the table itself is never shuffled; only the
+cohort's episodes reach the aggregation.
 """
 
 from __future__ import annotations
@@ -189,34 +189,21 @@ def episode_stay_counts(episodes: DataFrame, cohort: Cohort) -> DataFrame:
     )
 
 
-def stay_flags(episodes: DataFrame, qualifies: Column, keep: Column, value: Column) -> DataFrame:
-    """Per stay with a non-null key: whether some episode ``qualifies`` and the
-    distinct ``value`` of the episodes that ``keep``. One aggregation on the stay key."""
-    return (
-        episodes.where(F.col("cis_marker").isNotNull() & F.col("link_no").isNotNull())
-        .groupBy(*STAY_KEY)
-        .agg(
-            F.max(F.coalesce(qualifies, F.lit(False))).alias("_qualifies"),
-            F.collect_set(F.when(F.coalesce(keep, F.lit(False)), value)).alias("_values"),
-        )
-    )
-
-
 def episode_stay_counts_by_stay_match(episodes: DataFrame, cohort: Cohort) -> DataFrame:
     """Episodes on ``cohort``'s date basis (and sex test) whose stay has an
     episode passing the full cohort test (whatever that episode's sex); distinct
     stays counted by each kept episode's admission year. Episodes with a null
-    marker never count, as they match no stay."""
-    # Both the qualifying and the kept episodes pass the date test, so it is
-    # applied first, at the scan, and only those episodes are shuffled.
+    marker never count, as they match no stay.
+
+    Both the qualifying and the kept episodes pass the date test, so it is
+    applied first, at the scan. The qualifying stays' keys then select the
+    kept episodes through a semi-join on the stay key, and the distinct count
+    runs on the cohort's episodes only.
+    """
     dated = episodes.where(cohort.date_test())
-    flagged = stay_flags(dated, cohort.code_test(), cohort.sex_test(), year_of("admission_date"))
-    return (
-        flagged.where("_qualifies")
-        .select(F.explode("_values").alias("year"))
-        .groupBy("year")
-        .agg(F.count(F.lit(1)).alias("n_stays"))
-    )
+    kept = episodes_of_qualifying_stays(dated, dated.where(cohort.code_test())).where(cohort.sex_test())
+    return kept.groupBy(year_of("admission_date").alias("year")).agg(
+        F.count_distinct(F.struct(*STAY_KEY)).alias("n_stays"))
 
 
 def episodes_of_qualifying_stays(episodes: DataFrame, qualifies: Column | DataFrame) -> DataFrame:
