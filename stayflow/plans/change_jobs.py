@@ -34,6 +34,17 @@ def _fresh_root(spark: SparkSession, name: str) -> str:
     return work_path(spark, name, uuid.uuid4().hex)
 
 
+def _bucket_count(spark: SparkSession, buckets: int | None) -> int:
+    """Buckets of the stay store: as given, else the session's shuffle
+    partition count, which a cluster sizes to its data (at least 8)."""
+    if buckets:
+        return buckets
+    try:
+        return max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    except (TypeError, ValueError):
+        return 64
+
+
 def change_feed_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct change with its delivery count and a status."""
     return CH.validate_changes(read_episodes(spark, base_dir), read_changes(spark, base_dir))
@@ -116,43 +127,43 @@ def merged_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return CH.merge_episodes(read_episodes(spark, base_dir), read_changes(spark, base_dir))
 
 
-def stays_incremental_refresh(spark: SparkSession, base_dir: str, buckets: int = 64) -> DataFrame:
+def stays_incremental_refresh(spark: SparkSession, base_dir: str, buckets: int | None = None) -> DataFrame:
     """Store the stay table from the extract, then refresh it with the change
     feed, rewriting only the touched stays; returns the refreshed table."""
-    store = StayStore(spark, _fresh_root(spark, "stays_refresh"), buckets)
+    store = StayStore(spark, _fresh_root(spark, "stays_refresh"), _bucket_count(spark, buckets))
     store.initialise(read_episodes(spark, base_dir))
     store.refresh(read_changes(spark, base_dir))
     return store.stays()
 
 
-def stays_stream_maintain(spark: SparkSession, base_dir: str, buckets: int = 64) -> DataFrame:
+def stays_stream_maintain(spark: SparkSession, base_dir: str, buckets: int | None = None) -> DataFrame:
     """Store the stay table from the extract, then apply the change feed read
     as a stream until it is exhausted; returns the maintained table."""
     root = _fresh_root(spark, "stays_stream")
-    store = StayStore(spark, root, buckets)
+    store = StayStore(spark, root, _bucket_count(spark, buckets))
     store.initialise(read_episodes(spark, base_dir))
     query = store.stream(_feed_files(base_dir), f"{root}/stream_checkpoint")
     query.awaitTermination()
     return store.stays()
 
 
-def alcohol_counts_stream(spark: SparkSession, base_dir: str, buckets: int = 64) -> DataFrame:
+def alcohol_counts_stream(spark: SparkSession, base_dir: str, buckets: int | None = None) -> DataFrame:
     """Alcohol-related stays per admission year, kept current while the change
     feed streams in; returns the counts after the whole feed."""
     root = _fresh_root(spark, "alcohol_counts")
-    store = StayStore(spark, root, buckets, keep_counts=True)
+    store = StayStore(spark, root, _bucket_count(spark, buckets), keep_counts=True)
     store.initialise(read_episodes(spark, base_dir))
     store.stream(_feed_files(base_dir), f"{root}/stream_checkpoint").awaitTermination()
     return store.counts()
 
 
-def changed_stays_history(spark: SparkSession, base_dir: str, buckets: int = 64) -> DataFrame:
+def changed_stays_history(spark: SparkSession, base_dir: str, buckets: int | None = None) -> DataFrame:
     """Every version of every stay row: version 0 from the extract, then one
     version per applied change batch for each stay it touched (a removed stay
     gets a version with ``deleted`` set). The stay table as of change ``v`` is
     each stay's latest version at or below ``v``, when it is not deleted."""
     root = _fresh_root(spark, "stays_history")
-    store = StayStore(spark, root, buckets, keep_history=True)
+    store = StayStore(spark, root, _bucket_count(spark, buckets), keep_history=True)
     store.initialise(read_episodes(spark, base_dir))
     store.stream(_feed_files(base_dir), f"{root}/stream_checkpoint").awaitTermination()
     return store.history()

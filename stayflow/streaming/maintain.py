@@ -114,12 +114,14 @@ class StayStore:
     def initialise(self, episodes: DataFrame) -> None:
         """Store the merged state and stay table built from a full extract,
         replacing anything stored under this root."""
-        state = episodes.select(*EPISODE_COLUMNS).dropDuplicates(["uri"]).select(
-            "*", F.lit(0).cast("bigint").alias("_change_id"), F.lit(False).alias("_deleted"),
+        # One shuffle by bucket both lays the files out one bucket per task and
+        # removes re-sent copies (a uri's copies share a patient, so a bucket).
+        state = episodes.select(
+            *EPISODE_COLUMNS, F.lit(0).cast("bigint").alias("_change_id"), F.lit(False).alias("_deleted"),
             bucket_of("link_no", self.buckets).alias(BUCKET),
-        )
+        ).repartition(BUCKET).dropDuplicates([BUCKET, "uri"])
         state.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path("episodes"))
-        stays = self._stay_rows(self.episodes().where(~F.col("_deleted")))
+        stays = self._stay_rows(self.episodes().where(~F.col("_deleted"))).repartition(BUCKET)
         stays.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path("stays"))
         if self.keep_counts:
             counts = self._counts_of(self.spark.read.parquet(self.path("stays")))
