@@ -19,7 +19,6 @@ from stayflow.functions.expressions import (
     display_name,
     fold_text,
     non_blank,
-    order_key,
     stay_id,
     trim_blanks,
     year_of,
@@ -360,13 +359,3 @@ def oversized_stays(episodes: DataFrame, min_episodes: int = 50) -> DataFrame:
         stay_id().alias("admission_id"), F.col("n_episodes").cast("long").alias("n_episodes"),
         "first_admission", "last_discharge", chars.cast("int").alias("history_chars"),
     )
-
-
-def first_value_by_order(value: str) -> Column:
-    """Aggregate: ``value`` on the first episode in episode order (even if null)."""
-    return F.min_by(F.col(value), F.struct(*order_key(*EPISODE_ORDER)))
-
-
-def last_value_by_order(value: str) -> Column:
-    """Aggregate: ``value`` on the last episode in episode order (even if null)."""
-    return F.max_by(F.col(value), F.struct(*order_key(*EPISODE_ORDER)))

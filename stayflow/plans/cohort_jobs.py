@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from stayflow.functions.expressions import ALCOHOL_PATTERN, CANCER_C5_PATTERN, STUDY_PERIOD
 from stayflow.operators import cohorts as C
 from stayflow.plans.stay_jobs import PERIOD_SQL, STAYS_SQL, _any_slot
-from stayflow.schema import DIAGNOSIS_SLOTS
 from stayflow.sources.tables import read_episodes
 
 EPISODES_CANCER_BY_YEAR_SQL = f"""
@@ -84,12 +83,6 @@ def cohort_counts(
     raise ValueError(f"grain must be 'stay' or 'episode', not {grain!r}")
 
 
-def cohort_counts_alcohol_stays(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The general cohort count with the alcohol cohort at stay grain."""
-    return cohort_counts(spark, base_dir, ALCOHOL_PATTERN, tuple(DIAGNOSIS_SLOTS), basis="discharge",
-                         exclude_sex9=True, grain="stay")
-
-
 COHORT_COUNTS_SQL = f"""
 SELECT CAST(year(admission_date) AS INT) AS year, count(*) AS n_stays FROM ({STAYS_SQL})
 WHERE admission_date BETWEEN {PERIOD_SQL} AND regexp_matches(main_condition, 'C5')

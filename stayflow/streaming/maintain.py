@@ -217,14 +217,3 @@ class StayStore:
             "checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
-
-
-def stays_after_changes(spark: SparkSession, episodes: DataFrame, changes: DataFrame, root: str,
-                        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Initialise a store from ``episodes``, refresh it with ``changes`` and
-    return the resulting stay table."""
-    store = StayStore(spark, root, buckets)
-    store.initialise(episodes)
-    store.refresh(changes)
-    return store.stays()
-

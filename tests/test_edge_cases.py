@@ -157,3 +157,11 @@ def test_written_dates_parse(spark):
 
     row = spark.range(1).select(written_date("1 April 1997").alias("a"), written_date("31 March 2006").alias("b")).first()
     assert (row["a"], row["b"]) == STUDY_PERIOD
+
+
+def test_column_names_normalise_both_ways(spark):
+    from stayflow.schema import normalise_names, upper_names
+
+    df = spark.createDataFrame([(1, "x")], "`UPI_NUMBEr` long, `Link No` string")
+    assert normalise_names(df).columns == ["upi_number", "link_no"]
+    assert upper_names(normalise_names(df)).columns == ["UPI_NUMBER", "LINK_NO"]
