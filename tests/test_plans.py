@@ -81,3 +81,14 @@ def test_reading_one_year_prunes_other_years(spark):
     scan = [line for line in plan.splitlines() if "PartitionFilters" in line][0]
     assert "admission_year" in scan and "2000" in scan
     assert df.where("admission_year <> 2000").count() == 0
+
+
+def test_year_partitioned_store_round_trips(spark):
+    from conftest import duck_connect, rows_of_duck, rows_of_spark
+    from stayflow.operators.stays import STAY_COLUMNS
+
+    base = data_dir("sf0.01")
+    stored = stay_jobs.store_stays_by_year(spark, base, "stays_round_trip_by_year")
+    assert rows_of_spark(stored.select(*STAY_COLUMNS)) == rows_of_duck(duck_connect(base), stay_jobs.STAYS_BUILD_SQL)
+    one = stay_jobs.stays_store_by_year(spark, base, year=2000, table="stays_round_trip_one_year")
+    assert one.count() == stored.where("admission_year = 2000").count() > 0
