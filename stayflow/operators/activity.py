@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stayflow.functions.expressions import clean_code, clean_postcode, order_key, stay_id, year_of
+from stayflow.operators.spells import with_previous
 from stayflow.schema import DIAGNOSIS_SLOTS, EPISODE_ORDER, STAY_KEY
 
 # A lookup larger than this many rows is joined by shuffle instead of broadcast.
@@ -147,21 +148,18 @@ def daily_occupancy(episodes: DataFrame, extract_end: dt.date = EXTRACT_END) ->
     )
 
 
-def _episode_window() -> Window:
-    return Window.partitionBy(*STAY_KEY).orderBy(*[F.asc_nulls_last(c) for c in EPISODE_ORDER])
-
-
 def transfer_flows(episodes: DataFrame) -> DataFrame:
     """Moves between hospitals within stays: consecutive episodes (in episode
     order) whose non-null locations differ, by origin, destination and the
     later episode's admission year.
 
-    Re-sent copies need no de-duplication: a copy sorts next to its original
-    and has the same location, so it never forms a move.
+    The previous episode comes from :func:`~stayflow.operators.spells.with_previous`,
+    which orders episodes within (stay, admission day) only, so a very large
+    stay is not ordered in one task; re-sent copies are dropped there.
     """
-    e = episodes.select(*STAY_KEY, *EPISODE_ORDER, "location")
+    e = with_previous(episodes, "location")
     moves = e.select(
-        F.lag("location").over(_episode_window()).alias("from_location"),
+        F.col("_prev").alias("from_location"),
         F.col("location").alias("to_location"),
         year_of("admission_date").alias("year"),
     ).where(
