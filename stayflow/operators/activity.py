@@ -169,19 +169,25 @@ def transfer_flows(episodes: DataFrame) -> DataFrame:
     return moves.groupBy("from_location", "to_location", "year").agg(F.count(F.lit(1)).alias("n_transfers"))
 
 
+def first_stay_per_patient(stays: DataFrame, count_name: str = "n_cancer_stays") -> DataFrame:
+    """Per patient, the earliest of the given stays (ties to the smaller
+    marker, null last) and how many there are. ``stays`` needs ``link_no,
+    cis_marker, admission_id, admission_date, age_in_years``; one aggregation
+    on the patient key, combined map-side."""
+    first = F.struct(F.col("admission_date"), F.col("cis_marker").isNull(), F.col("cis_marker"))
+    picked = F.min_by(F.struct("admission_id", "admission_date", "age_in_years"), first)
+    return stays.groupBy("link_no").agg(picked.alias("s"), F.count(F.lit(1)).alias(count_name)).select(
+        "link_no", "s.admission_id", "s.admission_date", "s.age_in_years", count_name
+    )
+
+
 def first_matching_stay(stays: DataFrame, pattern: str = "C") -> DataFrame:
     """Per patient, the earliest stay (ties to the smaller marker, null last)
     whose main-diagnosis history matches ``pattern``, and how many match.
     ``stays`` needs ``link_no, cis_marker, admission_id, admission_date,
     age_in_years, main_condition``."""
     hits = stays.where(F.coalesce(F.col("main_condition").rlike(pattern), F.lit(False)))
-    first = F.struct(
-        F.col("admission_date"), F.col("cis_marker").isNull(), F.col("cis_marker"),
-    )
-    picked = F.min_by(F.struct("admission_id", "admission_date", "age_in_years"), first)
-    return hits.groupBy("link_no").agg(picked.alias("s"), F.count(F.lit(1)).alias("n_cancer_stays")).select(
-        "link_no", "s.admission_id", "s.admission_date", "s.age_in_years", "n_cancer_stays"
-    )
+    return first_stay_per_patient(hits)
 
 
 def diagnosis_lookup(codes: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ from stayflow.functions.expressions import (
 from stayflow.operators.stays import build_stays
 from stayflow.schema import DIAGNOSIS_SLOTS, EPISODE_ORDER, STAY_KEY
 
-BASES = ("admission", "discharge", "either", "overlap")
+BASES = ("admission", "discharge", "either", "overlap", "any")
 
 # A pattern made only of letters, digits and alternation bars matches a
 # '|'-joined history exactly when it matches one of the history's values.
@@ -68,6 +68,8 @@ class Cohort:
     # filter treats as false) so that date bounds reach the Parquet scan;
     # aggregations wrap them in ``coalesce(.., false)`` themselves.
     def date_test(self) -> Column:
+        if self.basis == "any":
+            return F.lit(True)
         if self.basis == "overlap":
             # An open stay (no discharge) overlaps from its admission on.
             lo, hi = F.lit(self.period[0]), F.lit(self.period[1])
@@ -91,10 +93,12 @@ class Cohort:
         return ["admission_date", "discharge_date", "sex", *self.slots]
 
 
-def cohort_stays(episodes: DataFrame, cohort: Cohort, firsts: tuple[str, ...] = ()) -> DataFrame:
+def cohort_stays(episodes: DataFrame, cohort: Cohort, firsts: tuple[str, ...] = (),
+                 keep_keys: bool = False) -> DataFrame:
     """Stays passing ``cohort`` at stay grain, built straight from episodes:
     ``admission_id, admission_date, discharge_date`` and the first-episode
-    value of each column in ``firsts``.
+    value of each column in ``firsts`` (preceded by ``link_no, cis_marker``
+    when ``keep_keys``).
 
     When the pattern is a plain alternation of codes, a stay's history
     matches exactly when one of its episodes' values does. The stays with a
@@ -124,7 +128,8 @@ def cohort_stays(episodes: DataFrame, cohort: Cohort, firsts: tuple[str, ...] =
         cols = ["admission_id", "admission_date", "discharge_date", *cohort.slots, *needed]
         stays = build_stays(episodes, columns=list(dict.fromkeys(cols)), keep_keys=True)
         passing = stays.where(cohort.date_test() & cohort.sex_test() & cohort.code_test())
-    return passing.select(stay_id().alias("admission_id"), "admission_date", "discharge_date", *firsts)
+    keys = [F.col(k) for k in STAY_KEY] if keep_keys else []
+    return passing.select(*keys, stay_id().alias("admission_id"), "admission_date", "discharge_date", *firsts)
 
 
 def count_cohort_stays(episodes: DataFrame, cohort: Cohort) -> DataFrame:

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayflow.functions.expressions import CANCER_ANY_PATTERN
 from stayflow.operators import activity as A
+from stayflow.operators import cohorts as C
 from stayflow.operators.spells import build_spells
 from stayflow.operators.stays import build_stays
 from stayflow.plans.stay_jobs import ORDER_SQL, STAYS_SQL
@@ -93,13 +95,12 @@ GROUP BY 1, 2, 3
 
 
 def first_cancer_stay_per_patient(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each patient's first stay with C in its main-diagnosis history."""
-    stays = build_stays(
-        read_episodes(spark, base_dir),
-        columns=["admission_id", "admission_date", "age_in_years", "main_condition"],
-        keep_keys=True,
-    )
-    return A.first_matching_stay(stays, "C")
+    """Each patient's first stay with C in its main-diagnosis history. Only
+    stays with a C-coded episode are reduced (no histories are built), then
+    one aggregation per patient picks the earliest."""
+    cohort = C.Cohort(CANCER_ANY_PATTERN, basis="any")
+    stays = C.cohort_stays(read_episodes(spark, base_dir), cohort, firsts=("age_in_years",), keep_keys=True)
+    return A.first_stay_per_patient(stays)
 
 
 FIRST_CANCER_STAY_PER_PATIENT_SQL = f"""
