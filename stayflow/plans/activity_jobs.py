@@ -9,6 +9,7 @@ returns; the test suite runs them in DuckDB and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayflow.functions.expressions import CANCER_ANY_PATTERN
 from stayflow.operators import activity as A
@@ -160,9 +161,11 @@ FROM s LEFT JOIN k ON k.code = s.code GROUP BY 1, 2
 
 
 def readmissions_within_28_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per discharge year: stays, and stays followed by a readmission within 28 days."""
-    stays = build_stays(read_episodes(spark, base_dir), columns=["admission_date", "discharge_date"],
-                        keep_keys=True)
+    """Per discharge year: stays, and stays followed by a readmission within 28 days.
+    A stay's dates are a plain minimum and maximum over its episodes (re-sent
+    copies cannot change either), so no episode lists are gathered."""
+    stays = read_episodes(spark, base_dir).groupBy("link_no", "cis_marker").agg(
+        F.min("admission_date").alias("admission_date"), F.max("discharge_date").alias("discharge_date"))
     return A.readmissions(stays, 28)
 
 
