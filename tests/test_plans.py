@@ -92,3 +92,14 @@ def test_year_partitioned_store_round_trips(spark):
     assert rows_of_spark(stored.select(*STAY_COLUMNS)) == rows_of_duck(duck_connect(base), stay_jobs.STAYS_BUILD_SQL)
     one = stay_jobs.stays_store_by_year(spark, base, year=2000, table="stays_round_trip_one_year")
     assert one.count() == stored.where("admission_year = 2000").count() > 0
+
+
+def test_lookups_are_broadcast_only_within_the_size_limit(spark):
+    from stayflow.operators.activity import bounded_broadcast
+    from stayflow.sources.tables import read_hospitals
+
+    hospitals = read_hospitals(spark, data_dir("sf0.001"))
+    small = bounded_broadcast(hospitals, limit=10_000)._jdf.queryExecution().logical().toString()
+    large = bounded_broadcast(hospitals, limit=10)._jdf.queryExecution().logical().toString()
+    assert "broadcast" in small.lower()
+    assert "broadcast" not in large.lower()
