@@ -165,3 +165,17 @@ def test_column_names_normalise_both_ways(spark):
     df = spark.createDataFrame([(1, "x")], "`UPI_NUMBEr` long, `Link No` string")
     assert normalise_names(df).columns == ["upi_number", "link_no"]
     assert upper_names(normalise_names(df)).columns == ["UPI_NUMBER", "LINK_NO"]
+
+
+def test_cohort_laws_on_the_test_tables(spark):
+    from conftest import data_dir
+    from stayflow.plans import cohort_jobs, stay_jobs
+
+    base = data_dir("sf0.01")
+    listed = {r["admission_id"] for r in stay_jobs.stays_cancer_list(spark, base).collect()}
+    from_episodes = {r["admission_id"] for r in cohort_jobs.episodes_cancer_stay_list(spark, base).collect()}
+    assert from_episodes <= listed
+    admitted = sum(r["n_stays"] for r in stay_jobs.stays_cancer_by_year(spark, base).collect())
+    either_end = stay_jobs.stays_cancer_either_end(spark, base).first()["n_stays"]
+    overlapping = stay_jobs.stays_overlapping_period(spark, base).first()["n_stays"]
+    assert admitted <= either_end <= overlapping
