@@ -6,12 +6,15 @@ from pyspark.sql import SparkSession
 
 
 def get_session(master: str | None = None, shuffle_partitions: int | None = None,
-                app_name: str = "stayflow") -> SparkSession:
-    """Get or create a session with adaptive execution on and UTC time.
+                app_name: str = "stayflow", partition_bytes: str | None = None) -> SparkSession:
+    """Get or create a session with adaptive execution (partition coalescing
+    and skew-join splitting) on and UTC time.
 
     On a cluster, leave ``master`` unset and let the launcher decide; size
     ``shuffle_partitions`` to the data (about 128 MB to 256 MB per partition
     after the rollup), and let adaptive execution coalesce small ones.
+    ``partition_bytes`` (for example ``"256m"``) sets both the target size of
+    scan splits and adaptive execution's advisory shuffle partition size.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,4 +28,7 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if partition_bytes:
+        builder = (builder.config("spark.sql.files.maxPartitionBytes", partition_bytes)
+                   .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_bytes))
     return builder.getOrCreate()
