@@ -23,6 +23,7 @@ from stayflow.functions.expressions import (
     trim_blanks,
     year_of,
 )
+from stayflow.operators.activity import BROADCAST_ROW_LIMIT
 from stayflow.operators.stays import distinct_episodes
 from stayflow.schema import EPISODE_ORDER, EXTRACT_COLUMNS, STAY_KEY
 
@@ -97,7 +98,10 @@ def episode_extract(episodes: DataFrame, n: int = 100_000, columns: list[str] |
     """
     columns = columns or EXTRACT_COLUMNS
     smallest = episodes.select("uri").distinct().orderBy("uri").limit(n)
-    rows = distinct_episodes(episodes.join(F.broadcast(smallest), "uri", "left_semi"))
+    # The key set holds at most n uris, so it is broadcast when n is within the
+    # lookup limit and joined by shuffle otherwise.
+    keys = F.broadcast(smallest) if n <= BROADCAST_ROW_LIMIT else smallest
+    rows = distinct_episodes(episodes.join(keys, "uri", "left_semi"))
     ordered = rows.orderBy(*[F.asc_nulls_last(c) for c in ["link_no", *EPISODE_ORDER]])
     return ordered.select(*[F.col(c).alias(c.lower()) for c in columns])
 
