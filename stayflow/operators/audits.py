@@ -311,19 +311,39 @@ def stay_date_flags(episodes: DataFrame) -> DataFrame:
     admitted after the latest discharge of the episodes before it, in episode
     order) or no marker.
 
-    A window on the stay key carries the latest discharge so far; the flags
-    are then plain aggregates on the same key, so the plan shuffles once and
-    never gathers a stay's episodes into memory. Re-sent copies cannot create
-    a gap and count once through the distinct episode count.
+    Episode order starts with the admission date, so the episodes before an
+    episode are those of the stay's earlier days and those of its own day
+    that sort before it by discharge date. The stay is therefore first reduced
+    to one summary row per admission day (distinct episodes, earliest and
+    latest discharge, open and reversed flags), and the running maximum runs
+    over those days only:
+
+    - when an earlier day has a discharge date, a gap opens on this day
+      exactly when the latest such date is before this day (the day's first
+      episode sees nothing else);
+    - otherwise the smallest "latest discharge before" on this day is the
+      day's earliest discharge, seen by its second episode.
+
+    A stay holding a large share of all rows is thus never sorted in one
+    task: its summary has one row per day. The per-day aggregates ignore
+    re-sent copies, which share their original's admission date.
     """
-    w = Window.partitionBy(*STAY_KEY).orderBy(*[F.asc_nulls_last(c) for c in EPISODE_ORDER])
-    before = F.max("discharge_date").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    e = episodes.select(*STAY_KEY, "uri", "admission_date", "discharge_date",
-                        F.coalesce(F.col("admission_date") > before, F.lit(False)).alias("_gap"))
-    flags = e.groupBy(*STAY_KEY).agg(
-        F.count_distinct("uri").alias("n_episodes"),
-        F.max(F.col("discharge_date").isNull()).alias("has_open"),
-        F.max(F.coalesce(F.col("discharge_date") < F.col("admission_date"), F.lit(False))).alias("has_reversed"),
+    d = F.col("admission_date")
+    days = episodes.groupBy(*STAY_KEY, "admission_date").agg(
+        F.count_distinct("uri").alias("_n"),
+        F.min("discharge_date").alias("_first_out"),
+        F.max("discharge_date").alias("_last_out"),
+        F.max(F.col("discharge_date").isNull()).alias("_open"),
+        F.max(F.coalesce(F.col("discharge_date") < d, F.lit(False))).alias("_reversed"),
+    )
+    w = Window.partitionBy(*STAY_KEY).orderBy("admission_date").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.max("_last_out").over(w)
+    gap = F.when(before.isNotNull(), before < d).otherwise(
+        (F.col("_n") > 1) & F.coalesce(F.col("_first_out") < d, F.lit(False)))
+    flags = days.select(*STAY_KEY, "_n", "_open", "_reversed", gap.alias("_gap")).groupBy(*STAY_KEY).agg(
+        F.sum("_n").alias("n_episodes"),
+        F.max("_open").alias("has_open"),
+        F.max("_reversed").alias("has_reversed"),
         F.max("_gap").alias("has_gap"),
     ).select(stay_id().alias("admission_id"), "n_episodes", "has_open", "has_reversed", "has_gap",
              F.col("cis_marker").isNull().alias("no_marker"))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from stayflow.operators import audits as A
 from stayflow.operators.stays import build_stays, code_history
-from stayflow.schema import EPISODE_COLUMNS
+from stayflow.plans.stay_jobs import ORDER_SQL, STAYS_SQL
+from stayflow.schema import EPISODE_COLUMNS, EPISODE_FIELDS
 from stayflow.sources.tables import read_episodes
 
 EPISODES_DISTINCT_SQL = "(SELECT DISTINCT * FROM episodes)"
@@ -36,6 +37,22 @@ def column_fill_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.column_fill(episodes, EPISODE_COLUMNS)
 
 
+def _column_fill_sql() -> str:
+    parts = []
+    for name, dtype in EPISODE_FIELDS:
+        test = f"{name} IS NOT NULL"
+        if dtype.typeName() == "string":
+            test += f" AND regexp_matches({name}, '\\S')"
+        parts.append(f"SELECT '{name}' AS column_name, year, count(*) AS n_rows, "
+                     f"count(*) FILTER (WHERE {test}) AS n_filled FROM e GROUP BY year")
+    return ("WITH e AS (SELECT DISTINCT *, CAST(year(admission_date) AS INT) AS year FROM episodes)\n"
+            + "\nUNION ALL\n".join(parts))
+
+
+# One aggregate per episode column, stacked: the profile without bit masks.
+COLUMN_FILL_BY_YEAR_SQL = _column_fill_sql()
+
+
 def episode_extract(spark: SparkSession, base_dir: str, n: int = 100_000) -> DataFrame:
     """The ``n`` episodes with the smallest record id, in patient and episode order."""
     return A.episode_extract(read_episodes(spark, base_dir), n)
@@ -201,11 +218,35 @@ def name_variants_per_patient(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.name_variants(read_episodes(spark, base_dir))
 
 
+# Text trimmed of surrounding white space, then lower-cased.
+_TRIM_SQL = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+_FOLD_SQL = "lower(regexp_replace(" + _TRIM_SQL.format(c="coalesce({c}, '')") + ", '\\s+', ' ', 'g'))"
+
+NAME_VARIANTS_PER_PATIENT_SQL = f"""
+WITH n AS (SELECT DISTINCT link_no,
+                  {_FOLD_SQL.format(c='first_forename')} || ' ' || {_FOLD_SQL.format(c='surname')} AS name
+           FROM episodes)
+SELECT link_no, count(*) AS n_names, list_sort(list(name)) AS names
+FROM n WHERE name <> ' ' GROUP BY link_no HAVING count(*) > 1
+"""
+
+
 def patient_identifier_crosscheck(spark: SparkSession, base_dir: str) -> DataFrame:
     """Patients whose second identifiers, birth dates, sexes or surnames conflict."""
     return A.identifier_crosscheck(read_episodes(spark, base_dir))
 
 
+_SURNAME_SQL = "lower(" + _TRIM_SQL.format(c="surname") + ")"
+
+PATIENT_IDENTIFIER_CROSSCHECK_SQL = f"""
+SELECT link_no, count(DISTINCT uri) AS n_episodes, count(DISTINCT upi_number) AS n_upi,
+       count(DISTINCT dob) AS n_dob, count(DISTINCT sex) AS n_sex, count(DISTINCT {_SURNAME_SQL}) AS n_surname
+FROM episodes GROUP BY link_no
+HAVING count(DISTINCT upi_number) > 1 OR count(DISTINCT dob) > 1 OR count(DISTINCT sex) > 1
+    OR count(DISTINCT {_SURNAME_SQL}) > 1
+"""
+
+
 def upi_per_stay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stays whose episodes carry more than one second identifier."""
     return A.identifiers_per_stay(read_episodes(spark, base_dir))
@@ -225,6 +266,18 @@ def upi_changes_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.identifier_changes(stays)
 
 
+UPI_CHANGES_OVER_TIME_SQL = f"""
+WITH s AS (SELECT link_no, cis_marker, admission_date, upi_number FROM ({STAYS_SQL}) WHERE upi_number IS NOT NULL),
+o AS (SELECT *, lag(upi_number) OVER (PARTITION BY link_no ORDER BY admission_date, cis_marker NULLS LAST) AS prev,
+             row_number() OVER (PARTITION BY link_no ORDER BY admission_date, cis_marker NULLS LAST) AS k,
+             count(*) OVER (PARTITION BY link_no) AS n
+      FROM s)
+SELECT link_no, max(upi_number) FILTER (WHERE k = 1) AS first_upi, max(upi_number) FILTER (WHERE k = n) AS last_upi,
+       count(*) FILTER (WHERE prev <> upi_number) AS n_changes
+FROM o GROUP BY link_no HAVING count(*) FILTER (WHERE prev <> upi_number) > 0
+"""
+
+
 def stay_marker_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Patients whose supplied stay numbers skip values or run out of date order."""
     return A.marker_gaps(read_episodes(spark, base_dir))
@@ -248,6 +301,39 @@ def stay_date_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.stay_date_flags(read_episodes(spark, base_dir))
 
 
+_STAY_ID_SQL = "CAST(link_no AS VARCHAR) || '-' || COALESCE(CAST(cis_marker AS VARCHAR), '')"
+
+STAY_DATE_ANOMALIES_SQL = f"""
+WITH e AS (SELECT DISTINCT link_no, cis_marker, uri, admission_date, discharge_date, admission, discharge
+           FROM episodes),
+o AS (SELECT *, max(discharge_date) OVER (PARTITION BY link_no, cis_marker ORDER BY {ORDER_SQL}
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+      FROM e),
+f AS (SELECT link_no, cis_marker, count(*) AS n_episodes, bool_or(discharge_date IS NULL) AS has_open,
+             bool_or(coalesce(discharge_date < admission_date, false)) AS has_reversed,
+             bool_or(coalesce(admission_date > latest_before, false)) AS has_gap, cis_marker IS NULL AS no_marker
+      FROM o GROUP BY link_no, cis_marker)
+SELECT {_STAY_ID_SQL} AS admission_id, n_episodes, has_open, has_reversed, has_gap, no_marker
+FROM f WHERE has_open OR has_reversed OR has_gap OR no_marker
+"""
+
+
 def oversized_stays(spark: SparkSession, base_dir: str, min_episodes: int = 50) -> DataFrame:
     """Stays with at least ``min_episodes`` episodes, with their history length."""
     return A.oversized_stays(read_episodes(spark, base_dir), min_episodes)
+
+
+def oversized_stays_sql(min_episodes: int = 50) -> str:
+    """The oversized-stay list as SQL, for a given size threshold."""
+    return f"""
+WITH e AS (SELECT DISTINCT link_no, cis_marker, uri, admission_date, discharge_date, admission, discharge,
+                  main_condition FROM episodes)
+SELECT {_STAY_ID_SQL} AS admission_id, count(*) AS n_episodes, min(admission_date) AS first_admission,
+       max(discharge_date) AS last_discharge,
+       CAST(coalesce(length(string_agg(main_condition, '|' ORDER BY {ORDER_SQL})
+                            FILTER (WHERE main_condition <> '')), 0) AS INT) AS history_chars
+FROM e GROUP BY link_no, cis_marker HAVING count(*) >= {min_episodes}
+"""
+
+
+OVERSIZED_STAYS_SQL = oversized_stays_sql()

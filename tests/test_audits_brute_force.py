@@ -157,3 +157,44 @@ def test_marker_order_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(audits, "MARKER_BLOCK", 2)
     got = rows_of_spark(UJ.stay_marker_gaps(spark, data_dir(SCALE)))
     assert got == rows_of_duck(duck_connect(data_dir(SCALE)), UJ.STAY_MARKER_GAPS_SQL)
+
+
+def test_stay_date_flags_with_copies_and_reversed_episodes(spark):
+    """Invented episodes over a few days: open and reversed episodes, several
+    episodes a day, null markers, and re-sent copies of every kind of row."""
+    import datetime as dt
+    import random
+
+    from stayflow.operators.audits import stay_date_flags
+
+    rng = random.Random(7)
+    base = dt.date(2001, 1, 1)
+    rows, uri = [], 0
+    for link_no in range(1, 41):
+        for marker in (1, 2, None):
+            for _ in range(rng.randint(1, 6)):
+                uri += 1
+                adm = base + dt.timedelta(days=rng.randint(0, 6))
+                out = None if rng.random() < 0.15 else adm + dt.timedelta(days=rng.randint(-2, 3))
+                row = (uri, link_no, marker, adm, out, rng.randint(0, 1), rng.randint(0, 1))
+                rows.extend([row] * rng.choice([1, 1, 2, 3]))
+    columns = ["uri", "link_no", "cis_marker", "admission_date", "discharge_date", "admission", "discharge"]
+    df = spark.createDataFrame(rows, "uri long, link_no long, cis_marker int, admission_date date, "
+                                     "discharge_date date, admission int, discharge int")
+    unique = [dict(zip(columns, r)) for r in dict.fromkeys(rows)]
+    want = {}
+    for key, eps in _stays(unique).items():
+        has_open = any(e["discharge_date"] is None for e in eps)
+        has_reversed = any(e["discharge_date"] is not None and e["discharge_date"] < e["admission_date"]
+                           for e in eps)
+        has_gap, latest = False, None
+        for e in eps:
+            if latest is not None and e["admission_date"] > latest:
+                has_gap = True
+            if e["discharge_date"] is not None:
+                latest = e["discharge_date"] if latest is None else max(latest, e["discharge_date"])
+        if has_open or has_reversed or has_gap or key[1] is None:
+            want[_sid(key)] = (len(eps), has_open, has_reversed, has_gap, key[1] is None)
+    got = {r["admission_id"]: tuple(r)[1:] for r in stay_date_flags(df).collect()}
+    assert any(v[2] for v in want.values()) and any(v[3] for v in want.values())
+    assert got == want
