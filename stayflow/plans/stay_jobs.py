@@ -179,6 +179,15 @@ def stays_store_by_year(spark: SparkSession, base_dir: str, year: int = 2000,
     return stored.where(F.col("admission_year") == F.lit(year)).select(*STAY_COLUMNS, "admission_year")
 
 
+def stays_store_by_year_sql(year: int = 2000) -> str:
+    """One stored admission year of the stay table, as SQL over the episodes."""
+    return (f"SELECT {', '.join(STAY_COLUMNS)}, CAST(year(admission_date) AS INT) AS admission_year "
+            f"FROM ({STAYS_SQL}) WHERE year(admission_date) = {year}")
+
+
+STAYS_STORE_BY_YEAR_SQL = stays_store_by_year_sql()
+
+
 def stays_cancer_by_year_from_store(spark: SparkSession, base_dir: str,
                                     table: str = "stays_by_admission_year") -> DataFrame:
     """The C5 admissions question answered from the stored, year-partitioned
