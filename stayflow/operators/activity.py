@@ -148,25 +148,26 @@ def daily_occupancy(episodes: DataFrame, extract_end: dt.date = EXTRACT_END) ->
     )
 
 
-def transfer_flows(episodes: DataFrame) -> DataFrame:
-    """Moves between hospitals within stays: consecutive episodes (in episode
-    order) whose non-null locations differ, by origin, destination and the
-    later episode's admission year.
+def transfer_flows(episodes: DataFrame, column: str = "location") -> DataFrame:
+    """Moves within stays: consecutive episodes (in episode order) whose
+    non-null ``column`` values differ, by origin, destination and the later
+    episode's admission year. With ``location`` these are moves between
+    hospitals; with ``specialty``, handovers between specialties.
 
     The previous episode comes from :func:`~stayflow.operators.spells.with_previous`,
     which orders episodes within (stay, admission day) only, so a very large
     stay is not ordered in one task; re-sent copies are dropped there.
     """
-    e = with_previous(episodes, "location")
+    origin, destination = f"from_{column}", f"to_{column}"
+    e = with_previous(episodes, column)
     moves = e.select(
-        F.col("_prev").alias("from_location"),
-        F.col("location").alias("to_location"),
+        F.col("_prev").alias(origin),
+        F.col(column).alias(destination),
         year_of("admission_date").alias("year"),
     ).where(
-        F.col("from_location").isNotNull() & F.col("to_location").isNotNull()
-        & (F.col("from_location") != F.col("to_location"))
+        F.col(origin).isNotNull() & F.col(destination).isNotNull() & (F.col(origin) != F.col(destination))
     )
-    return moves.groupBy("from_location", "to_location", "year").agg(F.count(F.lit(1)).alias("n_transfers"))
+    return moves.groupBy(origin, destination, "year").agg(F.count(F.lit(1)).alias("n_transfers"))
 
 
 def first_stay_per_patient(stays: DataFrame, count_name: str = "n_cancer_stays") -> DataFrame:

@@ -82,19 +82,33 @@ def hospital_transfer_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.transfer_flows(read_episodes(spark, base_dir))
 
 
-HOSPITAL_TRANSFER_FLOWS_SQL = f"""
+def transfer_flows_sql(column: str) -> str:
+    """Moves between consecutive episodes of a stay whose ``column`` differs, as SQL."""
+    return f"""
 WITH e AS (SELECT DISTINCT * FROM episodes),
 m AS (
-  SELECT lag(location) OVER (PARTITION BY link_no, cis_marker ORDER BY {ORDER_SQL}) AS from_location,
-         location AS to_location, CAST(year(admission_date) AS INT) AS year
+  SELECT lag({column}) OVER (PARTITION BY link_no, cis_marker ORDER BY {ORDER_SQL}) AS from_{column},
+         {column} AS to_{column}, CAST(year(admission_date) AS INT) AS year
   FROM e
 )
-SELECT from_location, to_location, year, count(*) AS n_transfers FROM m
-WHERE from_location IS NOT NULL AND to_location IS NOT NULL AND from_location <> to_location
+SELECT from_{column}, to_{column}, year, count(*) AS n_transfers FROM m
+WHERE from_{column} IS NOT NULL AND to_{column} IS NOT NULL AND from_{column} <> to_{column}
 GROUP BY 1, 2, 3
 """
 
 
+HOSPITAL_TRANSFER_FLOWS_SQL = transfer_flows_sql("location")
+
+
+def specialty_transfer_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Handovers between specialties within stays, by origin, destination and
+    year: how patients move between clinical teams during one admission."""
+    return A.transfer_flows(read_episodes(spark, base_dir), "specialty")
+
+
+SPECIALTY_TRANSFER_FLOWS_SQL = transfer_flows_sql("specialty")
+
+
 def first_cancer_stay_per_patient(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each patient's first stay with C in its main-diagnosis history. Only
     stays with a C-coded episode are reduced (no histories are built), then
