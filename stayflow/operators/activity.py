@@ -84,6 +84,26 @@ def hospital_activity(episodes: DataFrame, hospitals: DataFrame) -> DataFrame:
     )
 
 
+def cross_boundary_flows(episodes: DataFrame) -> DataFrame:
+    """Episodes treated by a health board other than the patient's residence
+    board, per admission year, residence board and treating board: distinct
+    episodes and distinct patients. Both boards must be known.
+
+    One aggregation on (year, residence, treatment): each distinct count is
+    first reduced on (group, uri) or (group, link_no), which Spark spreads over
+    all tasks, so a board pair holding most episodes is not counted in one task.
+    """
+    flows = episodes.where(
+        F.col("hbres_currentdate").isNotNull() & F.col("hbtreat_currentdate").isNotNull()
+        & (F.col("hbres_currentdate") != F.col("hbtreat_currentdate"))
+    )
+    return flows.groupBy(
+        year_of("admission_date").alias("year"),
+        F.col("hbres_currentdate").alias("hb_residence"),
+        F.col("hbtreat_currentdate").alias("hb_treatment"),
+    ).agg(F.count_distinct("uri").alias("n_episodes"), F.count_distinct("link_no").alias("n_patients"))
+
+
 def nights_by_year(admitted: Column, discharged: Column) -> Column:
     """Array of ``(year, nights)`` for the nights ``admitted <= d < discharged``,
     one element per calendar year touched; empty when there are no nights."""

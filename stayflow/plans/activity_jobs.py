@@ -41,6 +41,21 @@ FROM a LEFT JOIN hospitals h ON h.location = a.location
 """
 
 
+def cross_boundary_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Episodes treated outside the patient's residence board, per year and
+    board pair: how much care each board provides to, and buys from, others."""
+    return A.cross_boundary_flows(read_episodes(spark, base_dir))
+
+
+CROSS_BOUNDARY_FLOWS_SQL = """
+SELECT CAST(year(admission_date) AS INT) AS year, hbres_currentdate AS hb_residence,
+       hbtreat_currentdate AS hb_treatment, count(DISTINCT uri) AS n_episodes, count(DISTINCT link_no) AS n_patients
+FROM episodes
+WHERE hbres_currentdate IS NOT NULL AND hbtreat_currentdate IS NOT NULL AND hbres_currentdate <> hbtreat_currentdate
+GROUP BY 1, 2, 3
+"""
+
+
 def bed_days_by_board_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occupied bed days per treating board and calendar year, split at year ends."""
     return A.bed_days_by_board_year(read_episodes(spark, base_dir))
