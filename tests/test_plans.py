@@ -103,3 +103,29 @@ def test_lookups_are_broadcast_only_within_the_size_limit(spark):
     large = bounded_broadcast(hospitals, limit=10)._jdf.queryExecution().logical().toString()
     assert "broadcast" in small.lower()
     assert "broadcast" not in large.lower()
+
+
+def test_stay_date_anomalies_order_day_summaries_not_episodes(spark):
+    """The running maximum sees one summary row per stay and day: the window's
+    exchange is keyed on the stay alone and comes after the per-day
+    aggregation, the final per-stay aggregate reuses it, and the scan reads
+    only the five columns the flags need."""
+    from stayflow.plans import audit_jobs
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _explain(audit_jobs.stay_date_anomalies(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    tree = plan.split("\n\n")[0]
+    assert tree.count("Exchange (") == 3
+    assert tree.index("Window (") < tree.index("Exchange (")
+    below_window = tree[tree.index("Window ("):]
+    assert "HashAggregate (" in below_window.split("Exchange (")[1]
+    partitionings = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    window_key = partitionings[-1]  # node details are listed from the scan upwards
+    assert "link_no" in window_key and "cis_marker" in window_key and "admission_date" not in window_key
+    read_schema = [line for line in plan.splitlines() if "ReadSchema" in line][0]
+    fields = read_schema.split("struct<", 1)[1].rstrip(">").split(",")
+    assert sorted(f.split(":")[0] for f in fields) == sorted(
+        ["uri", "link_no", "cis_marker", "admission_date", "discharge_date"])
