@@ -198,3 +198,31 @@ def test_stay_date_flags_with_copies_and_reversed_episodes(spark):
     got = {r["admission_id"]: tuple(r)[1:] for r in stay_date_flags(df).collect()}
     assert any(v[2] for v in want.values()) and any(v[3] for v in want.values())
     assert got == want
+
+
+def test_cross_boundary_flows_count_each_episode_and_patient_once(spark):
+    """Invented episodes: re-sent copies, unknown boards on either side and
+    treatment at home must not add to the flows between boards."""
+    import datetime as dt
+    import random
+
+    from stayflow.operators.activity import cross_boundary_flows
+
+    rng = random.Random(11)
+    boards = ["HB1", "HB2", "HB3", None]
+    rows = []
+    for uri in range(1, 401):
+        row = (uri, rng.randint(1, 60), dt.date(rng.choice([2001, 2002, 2003]), rng.randint(1, 12), 1),
+               rng.choice(boards), rng.choice(boards))
+        rows.extend([row] * rng.choice([1, 1, 2]))
+    df = spark.createDataFrame(rows, "uri long, link_no long, admission_date date, "
+                                     "hbres_currentdate string, hbtreat_currentdate string")
+    want: dict[tuple, tuple[set, set]] = {}
+    for uri, link_no, day, res, treat in set(rows):
+        if res is not None and treat is not None and res != treat:
+            uris, patients = want.setdefault((day.year, res, treat), (set(), set()))
+            uris.add(uri)
+            patients.add(link_no)
+    got = {(r["year"], r["hb_residence"], r["hb_treatment"]): (r["n_episodes"], r["n_patients"])
+           for r in cross_boundary_flows(df).collect()}
+    assert got == {k: (len(u), len(p)) for k, (u, p) in want.items()}
