@@ -5,8 +5,10 @@ this package, over the whole tables ``documents``, ``pages``, ``conversations``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayflow.llm.near_duplicates import near_duplicates
+from stayflow.llm.suffix_dedup import remove_repeats
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -16,3 +18,11 @@ def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Documents grouped where at least 85% of their three-word shingles agree."""
     return near_duplicates(_table(spark, tables, "documents"), shingle_words=3, percent=85)
+
+
+def repeated_passages_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document once repeated 100-byte passages are cut."""
+    cut = remove_repeats(_table(spark, tables, "documents"), length=100)
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
