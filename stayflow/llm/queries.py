@@ -4,17 +4,27 @@ this package, over the whole tables ``documents``, ``pages``, ``conversations``,
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.llm.near_duplicates import near_duplicates
+from stayflow.llm.sequence_packing import pack_documents
 from stayflow.llm.suffix_dedup import remove_repeats
+from stayflow.llm.token_files import FILE_BYTES, read_token_files, token_digests, write_token_files
+from stayflow.sources.storage import work_path
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Documents grouped where at least 85% of their three-word shingles agree."""
     return near_duplicates(_table(spark, tables, "documents"), shingle_words=3, percent=85)
@@ -26,3 +36,18 @@ def repeated_passages_removed(spark: SparkSession, tables: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents as pieces packed into sequences of 2048 tokens."""
+    return pack_documents(_table(spark, tables, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1, size=2048)
+
+
+def documents_in_token_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all documents' token ids to ORC files and read their digests back."""
+    documents = _table(spark, tables, "documents")
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    path = work_path(spark, "token_files", uuid.uuid4().hex)
+    write_token_files(documents, path, _tokenizer("byte_bpe_50k.json"), end_id=0,
+                      parts=max(spark.sparkContext.defaultParallelism, -(-size // FILE_BYTES)))
+    return token_digests(read_token_files(spark, path))
