@@ -296,9 +296,12 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     ``kept`` has the remaining bytes, which may end inside a character;
     ``removed`` lists the maximal runs taken out, in bytes. Null texts are
     empty; texts shorter than ``length`` stay whole. ``length`` is a multiple of
-    4 and at least 64. Other columns of ``documents`` are ignored.
+    4 and at least 64. Rows without a ``doc_id`` have no place in the order and are
+    left out. Other columns of ``documents`` are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    # the filter makes both joins below share one shuffle of the texts
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias(
+        "text")).where("doc_id is not null")
     places = texts.mapInArrow(_places(length), "anchor long, digest long, doc_id long, start int, stop int")
     copies = Window.partitionBy("anchor", "digest").orderBy("doc_id", "start")
     same = Window.partitionBy("anchor")
