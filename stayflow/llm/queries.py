@@ -49,5 +49,5 @@ def documents_in_token_files(spark: SparkSession, tables: str) -> DataFrame:
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     path = work_path(spark, "token_files", uuid.uuid4().hex)
     write_token_files(documents, path, _tokenizer("byte_bpe_50k.json"), end_id=0,
-                      parts=max(spark.sparkContext.defaultParallelism, -(-size // FILE_BYTES)))
+                      parts=max(3 * spark.sparkContext.defaultParallelism, -(-size // FILE_BYTES)))
     return token_digests(read_token_files(spark, path))

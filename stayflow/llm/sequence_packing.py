@@ -32,7 +32,7 @@ def _pieces(tokenizer: str, end_id: int, size: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
         end = np.array([end_id], "<u4").tobytes()
-        for texts in text_chunks(batches):
+        for texts in text_chunks(batches, limit=1 << 20):
             rows = []
             for doc, ids in zip(texts.column("doc_id").tolist(), encoder(tokenizer).encode(
                     texts.rows.column(1).fill_null("").to_pylist()), strict=True):

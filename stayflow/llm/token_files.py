@@ -21,14 +21,14 @@ from stayflow.llm.text import text_chunks
 from stayflow.llm.tokens import encoder
 
 #: Bytes of text for which one file is written, and of an ORC stripe.
-FILE_BYTES, STRIPE_BYTES = 256 << 20, 64 << 20
+FILE_BYTES, STRIPE_BYTES = 128 << 20, 64 << 20
 
 
 def _encode(tokenizer: str, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
-        for texts in text_chunks(batches):
+        for texts in text_chunks(batches, limit=1 << 20):
             text = texts.rows.column(1).fill_null("").to_pylist()
             ids = [x + end for x in encoder(tokenizer).encode(text)]
             counts = np.array([len(x) // 4 for x in ids])
@@ -61,10 +61,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Read token files back: ``doc_id, start, tokens``; ``start`` counts the ids
     of all documents before. Filters on ``doc_id`` reach the files."""
     rows = spark.read.orc(path)
-    # one row for each file, so the running sum over them is small
+    # one row for each file: a running sum over few rows, small enough to send to every task
     sizes = rows.groupBy("part").agg(F.max(F.col("part_start") + F.size("tokens")).alias("n"))
     before = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    return rows.join(before, "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "tokens")
+    return rows.join(F.broadcast(before), "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "tokens")
 
 
 def token_digests(files: DataFrame) -> DataFrame:

@@ -16,9 +16,11 @@ from tokenizers import Tokenizer
 #: White space before a word, and the word. Only blanks and newlines are cut at.
 _WORDS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 #: Texts with other white space are encoded whole: splitting them here could
-#: part what the tokenizer's own pattern keeps together.
+#: part what the tokenizer's own pattern keeps together. So are texts with the
+#: string of a special token.
 _OTHER_SPACE = re.compile(r"[^\S \n]")
-#: Words held by one encoder before it starts anew, and the longest held.
+#: Words held by one encoder, and the longest held. Frequent words come early, so
+#: the first ones stay.
 HELD_WORDS, HELD_LENGTH = 400_000, 64
 
 
@@ -29,25 +31,34 @@ class Encoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # many words are encoded in one call, with a special token between them
+        self.joined = Tokenizer.from_file(path)
+        special = self.joined.get_added_tokens_decoder()
+        self.mark_id, self.mark = next((i, t.content) for i, t in special.items())
+        self.whole = re.compile("|".join([_OTHER_SPACE.pattern, *(re.escape(t.content) for t in special.values())]))
         self.held: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        ids = np.array(self.joined.encode(self.mark.join(words), add_special_tokens=False).ids, "<u4")
+        cuts = (4 * np.flatnonzero(ids == self.mark_id)).tolist()
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(data)], strict=True)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [None if _OTHER_SPACE.search(t) else _WORDS.findall(t) for t in texts]
+        split = [None if self.whole.search(t) else _WORDS.findall(t) for t in texts]
         held = self.held
-        if len(held) > HELD_WORDS:
-            held.clear()
-        new = list({w for words in split if words for w in words if w not in held})
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            held.update(zip(part, self._encode(part), strict=True))
-        out = [self._encode([t])[0] if words is None else b"".join(map(held.__getitem__, words))
+        new = list(set().union(*filter(None, split)).difference(held))
+        full = len(held) >= HELD_WORDS
+        for i in range(0, len(new), 1000):
+            part = new[i:i + 1000]
+            held.update(zip(part, self._encode_words(part), strict=True))
+        out = [self._encode(t) if words is None else b"".join(map(held.__getitem__, words))
                for t, words in zip(texts, split, strict=True)]
         for w in new:
-            if len(w) > HELD_LENGTH:
+            if full or len(w) > HELD_LENGTH:
                 del held[w]
         return out
 
