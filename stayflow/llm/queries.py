@@ -10,12 +10,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayflow.llm import chat_format
+from stayflow.llm.decontamination import contamination
 from stayflow.llm.near_duplicates import near_duplicates
 from stayflow.llm.sequence_packing import pack_documents
 from stayflow.llm.suffix_dedup import remove_repeats
 from stayflow.llm.token_files import FILE_BYTES, read_token_files, token_digests, write_token_files
+from stayflow.llm.url_filter import judge_urls
 from stayflow.sources.storage import work_path
 
+#: Verdicts by host and start of path.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
@@ -51,3 +57,30 @@ def documents_in_token_files(spark: SparkSession, tables: str) -> DataFrame:
     write_token_files(documents, path, _tokenizer("byte_bpe_50k.json"), end_id=0,
                       parts=max(3 * spark.sparkContext.defaultParallelism, -(-size // FILE_BYTES)))
     return token_digests(read_token_files(spark, path))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Digests of all turns and of the text under the loss mask, read back from
+    the formatted conversations. ``turns`` has ``conv_id, turn, role, text``."""
+    formatted = chat_format.format_conversations(turns.select(
+        "conv_id", "turn", "role", chat_format.text_part("text").alias("parts")))
+    read = formatted.select("conv_id", "formatted", chat_format.read_turns("formatted").alias("turns"),
+                            chat_format.read_loss("formatted", "loss").alias("loss_text"))
+    every_turn = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(every_turn, 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"), F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def judged_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """A verdict on every page's address, by rules or by a trained model."""
+    return judge_urls(_table(spark, tables, "pages"), URL_RULES)
+
+
+def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document lie in passages of ten words or more that
+    the benchmark has as well, and of which items."""
+    found = contamination(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"), window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")

@@ -31,17 +31,16 @@ def _pieces(tokenizer: str, end_id: int, size: int):
     """Cut each document's ids; ``number`` counts a task's pieces by length."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
-        end = np.array([end_id], "<u4").tobytes()
-        for texts in text_chunks(batches, limit=1 << 20):
+        for texts in text_chunks(batches):
             rows = []
-            for doc, ids in zip(texts.column("doc_id").tolist(), encoder(tokenizer).encode(
-                    texts.rows.column(1).fill_null("").to_pylist()), strict=True):
-                ids = memoryview(ids + end)
-                n = len(ids) // 4
+            ids, bounds = encoder(tokenizer).encode(texts, "text", end_id)
+            ids, bounds = memoryview(ids).cast("B"), bounds.tolist()
+            for doc, head, end in zip(texts.column("doc_id").tolist(), bounds[:-1], bounds[1:], strict=True):
+                n = end - head
                 for start in range(0, n, size):
                     stop = min(start + size, n)
-                    rows.append((doc, start, stop - start, zlib.crc32(ids[4 * start:4 * stop]), n,
-                                 int(seen[stop - start])))
+                    rows.append((doc, start, stop - start, zlib.crc32(ids[4 * (head + start):4 * (head + stop)]),
+                                 n, int(seen[stop - start])))
                     seen[stop - start] += 1
             columns = [pa.array(x, pa.int64()) for x in zip(*rows, strict=True)]
             yield pa.record_batch([*columns, pa.array(np.full(len(rows), part))], _COLUMNS)

@@ -27,18 +27,12 @@ FILE_BYTES, STRIPE_BYTES = 128 << 20, 64 << 20
 def _encode(tokenizer: str, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
-        end = np.array([end_id], "<u4").tobytes()
-        for texts in text_chunks(batches, limit=1 << 20):
-            text = texts.rows.column(1).fill_null("").to_pylist()
-            ids = [x + end for x in encoder(tokenizer).encode(text)]
-            counts = np.array([len(x) // 4 for x in ids])
-            starts = before + np.cumsum(counts) - counts
-            before += int(counts.sum())
-            tokens = pa.ListArray.from_arrays(
-                pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)),
-                pa.array(np.frombuffer(b"".join(ids), "<i4")))
-            yield pa.record_batch([texts.rows.column(0), pa.array(np.full(len(ids), part, np.int32)), pa.array(starts),
-                                   tokens], ["doc_id", "part", "part_start", "tokens"])
+        for texts in text_chunks(batches):
+            ids, bounds = encoder(tokenizer).encode(texts, "text", end_id)
+            tokens = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.view(np.int32)))
+            yield pa.record_batch([texts.rows.column(0), pa.array(np.full(len(texts), part, np.int32)), pa.array(
+                before + bounds[:-1]), tokens], ["doc_id", "part", "part_start", "tokens"])
+            before += len(ids)
     return run
 
 
@@ -64,7 +58,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # one row for each file: a running sum over few rows, small enough to send to every task
     sizes = rows.groupBy("part").agg(F.max(F.col("part_start") + F.size("tokens")).alias("n"))
     before = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    return rows.join(F.broadcast(before), "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "tokens")
+    return rows.join(F.broadcast(before), "part").select("doc_id", (F.col("before") + F.col("part_start")).alias(
+        "start"), "tokens")
 
 
 def token_digests(files: DataFrame) -> DataFrame:

@@ -1,67 +1,101 @@
-"""Token ids of many texts, with words encoded once and looked up afterwards.
+"""Token ids of many texts, with each word encoded once and looked up afterwards.
 
-A tokenizer splits text at white space before it merges letters, so a text's
-ids are those of its words (each with the white space before it) in a row. Most
-words of a corpus are repeated, and a look-up is several times faster than the
-merges.
+A tokenizer splits a text at white space before it merges letters, so a text's
+ids are those of its words, each with the white space before it, in a row. Most
+words of a corpus are repeated, and a look-up costs far less than the merges.
 """
 
 from __future__ import annotations
 
+import os
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: White space before a word, and the word. Only blanks and newlines are cut at.
-_WORDS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-#: Texts with other white space are encoded whole: splitting them here could
-#: part what the tokenizer's own pattern keeps together. So are texts with the
-#: string of a special token.
-_OTHER_SPACE = re.compile(r"[^\S \n]")
-#: Words held by one encoder, and the longest held. Frequent words come early, so
-#: the first ones stay.
-HELD_WORDS, HELD_LENGTH = 400_000, 64
+from stayflow.llm.text import Spans, Texts, hashes
+
+# Spark runs one task for each core already.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
+#: Texts are cut before blanks and newlines. Those with other white space, or
+#: with the string of a special token, are encoded whole: cutting them could
+#: part what the tokenizer's own pattern keeps together.
+_BREAK = np.isin(np.arange(256), [0x0A, 0x20])
+_OTHER_SPACE = (r"[\t\v\f\r\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+#: Words held by one encoder, and the longest held, in bytes. Frequent words come
+#: early, so the first ones stay.
+HELD_WORDS, HELD_BYTES = 400_000, 64
 
 
 class Encoder:
-    """Ids as little-endian unsigned 32-bit integers, by a tokenizer file of the
-    ``tokenizers`` library. Special tokens' strings are ordinary text."""
+    """Ids by a tokenizer file of the ``tokenizers`` library. Strings of special
+    tokens are ordinary text."""
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.plain = Tokenizer.from_file(path)
+        self.plain.encode_special_tokens = True
         # many words are encoded in one call, with a special token between them
         self.joined = Tokenizer.from_file(path)
         special = self.joined.get_added_tokens_decoder()
-        self.mark_id, self.mark = next((i, t.content) for i, t in special.items())
-        self.whole = re.compile("|".join([_OTHER_SPACE.pattern, *(re.escape(t.content) for t in special.values())]))
-        self.held: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        ids = np.array(self.joined.encode(self.mark.join(words), add_special_tokens=False).ids, "<u4")
-        cuts = (4 * np.flatnonzero(ids == self.mark_id)).tolist()
-        data = ids.tobytes()
-        return [data[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(data)], strict=True)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [None if self.whole.search(t) else _WORDS.findall(t) for t in texts]
-        held = self.held
-        new = list(set().union(*filter(None, split)).difference(held))
-        full = len(held) >= HELD_WORDS
-        for i in range(0, len(new), 1000):
-            part = new[i:i + 1000]
-            held.update(zip(part, self._encode_words(part), strict=True))
-        out = [self._encode(t) if words is None else b"".join(map(held.__getitem__, words))
-               for t, words in zip(texts, split, strict=True)]
-        for w in new:
-            if full or len(w) > HELD_LENGTH:
-                del held[w]
+        self.mark_id, self.mark = next((i, t.content.encode()) for i, t in special.items())
+        self.whole = "|".join([_OTHER_SPACE, *(re.escape(t.content) for t in special.values())])
+        self.held: dict[int, bytes] = {}
+
+    def _words(self, words: list[bytes]) -> list[bytes]:
+        groups = [self.mark.join(words[i:i + 1000]).decode() for i in range(0, len(words), 1000)]
+        out = []
+        for found in self.joined.encode_batch_fast(groups, add_special_tokens=False):
+            ids = np.array(found.ids, "<u4")
+            cuts = (4 * np.flatnonzero(ids == self.mark_id)).tolist()
+            data = ids.tobytes()
+            out += [data[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(data)], strict=True)]
         return out
 
+    def encode(self, texts: Texts, text: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all rows, each row closed by ``end_id``, as unsigned 32-bit
+        integers, and where the rows start and end in them."""
+        filled = np.flatnonzero(np.diff(texts.bounds))
+        whole = pc.match_substring_regex(texts.rows.column(texts.rows.schema.get_field_index(text)).cast(
+            pa.string()).fill_null(""), self.whole).to_numpy(zero_copy_only=False)
+        first = _BREAK[texts.data]
+        first[1:] &= ~first[:-1]
+        for row in np.flatnonzero(whole):
+            first[texts.bounds[row]:texts.bounds[row + 1]] = False
+        first[texts.bounds[filled]] = True
+        starts = np.flatnonzero(first)
+        ends = np.append(starts[1:], len(first))[:len(starts)]
+        owner = np.searchsorted(texts.bounds, starts, "right") - 1
+
+        keys, example, word = np.unique(hashes(texts.data, Spans(np.ones(len(first), bool), starts, ends, owner)),
+                                        return_index=True, return_inverse=True)
+        found = list(map(self.held.get, keys.tolist()))
+        new = [k for k, ids in enumerate(found) if ids is None]
+        data = texts.data.tobytes()
+        spans = zip(starts[example[new]].tolist(), ends[example[new]].tolist(), strict=True)
+        new_words = [data[a:b] for a, b in spans]
+        alone = whole[owner[example[new]]]
+        for k, ids in zip([k for k, x in zip(new, alone) if not x],
+                          self._words([w for w, x in zip(new_words, alone) if not x]), strict=True):
+            found[k] = ids
+        for k, w, x in zip(new, new_words, alone, strict=True):
+            if x:
+                found[k] = np.array(self.plain.encode(w.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            if len(self.held) < HELD_WORDS and len(w) <= HELD_BYTES:
+                self.held[int(keys[k])] = found[k]
+
+        # every word's ids, from those of the distinct words
+        sizes = np.array([len(ids) // 4 for ids in found], np.int64)
+        heads = np.cumsum(sizes) - sizes
+        lengths = sizes[word]
+        before = np.cumsum(lengths) - lengths
+        total = int(lengths.sum())
+        ids = np.frombuffer(b"".join(found), "<u4")[np.arange(total) + np.repeat(heads[word] - before, lengths)]
+        edges = np.append(before, total)[np.searchsorted(owner, np.arange(1, len(texts) + 1))]
+        return np.insert(ids, edges, end_id), np.append(0, edges + np.arange(1, len(texts) + 1))
+
 
 _encoders: dict[str, Encoder] = {}
 
