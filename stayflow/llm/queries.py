@@ -10,9 +10,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayflow.llm import chat_format
+from stayflow.llm import chat_format, line_labelling
 from stayflow.llm.decontamination import contamination
 from stayflow.llm.near_duplicates import near_duplicates
+from stayflow.llm.quality_classifier import quality_scores
 from stayflow.llm.sequence_packing import pack_documents
 from stayflow.llm.suffix_dedup import remove_repeats
 from stayflow.llm.token_files import FILE_BYTES, read_token_files, token_digests, write_token_files
@@ -31,6 +32,26 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def scored_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels; a
+    document of the other fifth is ``held_out``."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = _table(spark, tables, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scores = quality_scores(_table(spark, tables, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def documents_by_line_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Keep documents with enough words, little repetition and mostly content."""
+    documents = _table(spark, tables, "documents")
+    labels = _table(spark, tables, "labels").select("doc_id", F.col("quality").alias("label"))
+    found = line_labelling.label_lines(documents, line_labelling.train(documents, labels))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        failed.alias("base_failed"), (~failed & F.col("mostly_content")).alias("kept"), "content_share")
+
+
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Documents grouped where at least 85% of their three-word shingles agree."""
     return near_duplicates(_table(spark, tables, "documents"), shingle_words=3, percent=85)
