@@ -192,7 +192,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     links = materialise(_links(texts, families, sketches, shingle_words, percent))
     groups = connected_components(links).withColumnRenamed("id", "first_id")
 
-    found = same.join(groups, "first_id", "left").select("doc_id", F.coalesce("component", "first_id").alias("c"))
+    found = same.join(groups, "first_id", "left").groupBy("doc_id").agg(
+        F.min(F.coalesce("component", "first_id")).alias("c"))
     result = sketches.select("doc_id", "n_shingles").join(found, "doc_id", "left")
     component = F.coalesce("c", "doc_id")
     return result.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stayflow.llm import chat_format, line_labelling
 from stayflow.llm.decontamination import contamination
+from stayflow.llm.license_scan import scan_licenses
 from stayflow.llm.near_duplicates import near_duplicates
 from stayflow.llm.quality_classifier import quality_scores
 from stayflow.llm.sequence_packing import pack_documents
@@ -20,6 +21,8 @@ from stayflow.llm.token_files import FILE_BYTES, read_token_files, token_digests
 from stayflow.llm.url_filter import judge_urls
 from stayflow.sources.storage import work_path
 
+#: Phrases that name a licence, and its label.
+LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 #: Verdicts by host and start of path.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -105,3 +108,8 @@ def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
     found = contamination(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"), window=10)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def licenses_in_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Licences that documents name, by phrases and by notices."""
+    return scan_licenses(_table(spark, tables, "documents"), LICENSE_PHRASES)

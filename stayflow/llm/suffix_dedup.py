@@ -95,6 +95,13 @@ def _runs(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarr
     return doc[head], start[head], reach[last] - number[last] * wide
 
 
+def _later(order: np.ndarray, group: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """What isn't at its group's first place; ``order`` sorts by group and place."""
+    head = np.append(True, group[order][1:] != group[order][:-1])[:len(order)]
+    first = order[np.flatnonzero(head)[np.cumsum(head) - 1]]
+    return (doc[order] != doc[first]) | (start[order] != start[first])
+
+
 def _places(length: int):
     """Each chunk's stretches. Later copies within the chunk become repeats
     (with a null digest) at once, so that common passages aren't all sent on."""
@@ -103,9 +110,9 @@ def _places(length: int):
             row, start, end, anchor, digest = stretches(texts, length)
             doc = texts.column("doc_id")[row].astype(np.int64)
             start, end = start - texts.bounds[row], end - texts.bounds[row]
-            order = np.lexsort((start, doc, digest, anchor))
-            later = np.zeros(len(order), bool)
-            later[1:] = (digest[order][1:] == digest[order][:-1]) & (anchor[order][1:] == anchor[order][:-1])
+            kind = mix(anchor ^ mix(digest))
+            order = np.lexsort((start, doc, kind))
+            later = _later(order, kind, doc, start)
             first, again = order[~later], order[later]
             d, s, e = _runs(doc[again], start[again], end[again])
             yield pa.record_batch([
@@ -234,7 +241,7 @@ def _compare(length: int):
         own = np.searchsorted(bounds, place, "right") - 1
         start = head[own] + place - bounds[own]
         order = np.lexsort((start, doc[own], block))
-        later = order[np.flatnonzero(block[order][1:] == block[order][:-1]) + 1]
+        later = order[_later(order, block, doc[own], start)]
         d, s, e = _runs(doc[own][later], start[later], start[later] + length)
         return pa.record_batch([pa.array(d), pa.array(s.astype(np.int32)), pa.array(e.astype(np.int32))], names)
 
@@ -296,7 +303,7 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     ``kept`` has the remaining bytes, which may end inside a character;
     ``removed`` lists the maximal runs taken out, in bytes. Null texts are
     empty; texts shorter than ``length`` stay whole. ``length`` is a multiple of
-    4 and at least 64. Rows without a ``doc_id`` have no place in the order and are
+    4 and at least 64. Repeated rows of one ``doc_id`` are one document. Rows without a ``doc_id`` have no place in the order and are
     left out. Other columns of ``documents`` are ignored.
     """
     # the filter makes both joins below share one shuffle of the texts
@@ -307,7 +314,7 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     same = Window.partitionBy("anchor")
     judged = places.repartition("anchor").select(
         "anchor", "doc_id", "start", "stop",
-        (F.col("digest").isNull() | (F.row_number().over(copies) > 1)).alias("again"),
+        (F.col("digest").isNull() | (F.rank().over(copies) > 1)).alias("again"),
         (F.min("digest").over(same) < F.max("digest").over(same)).alias("differs"))
     found = judged.where("again or differs").groupBy("doc_id").agg(
         F.collect_list(F.struct("anchor", "start", "stop", "again")).alias("found"))
