@@ -27,7 +27,7 @@ _BREAK = np.isin(np.arange(256), [0x0A, 0x20])
 _OTHER_SPACE = (r"[\t\v\f\r\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
 #: Words held by one encoder, and the longest held, in bytes. Frequent words come
 #: early, so the first ones stay.
-HELD_WORDS, HELD_BYTES = 400_000, 64
+HELD_WORDS, HELD_BYTES = 300_000, 64
 
 
 class Encoder:
@@ -35,19 +35,22 @@ class Encoder:
     tokens are ordinary text."""
 
     def __init__(self, path: str):
-        self.plain = Tokenizer.from_file(path)
-        self.plain.encode_special_tokens = True
-        # many words are encoded in one call, with a special token between them
-        self.joined = Tokenizer.from_file(path)
-        special = self.joined.get_added_tokens_decoder()
+        self.tokenizer = Tokenizer.from_file(path)
+        special = self.tokenizer.get_added_tokens_decoder()
         self.mark_id, self.mark = next((i, t.content.encode()) for i, t in special.items())
         self.whole = "|".join([_OTHER_SPACE, *(re.escape(t.content) for t in special.values())])
         self.held: dict[int, bytes] = {}
 
+    def _whole(self, text: bytes) -> bytes:
+        self.tokenizer.encode_special_tokens = True
+        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+
     def _words(self, words: list[bytes]) -> list[bytes]:
+        """Many words are encoded in one call, with a special token between them."""
+        self.tokenizer.encode_special_tokens = False
         groups = [self.mark.join(words[i:i + 1000]).decode() for i in range(0, len(words), 1000)]
         out = []
-        for found in self.joined.encode_batch_fast(groups, add_special_tokens=False):
+        for found in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False):
             ids = np.array(found.ids, "<u4")
             cuts = (4 * np.flatnonzero(ids == self.mark_id)).tolist()
             data = ids.tobytes()
@@ -82,7 +85,7 @@ class Encoder:
             found[k] = ids
         for k, w, x in zip(new, new_words, alone, strict=True):
             if x:
-                found[k] = np.array(self.plain.encode(w.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+                found[k] = self._whole(w)
             if len(self.held) < HELD_WORDS and len(w) <= HELD_BYTES:
                 self.held[int(keys[k])] = found[k]
 
