@@ -3,9 +3,9 @@ the stay table (and the alcohol-cohort counts) current in batches or as a
 stream.
 
 Each maintaining job starts a fresh store under the session's shared folder
-(``spark.checkpoint.dir``), initialises it from the episode extract and
-applies the whole feed, so its result can be compared with a rollup of the
-merged episodes.
+(``spark.checkpoint.dir``), initialises it from the episode extract, applies the
+whole feed and removes the store again, so its result can be compared with a
+rollup of the merged episodes.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from stayflow.operators import changes as CH
 from stayflow.operators.stays import STAY_COLUMNS
 from stayflow.plans.stay_jobs import STAYS_ALCOHOL_BY_YEAR_SQL, STAYS_SQL, stays_sql
 from stayflow.schema import CHANGE_IMAGE_COLUMNS
-from stayflow.sources.storage import work_path
+from stayflow.sources.storage import materialise, work_path
 from stayflow.sources.tables import read_changes, read_episodes, table_path
 from stayflow.streaming.maintain import StayStore
 
@@ -30,19 +30,24 @@ def _feed_files(base_dir: str) -> str:
     return table_path(base_dir, "episode_changes") + "*"
 
 
-def _fresh_root(spark: SparkSession, name: str) -> str:
-    return work_path(spark, name, uuid.uuid4().hex)
+def _new_store(spark: SparkSession, base_dir: str, name: str) -> StayStore:
+    """A store of its own for one job, holding the stays of the extract."""
+    store = StayStore(spark, work_path(spark, name, uuid.uuid4().hex))
+    store.initialise(read_episodes(spark, base_dir))
+    return store
+
+
+def _streamed(store: StayStore, base_dir: str) -> StayStore:
+    """Read the whole feed as a stream into the store."""
+    store.stream(_feed_files(base_dir), store.path("stream_checkpoint")).awaitTermination()
+    return store
 
 
-def _bucket_count(spark: SparkSession, buckets: int | None) -> int:
-    """Buckets of the stay store: as given, else the session's shuffle
-    partition count, which a cluster sizes to its data (at least 8)."""
-    if buckets:
-        return buckets
-    try:
-        return max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    except (TypeError, ValueError):
-        return 64
+def _kept(store: StayStore, result: DataFrame) -> DataFrame:
+    """The result on its own, so that the job's store needn't stay."""
+    result = materialise(result)
+    store.remove()
+    return result
 
 
 def change_feed_validation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,46 +132,41 @@ def merged_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return CH.merge_episodes(read_episodes(spark, base_dir), read_changes(spark, base_dir))
 
 
-def stays_incremental_refresh(spark: SparkSession, base_dir: str, buckets: int | None = None) -> DataFrame:
+def stays_incremental_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the stay table from the extract, then refresh it with the change
-    feed, rewriting only the touched stays; returns the refreshed table."""
-    store = StayStore(spark, _fresh_root(spark, "stays_refresh"), _bucket_count(spark, buckets))
-    store.initialise(read_episodes(spark, base_dir))
-    store.refresh(read_changes(spark, base_dir))
-    return store.stays()
+    feed, writing only the touched stays; returns the refreshed table."""
+    store = _new_store(spark, base_dir, "stays_refresh")
+    store.apply(read_changes(spark, base_dir))
+    return _kept(store, store.stays())
 
 
-def stays_stream_maintain(spark: SparkSession, base_dir: str, buckets: int | None = None) -> DataFrame:
+def stays_stream_maintain(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the stay table from the extract, then apply the change feed read
     as a stream until it is exhausted; returns the maintained table."""
-    root = _fresh_root(spark, "stays_stream")
-    store = StayStore(spark, root, _bucket_count(spark, buckets))
-    store.initialise(read_episodes(spark, base_dir))
-    query = store.stream(_feed_files(base_dir), f"{root}/stream_checkpoint")
-    query.awaitTermination()
-    return store.stays()
+    store = _streamed(_new_store(spark, base_dir, "stays_stream"), base_dir)
+    return _kept(store, store.stays())
 
 
-def alcohol_counts_stream(spark: SparkSession, base_dir: str, buckets: int | None = None) -> DataFrame:
+def alcohol_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alcohol-related stays per admission year, kept current while the change
     feed streams in; returns the counts after the whole feed."""
-    root = _fresh_root(spark, "alcohol_counts")
-    store = StayStore(spark, root, _bucket_count(spark, buckets), keep_counts=True)
-    store.initialise(read_episodes(spark, base_dir))
-    store.stream(_feed_files(base_dir), f"{root}/stream_checkpoint").awaitTermination()
-    return store.counts()
-
-
-def changed_stays_history(spark: SparkSession, base_dir: str, buckets: int | None = None) -> DataFrame:
-    """Every version of every stay row: version 0 from the extract, then one
-    version per applied change batch for each stay it touched (a removed stay
-    gets a version with ``deleted`` set). The stay table as of change ``v`` is
-    each stay's latest version at or below ``v``, when it is not deleted."""
-    root = _fresh_root(spark, "stays_history")
-    store = StayStore(spark, root, _bucket_count(spark, buckets), keep_history=True)
-    store.initialise(read_episodes(spark, base_dir))
-    store.stream(_feed_files(base_dir), f"{root}/stream_checkpoint").awaitTermination()
-    return store.history()
+    store = _streamed(_new_store(spark, base_dir, "alcohol_counts"), base_dir)
+    return _kept(store, store.counts())
+
+
+def changed_stays_history(spark: SparkSession, base_dir: str, months_per_version: int = 4) -> DataFrame:
+    """Every version of every stay row as the feed is delivered: version 0 from
+    the extract, then one for each period of arrival, for the stays it touched (a
+    stay left without episodes gets a version with ``deleted`` set). The stay
+    table as of version ``v`` is each stay's latest version at or below ``v``,
+    when it is not deleted."""
+    store = _new_store(spark, base_dir, "stays_history")
+    month = F.year("received_at") * 12 + F.month("received_at")
+    changes = read_changes(spark, base_dir).withColumn("period", F.floor(month / months_per_version))
+    # one value for each period of arrival
+    for (period,) in changes.select("period").distinct().orderBy("period").collect():
+        store.apply(changes.where(F.col("period") == period).drop("period"), f"period {period}")
+    return _kept(store, store.history())
 
 
 def stays_as_of(history: DataFrame, version: int) -> DataFrame:

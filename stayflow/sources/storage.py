@@ -36,6 +36,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def _file_system(spark: SparkSession, path: str):
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, where = _file_system(spark, path)
+    return files.exists(where)
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself in this session."""
+    files, where = _file_system(spark, path)
+    files.delete(where, True)
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Write ``df`` to the reliable checkpoint folder and cut its lineage, so
     later steps survive lost executors and no longer depend on the inputs."""

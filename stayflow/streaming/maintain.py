@@ -1,40 +1,27 @@
 """Keeping a stored stay table current from the episode change feed, in
 batches or as a stream.
 
-Stored layout, under one folder on shared storage:
-
-- ``episodes/``: the merged episode state, one row per ``uri`` with the
-  ``change_id`` that produced it (0 for the initial extract) and a deleted
-  flag (deleted uris stay as markers, so a late, older change cannot revive
-  them), partitioned by ``stay_bucket`` = hash of ``link_no``.
-- ``stays/``: the stay table, partitioned the same way. All episodes of a
-  stay share a ``link_no`` and hence a bucket.
-- ``counts/``: optional alcohol-cohort stay counts per bucket and year.
-- ``history/``: optional append-only versions of every rebuilt stay row.
-- ``progress/``: one small file per applied batch, holding the largest
-  ``change_id`` applied.
-
-Applying a batch of changes:
-
-1. Reduce the batch to the latest change per ``uri`` and keep those at least
-   as new as the stored state of that uri (equal ones are re-applied, which
-   makes a batch replayed after a failure harmless).
-2. Touched buckets are those of the uri's old and new ``link_no``; touched
-   stays are its old and new ``(link_no, cis_marker)``.
-3. Rewrite the touched buckets of the episode state, rebuild only the
-   touched stays, and rewrite the touched buckets of the stay table as
-   untouched stored rows plus the rebuilt ones (dynamic partition overwrite:
-   other buckets are not read or written).
-
-Each rewrite is first materialised with a reliable checkpoint, so it never
-reads the files it replaces and survives lost executors. The stream form
-runs the same step in ``foreachBatch``; its checkpoint records progress, and
-a batch replayed after a stop gives the same result.
+The store only ever adds. Each applied batch writes, to a folder of its own, the
+new versions of the episodes it changed, the new versions of the stays they
+belong or belonged to, and by how much the alcohol cohort's yearly counts moved.
+The batch counts once its entry in ``published`` is written, as the last step, so
+a stop at any moment leaves either all of a batch or nothing of it. Readers take
+the latest published version of each episode and stay.
+
+- A change decides its episode's state if its ``change_id`` is larger than that
+  of the state so far. Late, repeated and replayed changes thus need no care:
+  what they would bring is either new or already there.
+- Deleted episodes and stays left without episodes stay as markers.
+- What a batch writes is in proportion to the stays it changes. ``compact``
+  writes all current versions anew, so that readers need fewer of them.
+- Batches are numbered in the order they are applied. The versions of a stay are
+  its history.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,165 +31,133 @@ from stayflow.operators.changes import change_images, latest_changes
 from stayflow.operators.cohorts import ALCOHOL_DISCHARGED
 from stayflow.operators.stays import STAY_COLUMNS, build_stays
 from stayflow.schema import CHANGE_SCHEMA, EPISODE_COLUMNS
-from stayflow.sources.storage import materialise
+from stayflow.sources.storage import materialise, path_exists, remove_path
 
-BUCKET = "stay_bucket"
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(link_no: str = "link_no", buckets: int = DEFAULT_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(link_no)), F.lit(buckets)).cast("int")
+STAY_KEY = ["link_no", "cis_marker"]
+_PUBLISHED = "version long, batch string, folder string, full boolean, last_change_id long"
 
 
 class StayStore:
-    """A stay table kept current from the change feed, stored under ``root``."""
+    """A stay table kept current from the change feed, stored under ``root``.
+    One writer at a time; any number of readers."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS,
-                 keep_counts: bool = False, keep_history: bool = False):
-        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
-        self.keep_counts, self.keep_history = keep_counts, keep_history
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.made_here = False
 
-    def path(self, name: str) -> str:
-        return posixpath.join(self.root, name)
+    def path(self, *names: str) -> str:
+        return posixpath.join(self.root, *names)
 
     # Reading ------------------------------------------------------------
 
+    def published(self) -> list:
+        """Entries of the batches that count, by version. They are few: one a batch."""
+        if not path_exists(self.spark, self.path("published")):
+            return []
+        return self.spark.read.schema(_PUBLISHED).parquet(self.path("published")).orderBy("version", "full").collect()
+
+    def last_change_id(self) -> int:
+        """Largest change_id applied so far (0 before any change)."""
+        return max((e.last_change_id for e in self.published()), default=0)
+
+    def _versions(self, name: str) -> DataFrame:
+        """Versions written since the last full set, which is included."""
+        entries = self.published()
+        start = max(k for k, e in enumerate(entries) if e.full)
+        return self.spark.read.parquet(*(self.path(e.folder, name) for e in entries[start:]))
+
     def episodes(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("episodes"))
+        """The merged episodes."""
+        return _latest(self._versions("episodes"), ["uri"], "_change_id").where("not _deleted").select(*EPISODE_COLUMNS)
 
     def stays(self) -> DataFrame:
         """The current stay table with its 26 columns."""
-        return self.spark.read.parquet(self.path("stays")).select(*STAY_COLUMNS)
+        return _latest(self._versions("stays"), ["admission_id"], "version").where("not deleted").select(*STAY_COLUMNS)
 
     def counts(self) -> DataFrame:
         """Current alcohol-cohort stays per admission year, years with none left out."""
-        return (
-            self.spark.read.parquet(self.path("counts"))
-            .groupBy("year").agg(F.sum("n_stays").cast("bigint").alias("n_stays"))
-            .where(F.col("n_stays") > 0)
-        )
+        moves = self.spark.read.parquet(*(self.path(e.folder, "counts") for e in self.published() if not _compacted(e)))
+        return moves.groupBy("year").agg(F.sum("n_stays").alias("n_stays")).where("n_stays > 0")
 
     def history(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("history"))
-
-    def last_change_id(self) -> int:
-        """Largest change_id applied so far (0 before any change)."""
-        try:
-            row = self.spark.read.parquet(self.path("progress")).agg(F.max("last_change_id")).first()
-        except Exception:  # no batch applied yet: the folder does not exist
-            return 0
-        return int(row[0] or 0)
+        """Every version of every stay; ``version`` 0 is the initial table."""
+        return self.spark.read.parquet(*(self.path(e.folder, "stays") for e in self.published() if not _compacted(e)))
 
     # Writing ------------------------------------------------------------
 
-    def _overwrite(self, df: DataFrame, name: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path(name)))
-
-    def _stay_rows(self, episodes: DataFrame) -> DataFrame:
-        built = build_stays(episodes, keep_keys=True)
-        return built.select(*STAY_COLUMNS, bucket_of("link_no", self.buckets).alias(BUCKET))
-
-    def _counts_of(self, stays: DataFrame) -> DataFrame:
-        """Alcohol-cohort stays per bucket and admission year."""
-        return (
-            stays.where(ALCOHOL_DISCHARGED.test())
-            .groupBy(BUCKET, F.year("admission_date").cast("int").alias("year"))
-            .agg(F.count(F.lit(1)).alias("n_stays"))
-        )
+    def _publish(self, version: int, batch: str, folder: str, full: bool, last_change_id: int) -> None:
+        self.spark.createDataFrame([(version, batch, folder, full, last_change_id)], _PUBLISHED).coalesce(
+            1).write.mode("append").parquet(self.path("published"))
 
     def initialise(self, episodes: DataFrame) -> None:
-        """Store the merged state and stay table built from a full extract,
-        replacing anything stored under this root."""
-        # One shuffle by bucket both lays the files out one bucket per task and
-        # removes re-sent copies (a uri's copies share a patient, so a bucket).
-        state = episodes.select(
-            *EPISODE_COLUMNS, F.lit(0).cast("bigint").alias("_change_id"), F.lit(False).alias("_deleted"),
-            bucket_of("link_no", self.buckets).alias(BUCKET),
-        ).repartition(BUCKET).dropDuplicates([BUCKET, "uri"])
-        state.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path("episodes"))
-        stays = self._stay_rows(self.episodes().where(~F.col("_deleted"))).repartition(BUCKET)
-        stays.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path("stays"))
-        if self.keep_counts:
-            counts = self._counts_of(self.spark.read.parquet(self.path("stays")))
-            counts.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path("counts"))
-        if self.keep_history:
-            self.spark.read.parquet(self.path("stays")).select(
-                *STAY_COLUMNS, F.lit(0).cast("bigint").alias("version"), F.lit(False).alias("deleted")
-            ).write.mode("overwrite").parquet(self.path("history"))
-        self.spark.createDataFrame([(0,)], "last_change_id long").write.mode("overwrite").parquet(
-            self.path("progress"))
-
-    def apply(self, changes: DataFrame) -> int:
-        """Apply a batch of feed rows (any order, repeats allowed); returns the
-        number of uris whose state was written."""
+        """Store the state built from a full extract. ``root`` must be new."""
+        if self.published():
+            raise ValueError(f"{self.root} already holds a stay table")
+        self.made_here = not path_exists(self.spark, self.root)
+        folder = f"initial-{uuid.uuid4().hex}"
+        episodes.select(*EPISODE_COLUMNS, F.lit(-1).cast("long").alias("_change_id"), F.lit(False).alias(
+            "_deleted")).dropDuplicates(["uri"]).write.parquet(self.path(folder, "episodes"))
+        build_stays(self.spark.read.parquet(self.path(folder, "episodes"))).select(
+            *STAY_COLUMNS, F.lit(0).cast("long").alias("version"), F.lit(False).alias("deleted")
+        ).write.parquet(self.path(folder, "stays"))
+        _cohort(self.spark.read.parquet(self.path(folder, "stays")), 1).write.parquet(self.path(folder, "counts"))
+        self._publish(0, "initial", folder, True, 0)
+
+    def apply(self, changes: DataFrame, batch: str | None = None) -> int:
+        """Apply feed rows (any order, repeats allowed); returns how many
+        episodes changed. A ``batch`` name that was applied before is skipped."""
+        entries = self.published()
+        if batch is not None and any(e.batch == batch for e in entries):
+            return 0
+        states = self._versions("episodes")
         latest = latest_changes(changes)
-        current = self.episodes().select(
-            "uri", F.col("_change_id").alias("_old_change"), F.col("link_no").alias("_old_link"),
-            F.col("cis_marker").alias("_old_marker"), F.col(BUCKET).alias("_old_bucket"),
-        )
-        winners = materialise(
-            latest.join(current, "uri", "left").where(
-                F.col("_old_change").isNull() | (F.col("change_id") >= F.col("_old_change"))
-            ).withColumn("_new_bucket", bucket_of("link_no", self.buckets))
-        )
-        n = winners.count()
+        before = _latest(states.join(latest.select("uri"), "uri", "left_semi"), ["uri"], "_change_id").select(
+            "uri", F.col("_change_id").alias("_old_change"), *(F.col(c).alias(f"_old_{c}") for c in STAY_KEY))
+        winners = materialise(latest.join(before, "uri", "left").where("_old_change is null or change_id > _old_change"))
+        n, top = winners.agg(F.count(F.lit(1)), F.max("change_id")).first()
         if n == 0:
             return 0
-        touched_buckets = [r[0] for r in winners.select(F.explode(F.array("_old_bucket", "_new_bucket")))
-                           .where(F.col("col").isNotNull()).distinct().collect()]
-        in_touched = F.col(BUCKET).isin(touched_buckets)
-        touched_keys = (
-            winners.select(F.col("link_no"), F.col("cis_marker"))
-            .unionByName(winners.where(F.col("_old_link").isNotNull())
-                         .select(F.col("_old_link").alias("link_no"), F.col("_old_marker").alias("cis_marker")))
-            .distinct()
-            .select(stay_id().alias("admission_id"))
-        )
-        # 1. Episode state of the touched buckets.
+        version, folder = entries[-1].version + 1, f"batch-{uuid.uuid4().hex}"
+
         images = change_images(winners).select(*EPISODE_COLUMNS)
-        new_rows = images.join(winners.select("uri", "change_id"), "uri").select(
-            *EPISODE_COLUMNS, F.col("change_id").alias("_change_id"), F.lit(False).alias("_deleted"),
-            bucket_of("link_no", self.buckets).alias(BUCKET),
-        )
-        markers = winners.where(F.col("change_type") == F.lit("delete")).select(
-            *[(F.col(c) if c in ("uri", "link_no", "cis_marker") else F.lit(None)).alias(c) for c in EPISODE_COLUMNS],
-            F.col("change_id").alias("_change_id"), F.lit(True).alias("_deleted"), F.col("_new_bucket").alias(BUCKET),
-        )
-        old_state = self.episodes().where(in_touched)
-        kept = old_state.join(winners.select("uri"), "uri", "left_anti")
-        new_rows = new_rows.select(*old_state.columns)
-        markers = markers.select(*[F.col(c).cast(t) for c, t in old_state.dtypes])
-        state = materialise(kept.unionByName(new_rows).unionByName(markers))
-        self._overwrite(state, "episodes")
-        # 2. Rebuild the touched stays from the new state.
-        live = state.where(~F.col("_deleted")).withColumn("admission_id", stay_id())
-        rebuilt = self._stay_rows(live.join(touched_keys, "admission_id", "left_semi").drop("admission_id"))
-        old_stays = self.spark.read.parquet(self.path("stays")).where(in_touched)
-        untouched = old_stays.join(touched_keys, "admission_id", "left_anti")
-        stays = materialise(untouched.unionByName(rebuilt.select(*old_stays.columns)))
-        self._overwrite(stays, "stays")
-        # 3. Derived state of the touched buckets.
-        if self.keep_counts:
-            self._overwrite(materialise(self._counts_of(stays)), "counts")
-        if self.keep_history:
-            version = winners.agg(F.max("change_id")).first()[0]
-            gone = touched_keys.join(stays.select("admission_id"), "admission_id", "left_anti")
-            versions = stays.join(touched_keys, "admission_id", "left_semi").select(
-                *STAY_COLUMNS, F.lit(version).cast("bigint").alias("version"), F.lit(False).alias("deleted"))
-            removed = gone.select(
-                *[(F.col(c) if c == "admission_id" else F.lit(None).cast(t)).alias(c)
-                  for c, t in old_stays.select(*STAY_COLUMNS).dtypes],
-                F.lit(version).cast("bigint").alias("version"), F.lit(True).alias("deleted"))
-            versions.unionByName(removed).write.mode("append").parquet(self.path("history"))
-        top = winners.agg(F.max("change_id")).first()[0]
-        self.spark.createDataFrame([(int(top),)], "last_change_id long").write.mode("append").parquet(
-            self.path("progress"))
+        gone = winners.where("change_type = 'delete'").select(*(
+            F.col(f.name) if f.name in ("uri", *STAY_KEY) else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in images.schema))
+        written = images.withColumn("_deleted", F.lit(False)).unionByName(gone.withColumn("_deleted", F.lit(True)))
+        written.join(winners.select("uri", F.col("change_id").alias("_change_id")), "uri").select(
+            *states.columns).write.parquet(self.path(folder, "episodes"))
+
+        # the stays that the changed episodes are in now, and those they were in
+        touched = materialise(winners.select(*STAY_KEY).unionByName(winners.where("_old_change is not null").select(
+            *(F.col(f"_old_{c}").alias(c) for c in STAY_KEY))).distinct())
+        # an episode belongs where its latest version says, whatever older ones say
+        uris = _in_stays(states, touched).select("uri").distinct().join(winners.select("uri"), "uri", "left_anti")
+        others = _in_stays(_latest(states.join(uris, "uri", "left_semi"), ["uri"], "_change_id").where("not _deleted"), touched)
+        rebuilt = build_stays(others.select(*EPISODE_COLUMNS).unionByName(images)).select(*STAY_COLUMNS)
+        rebuilt = materialise(rebuilt)
+        ids = touched.select(stay_id().alias("admission_id")).distinct()
+        old = _latest(self._versions("stays").join(ids, "admission_id", "left_semi"), ["admission_id"], "version")
+        emptied = old.where("not deleted").join(rebuilt.select("admission_id"), "admission_id", "left_anti").select(
+            *(F.col(f.name) if f.name == "admission_id" else F.lit(None).cast(f.dataType).alias(f.name)
+              for f in rebuilt.schema), F.lit(True).alias("deleted"))
+        rebuilt.withColumn("deleted", F.lit(False)).unionByName(emptied).select(
+            *STAY_COLUMNS, F.lit(version).cast("long").alias("version"), "deleted").write.parquet(self.path(folder, "stays"))
+        _cohort(rebuilt, 1).unionByName(_cohort(old.where("not deleted"), -1)).write.parquet(self.path(folder, "counts"))
+        self._publish(version, batch or folder, folder, False, int(top))
         return n
 
-    def refresh(self, changes: DataFrame) -> int:
-        """Batch refresh: apply the feed rows newer than the recorded progress."""
-        return self.apply(changes.where(F.col("change_id") > F.lit(self.last_change_id())))
+    def compact(self) -> None:
+        """Write all current versions to one new folder, for faster reading. The
+        history and the counts keep using the batches' own folders."""
+        last, folder = self.published()[-1], f"compacted-{uuid.uuid4().hex}"
+        _latest(self._versions("episodes"), ["uri"], "_change_id").write.parquet(self.path(folder, "episodes"))
+        _latest(self._versions("stays"), ["admission_id"], "version").write.parquet(self.path(folder, "stays"))
+        self._publish(last.version, folder, folder, True, last.last_change_id)
+
+    def remove(self) -> None:
+        """Delete the store, if this object made it."""
+        if self.made_here:
+            remove_path(self.spark, self.root)
 
     def stream(self, source_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
                available_now: bool = True):
@@ -212,8 +167,30 @@ class StayStore:
         reader = self.spark.readStream.schema(CHANGE_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        feed = reader.parquet(source_path)
-        writer = feed.writeStream.foreachBatch(lambda batch, _batch_id: self.apply(batch)).option(
-            "checkpointLocation", checkpoint)
+        writer = reader.parquet(source_path).writeStream.foreachBatch(
+            lambda rows, number: self.apply(rows, f"{checkpoint}#{number}") and None).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
+
+
+def _compacted(entry) -> bool:
+    return entry.folder.startswith("compacted-")
+
+
+def _latest(versions: DataFrame, key: list[str], order: str) -> DataFrame:
+    """The version of each key with the largest ``order``."""
+    rest = [c for c in versions.columns if c not in key]
+    return versions.groupBy(*key).agg(F.max_by(F.struct(*rest), order).alias("_v")).select(
+        *(F.col(c) if c in key else F.col(f"_v.{c}").alias(c) for c in versions.columns))
+
+
+def _in_stays(episodes: DataFrame, stays: DataFrame) -> DataFrame:
+    """Episodes of the given stays; a null stay marker is a stay of its own."""
+    other = stays.select(F.col("link_no").alias("_l"), F.col("cis_marker").alias("_c"))
+    return episodes.join(other, (F.col("link_no") == F.col("_l")) & F.col("cis_marker").eqNullSafe(F.col("_c")), "left_semi")
+
+
+def _cohort(stays: DataFrame, sign: int) -> DataFrame:
+    """Alcohol-cohort stays per admission year, added or taken away."""
+    return stays.where(ALCOHOL_DISCHARGED.test()).groupBy(F.year("admission_date").cast("int").alias("year")).agg(
+        (F.count(F.lit(1)) * sign).cast("bigint").alias("n_stays"))

@@ -45,7 +45,7 @@ def test_stream_with_stops_restarts_and_replays(spark):
     ranked = feed.withColumn("_part", F.ntile(5).over(Window.orderBy("received_at", "change_id")))
     parts = [ranked.where(F.col("_part") == i).drop("_part") for i in range(1, 6)]
     source = os.path.join(work, "feed")
-    store = StayStore(spark, os.path.join(work, "store"), buckets=8, keep_counts=True)
+    store = StayStore(spark, os.path.join(work, "store"))
     store.initialise(read_episodes(spark, base))
     checkpoint = os.path.join(work, "checkpoint")
     for part in parts[:2]:
@@ -63,7 +63,7 @@ def test_stream_with_stops_restarts_and_replays(spark):
 
 def test_history_reproduces_the_table_before_and_after(spark):
     base = data_dir("sf0.001")
-    history = CJ.changed_stays_history(spark, base, buckets=8).cache()
+    history = CJ.changed_stays_history(spark, base).cache()
     con = duck_connect(base)
     assert rows_of_spark(CJ.stays_as_of(history, 0)) == rows_of_duck(con, STAYS_BUILD_SQL)
     last = history.agg(F.max("version")).first()[0]
