@@ -94,12 +94,13 @@ def train(documents: DataFrame, labels: DataFrame) -> LineField:
     of them are used, and none with more than TRAINING_LINES lines, since long
     texts would say little more. Without labels of both kinds every line is
     content."""
-    counts = {r["label"]: r["n"] for r in labels.where("label in (0, 1)").groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    known = labels.where("label in (0, 1)")
+    counts = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(counts) < 2:
         return LineField(np.append(np.zeros(len(MEASURES)), 1.0), np.zeros((2, 2)))
     # as many of either label, so that the rarer one counts
     share = F.when(F.col("label") == 1, TRAINING_TEXTS / 2 / counts[1]).otherwise(TRAINING_TEXTS / 2 / counts[0])
-    chosen = labels.where("label in (0, 1)").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_chunks(batches):
@@ -110,7 +111,8 @@ def train(documents: DataFrame, labels: DataFrame) -> LineField:
             yield pa.record_batch([pa.array(texts.column("label")[few].astype(np.int32)), pa.array(
                 [values[cuts[i]:cuts[i + 1]].tobytes() for i in few], pa.binary())], ["label", "lines"])
 
-    rows = documents.join(F.broadcast(chosen.select("doc_id", "label")), "doc_id").select("text", "label").mapInArrow(
+    texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
+    rows = texts.join(F.broadcast(chosen.select("doc_id", "label")), "doc_id").select("text", "label").mapInArrow(
         run, "label int, lines binary").collect()
     statistics = np.zeros((len(rows), TRAINING_LINES, len(MEASURES)))
     filled, marks = np.zeros((len(rows), TRAINING_LINES), bool), np.zeros((len(rows), TRAINING_LINES))

@@ -108,7 +108,8 @@ def train(statistics: DataFrame, labels: DataFrame) -> QualityModel:
         "held", F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(5)) == 0))
     total = np.zeros((FEATURES + 2, FEATURES + 2))
     # at most PARTS small matrices come back
-    for (part,) in rows.where("not held").select("statistics", "label").repartition(PARTS).mapInArrow(_sums, "sums binary").collect():
+    sums = rows.where("not held").select("statistics", "label").repartition(PARTS).mapInArrow(_sums, "sums binary")
+    for (part,) in sums.collect():
         total += np.frombuffer(part).reshape(total.shape)
     gram, target = total[:-1, :-1], total[:-1, -1]
     weights = np.linalg.solve(gram + (RIDGE * max(gram[-1, -1], 1)) * np.eye(len(gram)) / FEATURES, target)
@@ -116,7 +117,8 @@ def train(statistics: DataFrame, labels: DataFrame) -> QualityModel:
     held = model.ridge(rows.where("held").select("label", "statistics"))
     if held.isEmpty():
         return model
-    steps = IsotonicRegression(featuresCol="output", labelCol="label").fit(held.select("output", F.col("label").cast("double")))
+    steps = IsotonicRegression(featuresCol="output", labelCol="label").fit(
+        held.select("output", F.col("label").cast("double")))
     return QualityModel(weights, steps.boundaries.toArray(), np.clip(steps.predictions.toArray(), 0, 1))
 
 

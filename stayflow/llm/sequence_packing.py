@@ -23,8 +23,8 @@ from stayflow.llm.text import text_chunks
 from stayflow.llm.tokens import encoder
 from stayflow.sources.storage import materialise
 
-#: Steps of the least-squares solver.
-STEPS = 300
+#: Combinations of three considered for each length, and steps of the solver.
+TRIPLES, STEPS = 32, 300
 
 
 def _pieces(tokenizer: str, end_id: int, size: int):
@@ -52,22 +52,19 @@ _COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "number", "p
 
 def combinations(lengths: np.ndarray, size: int) -> np.ndarray:
     """Rows of up to three of the given lengths that add up to ``size``, padded
-    with 0: all pairs, and triples whose first two lengths lie close in rank to
-    evenly spread choices, about eight for each length."""
+    with 0: all pairs, and for each length triples that split the rest in evenly
+    spread ways."""
     have = np.zeros(size + 1, bool)
     have[lengths] = True
-    out = [np.array([[size, 0, 0]])] if have[size] else []
     small = lengths[2 * lengths <= size]
     pair = small[have[size - small]]
-    out.append(np.stack([size - pair, pair, 0 * pair], axis=1))
-    if len(lengths):
-        first = np.repeat(lengths, 8)
-        second = lengths[(np.arange(len(first)) * 7919) % len(lengths)]
-        third = size - first - second
-        good = (third > 0) & have[np.maximum(third, 0)]
-        triple = np.sort(np.stack([first, second, third], axis=1)[good], axis=1)[:, ::-1]
-        out.append(np.unique(triple, axis=0))
-    return np.concatenate(out)
+    first, way = np.repeat(lengths, TRIPLES), np.tile(np.arange(TRIPLES), len(lengths))
+    rest = size - first
+    third = 1 + way * (rest // 2) // TRIPLES
+    good = (rest > 1) & have[np.maximum(rest - third, 0)] & have[third]
+    triple = np.unique(np.sort(np.stack([first, rest - third, third], axis=1)[good], axis=1)[:, ::-1], axis=0)
+    whole = np.array([[size, 0, 0]])[:int(have[size])]
+    return np.concatenate([whole, np.stack([size - pair, pair, 0 * pair], axis=1), triple])
 
 
 def repeat_counts(rows: np.ndarray, histogram: np.ndarray) -> np.ndarray:
