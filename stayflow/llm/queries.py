@@ -17,7 +17,7 @@ from stayflow.llm.near_duplicates import near_duplicates
 from stayflow.llm.quality_classifier import quality_scores
 from stayflow.llm.sequence_packing import pack_documents
 from stayflow.llm.suffix_dedup import remove_repeats
-from stayflow.llm.token_files import FILE_BYTES, read_token_files, token_digests, write_token_files
+from stayflow.llm.token_files import read_token_files, token_digests, write_token_files
 from stayflow.llm.url_filter import judge_urls
 from stayflow.sources.storage import work_path
 
@@ -76,10 +76,9 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
 def documents_in_token_files(spark: SparkSession, tables: str) -> DataFrame:
     """Write all documents' token ids to ORC files and read their digests back."""
     documents = _table(spark, tables, "documents")
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     path = work_path(spark, "token_files", uuid.uuid4().hex)
     write_token_files(documents, path, _tokenizer("byte_bpe_50k.json"), end_id=0,
-                      parts=max(3 * spark.sparkContext.defaultParallelism, -(-size // FILE_BYTES)))
+                      parts=documents.rdd.getNumPartitions())  # as many files as the scan has splits
     return token_digests(read_token_files(spark, path))
 
 

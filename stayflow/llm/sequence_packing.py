@@ -31,7 +31,7 @@ def _pieces(tokenizer: str, end_id: int, size: int):
     """Cut each document's ids; ``number`` counts a task's pieces by length."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
-        for texts in text_chunks(batches):
+        for texts in text_chunks(batches, limit=2 << 20):
             rows = []
             ids, bounds = encoder(tokenizer).encode(texts, "text", end_id)
             ids, bounds = memoryview(ids).cast("B"), bounds.tolist()

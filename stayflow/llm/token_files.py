@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from stayflow.llm.text import text_chunks
 from stayflow.llm.tokens import encoder
 
-#: Bytes of text for which one file is written, and of an ORC stripe.
-FILE_BYTES, STRIPE_BYTES = 128 << 20, 64 << 20
+#: Bytes of an ORC stripe.
+STRIPE_BYTES = 64 << 20
 
 
 def _encode(tokenizer: str, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
-        for texts in text_chunks(batches):
+        for texts in text_chunks(batches, limit=2 << 20):
             ids, bounds = encoder(tokenizer).encode(texts, "text", end_id)
             tokens = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.view(np.int32)))
             yield pa.record_batch([texts.rows.column(0), pa.array(np.full(len(texts), part, np.int32)), pa.array(
@@ -48,7 +48,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     encoded = texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id").mapInArrow(
         _encode(tokenizer, end_id), "doc_id long, part int, part_start long, tokens array<int>")
     encoded.write.option("orc.bloom.filter.columns", "doc_id").option("orc.stripe.size", STRIPE_BYTES).option(
-        "orc.compress", "ZSTD").orc(path)
+        "orc.compress", "LZ4").orc(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

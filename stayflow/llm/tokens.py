@@ -48,7 +48,7 @@ class Encoder:
     def _words(self, words: list[bytes]) -> list[bytes]:
         """Many words are encoded in one call, with a special token between them."""
         self.tokenizer.encode_special_tokens = False
-        groups = [self.mark.join(words[i:i + 1000]).decode() for i in range(0, len(words), 1000)]
+        groups = [self.mark.join(words[i:i + 50]).decode() for i in range(0, len(words), 50)]
         out = []
         for found in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False):
             ids = np.array(found.ids, "<u4")
