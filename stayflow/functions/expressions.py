@@ -60,9 +60,12 @@ def trim_blanks(c: Column | str) -> Column:
 
 
 def fold_text(c: Column | str) -> Column:
-    """Text trimmed, inner runs of blanks collapsed and case-folded; null counts as empty."""
+    """Text trimmed, inner runs of blanks collapsed and case-folded; null counts
+    as empty. Upper case comes first, so that letters with a longer upper-case
+    form fold as well (``Straße`` and ``STRASSE``); the optimizer would drop it if
+    lower case followed directly."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(trim_blanks(F.coalesce(col, F.lit(""))), r"\s+", " "))
+    return F.lower(F.regexp_replace(F.upper(trim_blanks(F.coalesce(col, F.lit("")))), r"\s+", " "))
 
 
 def written_date(text: str) -> Column:

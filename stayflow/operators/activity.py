@@ -202,15 +202,6 @@ def first_stay_per_patient(stays: DataFrame, count_name: str = "n_cancer_stays")
     )
 
 
-def first_matching_stay(stays: DataFrame, pattern: str = "C") -> DataFrame:
-    """Per patient, the earliest stay (ties to the smaller marker, null last)
-    whose main-diagnosis history matches ``pattern``, and how many match.
-    ``stays`` needs ``link_no, cis_marker, admission_id, admission_date,
-    age_in_years, main_condition``."""
-    hits = stays.where(F.coalesce(F.col("main_condition").rlike(pattern), F.lit(False)))
-    return first_stay_per_patient(hits)
-
-
 def diagnosis_lookup(codes: DataFrame) -> DataFrame:
     """Valid diagnosis codes with their chapter: ``code, chapter``, one row per code."""
     return (

@@ -23,7 +23,6 @@ from stayflow.functions.expressions import (
     trim_blanks,
     year_of,
 )
-from stayflow.operators.activity import BROADCAST_ROW_LIMIT
 from stayflow.operators.stays import distinct_episodes
 from stayflow.schema import EPISODE_ORDER, EXTRACT_COLUMNS, STAY_KEY
 
@@ -88,24 +87,35 @@ def column_fill(episodes: DataFrame, columns: list[str] | None = None) -> DataFr
     )
 
 
-def episode_extract(episodes: DataFrame, n: int = 100_000, columns: list[str] | None = None) -> DataFrame:
-    """The ``n`` distinct episodes with the smallest ``uri``, sorted by patient and
-    episode order (nulls last), with lower-case names.
-
-    The n smallest distinct uris are found with a distributed top-k over the
-    ``uri`` column alone; that set is bounded by ``n``, so it can be broadcast
-    back to fetch the full rows without shuffling the table.
-    """
-    columns = columns or EXTRACT_COLUMNS
-    smallest = episodes.select("uri").distinct().orderBy("uri").limit(n)
-    # The key set holds at most n uris, so it is broadcast when n is within the
-    # lookup limit and joined by shuffle otherwise.
-    keys = F.broadcast(smallest) if n <= BROADCAST_ROW_LIMIT else smallest
-    rows = distinct_episodes(episodes.join(keys, "uri", "left_semi"))
-    ordered = rows.orderBy(*[F.asc_nulls_last(c) for c in ["link_no", *EPISODE_ORDER]])
+def _smallest_uris(episodes: DataFrame, n: int) -> DataFrame:
+    """The ``n`` smallest distinct uris. A cut-off a little above them, from an
+    approximate quantile, is filtered on at the scan, so that only about ``n``
+    rows are sorted, whatever the size of the table."""
+    uris = episodes.select("uri")
+    share = 1.2 * n / max(uris.count(), 1)
+    while share < 0.5:
+        top = uris.agg(F.percentile_approx("uri", share)).first()[0]
+        below = uris.where(F.col("uri") <= top).distinct()
+        if below.count() >= n:
+            return below.orderBy("uri").limit(n)
+        share *= 2
+    return uris.distinct().orderBy("uri").limit(n)
+
+
+def in_episode_order(episodes: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of distinct episodes under lower-case names, by patient and
+    episode order (nulls last)."""
+    ordered = distinct_episodes(episodes).orderBy(*[F.asc_nulls_last(c) for c in ["link_no", *EPISODE_ORDER]])
     return ordered.select(*[F.col(c).alias(c.lower()) for c in columns])
 
 
+def episode_extract(episodes: DataFrame, n: int = 100_000, columns: list[str] | None = None) -> DataFrame:
+    """The ``n`` distinct episodes with the smallest ``uri``, in patient and
+    episode order, with lower-case names. Two column sets are declared:
+    ``EXTRACT_COLUMNS`` (the default) and ``ANALYSIS_COLUMNS``."""
+    return in_episode_order(episodes.join(_smallest_uris(episodes, n), "uri", "left_semi"), columns or EXTRACT_COLUMNS)
+
+
 def with_episode_count(episodes: DataFrame) -> DataFrame:
     """Each distinct episode with the number of distinct episodes in its stay
     (``n_episodes``); a null marker groups with the patient's other null rows.
@@ -163,19 +173,13 @@ def duplicate_records(episodes: DataFrame) -> DataFrame:
     """Uris on more than one row: ``uri, n_rows, n_versions`` (distinct whole
     rows, null equal to null; 1 means exact copies).
 
-    Rows are compared through a 96-bit digest of all their columns (two
-    independent hashes, nulls hashed as nulls), so the shuffle on ``uri``
-    carries a few bytes per row rather than the rows themselves. Two
-    different rows of one uri share a digest with negligible probability.
+    The repeated uris are found first, so that whole rows are compared for those
+    only.
     """
-    cols = [F.col(c) for c in episodes.columns]
-    digest = F.struct(F.xxhash64(*cols).alias("a"), F.hash(*cols).alias("b"))
-    return (
-        episodes.select("uri", digest.alias("_d"))
-        .groupBy("uri")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("_d").alias("n_versions"))
-        .where(F.col("n_rows") > 1)
-    )
+    repeated = episodes.groupBy("uri").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("uri")
+    versions = episodes.join(repeated, "uri", "left_semi").groupBy(*episodes.columns).agg(
+        F.count(F.lit(1)).alias("_n"))
+    return versions.groupBy("uri").agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
 
 
 def length_of_stay_mismatches(episodes: DataFrame) -> DataFrame:

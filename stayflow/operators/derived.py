@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 
 from stayflow.functions.expressions import clean_code, clean_postcode, non_blank, order_key, stay_id, year_of
 from stayflow.operators.activity import bounded_broadcast
+from stayflow.operators.components import connected_components
 from stayflow.schema import (
     DIAGNOSIS_SLOTS,
     EPISODE_ORDER,
@@ -19,7 +20,6 @@ from stayflow.schema import (
     PROCEDURE_SLOTS,
     STAY_KEY,
 )
-from stayflow.sources.storage import materialise
 
 OPERATION_TYPE = "array<struct<code:string,op_date:date,clinician:string>>"
 
@@ -116,38 +116,23 @@ def stays_from_dates(episodes: DataFrame) -> DataFrame:
         "uri", "link_no", "cis_marker", (F.col("_offset") + F.col("_day_starts")).cast("int").alias("derived_stay"))
 
 
-def link_components(episodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def link_components(episodes: DataFrame) -> DataFrame:
     """Persons from patient keys linked by a shared second identifier, directly
     or through chains: ``link_no, person_id, component_size``; ``person_id`` is
     the smallest ``link_no`` of the component.
 
-    Label propagation on the bipartite graph of patient keys and identifiers:
-    each round, an identifier takes the smallest label of its keys and a key
-    the smallest label of its identifiers. Every round is two joins and two
-    aggregations, materialised to cut lineage; rounds stop when no label
-    changes, after about as many rounds as the longest chain.
+    Only identifiers that two or more patients share are links; all other
+    patients are persons of their own and take no part in the rounds.
     """
-    edges = materialise(
-        episodes.where(F.col("upi_number").isNotNull()).select("link_no", "upi_number").distinct()
-    )
-    labels = materialise(episodes.select("link_no").distinct().withColumn("label", F.col("link_no")))
-    for _ in range(max_rounds):
-        upi_label = edges.join(labels, "link_no").groupBy("upi_number").agg(F.min("label").alias("ul"))
-        offered = edges.join(upi_label, "upi_number").groupBy("link_no").agg(F.min("ul").alias("offer"))
-        step = labels.join(offered, "link_no", "left").select(
-            "link_no",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("_changed"),
-        )
-        step = materialise(step)
-        changed = step.where("_changed").limit(1).count()
-        labels = step.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identifier links did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("link_no", F.col("label").alias("person_id"), "component_size")
+    pairs = episodes.where("upi_number is not null").select("link_no", "upi_number").distinct()
+    shared = pairs.groupBy("upi_number").agg(
+        F.min("link_no").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    links = pairs.join(shared, "upi_number").where("link_no > first").select("link_no", "first")
+    linked = connected_components(links)
+    persons = linked.join(linked.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "component")
+    return episodes.select("link_no").distinct().join(persons.withColumnRenamed("id", "link_no"), "link_no", "left").select(
+        "link_no", F.coalesce("component", "link_no").alias("person_id"), F.coalesce("n", F.lit(1).cast("long")).alias(
+            "component_size"))
 
 
 def code_validity(episodes: DataFrame, codes: DataFrame) -> DataFrame:

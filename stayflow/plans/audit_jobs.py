@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from stayflow.operators import audits as A
 from stayflow.operators.stays import build_stays, code_history
 from stayflow.plans.stay_jobs import ORDER_SQL, STAYS_SQL
-from stayflow.schema import EPISODE_COLUMNS, EPISODE_FIELDS
-from stayflow.sources.tables import read_episodes
+from stayflow.schema import ANALYSIS_COLUMNS, EPISODE_COLUMNS, EPISODE_FIELDS
+from stayflow.sources.tables import read_episodes, table_path
 
 EPISODES_DISTINCT_SQL = "(SELECT DISTINCT * FROM episodes)"
 
@@ -70,6 +70,17 @@ FROM k ORDER BY link_no, admission_date, discharge_date NULLS LAST, admission, d
 """
 
 
+def episodes_analysis_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct episode in the wide column set, in patient and episode order."""
+    return A.in_episode_order(read_episodes(spark, base_dir), ANALYSIS_COLUMNS)
+
+
+EPISODES_ANALYSIS_EXTRACT_SQL = f"""
+SELECT {', '.join(ANALYSIS_COLUMNS)} FROM (SELECT DISTINCT * FROM episodes)
+ORDER BY link_no, admission_date, discharge_date NULLS LAST, admission, discharge, uri
+"""
+
+
 def episodes_per_stay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct episode with the number of episodes in its stay."""
     return A.with_episode_count(read_episodes(spark, base_dir))
@@ -167,7 +178,7 @@ SELECT link_no, cis_marker, diag, CAST(length(diag) AS INT) AS lengthchar FROM h
 
 def episode_columns_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """The episode table's columns and types, from its schema alone."""
-    return A.preview_table(spark, read_episodes(spark, base_dir).select(*EPISODE_COLUMNS))
+    return A.preview_table(spark, spark.read.parquet(table_path(base_dir, "episodes")))
 
 
 def duplicate_record_audit(spark: SparkSession, base_dir: str) -> DataFrame:

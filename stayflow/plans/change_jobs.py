@@ -51,13 +51,18 @@ def _kept(store: StayStore, result: DataFrame) -> DataFrame:
 
 
 def change_feed_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every distinct change with its delivery count and a status."""
-    return CH.validate_changes(read_episodes(spark, base_dir), read_changes(spark, base_dir))
-
-
-def quarantined_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The changes whose status is not 'ok', set aside for review."""
-    return change_feed_validation(spark, base_dir).where(F.col("status") != F.lit("ok"))
+    """Every distinct change with its delivery count and a status. Changes whose
+    status is not 'ok' are also stored for review, whole rows as delivered."""
+    changes = read_changes(spark, base_dir)
+    judged = materialise(CH.validate_changes(read_episodes(spark, base_dir), changes))
+    store_quarantined(changes, judged, work_path(spark, "quarantined_changes", uuid.uuid4().hex))
+    return judged
+
+
+def store_quarantined(changes: DataFrame, judged: DataFrame, path: str) -> None:
+    """Write the feed rows whose change isn't 'ok', with its ``status``."""
+    rejected = judged.where(F.col("status") != "ok").select("change_id", "status")
+    changes.join(rejected, "change_id").write.parquet(path)
 
 
 CHANGE_FEED_VALIDATION_SQL = """

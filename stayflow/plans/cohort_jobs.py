@@ -19,15 +19,19 @@ WHERE admission_date BETWEEN {PERIOD_SQL} AND regexp_matches(main_condition, 'C5
 GROUP BY 1
 """
 
+# Each episode first learns whether its stay has an alcohol-coded episode
+# discharged in the period.
 EPISODES_ALCOHOL_BY_YEAR_SQL = f"""
-SELECT CAST(year(z.admission_date) AS INT) AS year,
-       count(DISTINCT CAST(z.link_no AS VARCHAR) || '-' || CAST(z.cis_marker AS VARCHAR)) AS n_stays
-FROM episodes z
-WHERE z.discharge_date BETWEEN {PERIOD_SQL} AND z.sex IS NOT NULL AND z.sex <> '9'
-  AND EXISTS (SELECT 1 FROM episodes q
-              WHERE q.link_no = z.link_no AND q.cis_marker = z.cis_marker
-                AND q.discharge_date BETWEEN {PERIOD_SQL} AND {_any_slot(ALCOHOL_PATTERN)})
-GROUP BY 1
+WITH flagged AS (
+  SELECT link_no, cis_marker, sex, admission_date, discharge_date,
+         bool_or(discharge_date BETWEEN {PERIOD_SQL} AND {_any_slot(ALCOHOL_PATTERN)})
+           OVER (PARTITION BY link_no, cis_marker) AS alcohol_stay
+  FROM episodes WHERE cis_marker IS NOT NULL
+)
+SELECT CAST(year(admission_date) AS INT) AS year, count(DISTINCT (link_no, cis_marker)) AS n_stays
+FROM flagged
+WHERE alcohol_stay AND sex <> '9' AND discharge_date BETWEEN {PERIOD_SQL}
+GROUP BY ALL
 """
 
 EPISODES_CANCER_STAY_LIST_SQL = f"""

@@ -102,10 +102,6 @@ WHERE discharge_date BETWEEN {PERIOD_SQL} AND regexp_matches(main_condition, 'C'
 """
 
 
-def _stays(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
-    return build_stays(read_episodes(spark, base_dir), columns=columns)
-
-
 def stays(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stay table built from the episode extract (not stored)."""
     return build_stays(read_episodes(spark, base_dir))
@@ -147,9 +143,7 @@ def stays_table_roundtrip(spark: SparkSession, base_dir: str, table: str = "stay
     """Store the stay table under ``table``, confirm it is listed and that a
     zero-row preview shows the 26 columns, read it back, and drop it once the
     rows read back are safely materialised."""
-    built = build_stays(read_episodes(spark, base_dir))
-    store_table(built, table)
-    store_table(built, table)  # storing again replaces, never duplicates
+    store_table(build_stays(read_episodes(spark, base_dir)), table)
     if table not in list_tables(spark):
         raise RuntimeError(f"stored table {table} is not listed")
     if [f.name for f in preview_columns(spark.table(table))] != STAY_COLUMNS:
@@ -166,7 +160,9 @@ def store_stays_by_year(spark: SparkSession, base_dir: str, table: str) -> DataF
     built = build_stays(read_episodes(spark, base_dir)).withColumn(
         "admission_year", F.year("admission_date").cast("int")
     )
-    built.write.mode("overwrite").partitionBy("admission_year").format("parquet").saveAsTable(table)
+    # rows of one year go to few tasks, so each year has few files
+    (built.hint("rebalance", "admission_year").write.mode("overwrite").partitionBy("admission_year")
+     .format("parquet").saveAsTable(table))
     return spark.table(table)
 
 
@@ -188,13 +184,14 @@ def stays_store_by_year_sql(year: int = 2000) -> str:
 STAYS_STORE_BY_YEAR_SQL = stays_store_by_year_sql()
 
 
-def stays_cancer_by_year_from_store(spark: SparkSession, base_dir: str,
-                                    table: str = "stays_by_admission_year") -> DataFrame:
+def stays_cancer_by_year_from_store(spark: SparkSession, base_dir: str, table: str = "stays_by_admission_year",
+                                    rebuild: bool = True) -> DataFrame:
     """The C5 admissions question answered from the stored, year-partitioned
     stay table, the way a team reuses the rollup: the admission period is also
     stated on the partition column, so only the period's years are read, and
-    the answer is a filtered count with no rollup and no shuffle of episodes."""
-    stored = store_stays_by_year(spark, base_dir, table)
+    the answer is a filtered count with no rollup and no shuffle of episodes.
+    ``rebuild=False`` uses the table as it was stored before."""
+    stored = store_stays_by_year(spark, base_dir, table) if rebuild else spark.table(table)
     lo, hi = C.C5_ADMITTED.period
     in_years = F.col("admission_year").between(F.lit(lo.year), F.lit(hi.year))
     return C.stay_counts(stored.where(in_years), C.C5_ADMITTED)

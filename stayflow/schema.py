@@ -87,6 +87,23 @@ EXTRACT_COLUMNS = [
 ]
 
 
+# The wide column set for analysis: no names, birth dates or record-keeping.
+ANALYSIS_COLUMNS = [
+    "dr_postcode", "sex", "marital_status", "ethnic_group", "gp_practice_code", "location", "specialty",
+    "significant_facility", "consultant_hcp_responsible", "patient_category", "provider_code", "waiting_list_date",
+    "admission_date", "waiting_list_type", "admission_type", "admission_reason", "admission_transfer_from",
+    "admission_transfer_from_loc", "discharge_date", "discharge_type", "discharge_transfer_to",
+    "discharge_transfer_to_location", *DIAGNOSIS_SLOTS,
+    "main_operation", "date_of_main_operation", "clinician_main_operation",
+    "other_operation_1", "date_of_other_operation_1", "clinician_other_operation_1",
+    "other_operation_2", "date_of_other_operation_2", "clinician_other_operation_2",
+    "other_operation_3", "date_of_other_operation_3", "clinician_other_operation_3",
+    "age_in_years", "age_in_months", "days_waiting", "length_of_stay", "urban_rural_code",
+    "inpatient_daycase_identifier", "upi_number", "hbres_keydate", "hbres_currentdate", "hbtreat_keydate",
+    "hbtreat_currentdate", "link_no", "cis_marker",
+]
+
+
 class MissingColumnsError(ValueError):
     """Raised when an input lacks columns an operator needs."""
 
@@ -113,16 +130,14 @@ def conform(df: DataFrame, schema: T.StructType, required: Iterable[str] = ()) -
     """Apply a declared schema: normalise names, check required columns, cast
     declared columns to their types (in declared order) and keep extra columns after them.
 
-    Declared columns absent from the input are added as typed nulls, so operators
-    see one stable schema; ``required`` lists the ones that must really be present.
+    ``required`` columns must be present. Other declared columns may be absent:
+    an operator that needs one of them then fails with an error that names it,
+    rather than giving an answer from nulls.
     """
     df = normalise_names(df)
     require_columns(df, required)
     have = set(df.columns)
     declared = [f.name for f in schema.fields]
-    cols = [
-        (F.col(f.name).cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields
-    ]
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name in have]
     extras = [F.col(c) for c in df.columns if c not in declared]
     return df.select(*cols, *extras)

@@ -60,7 +60,8 @@ def episodes(spark):
                                       "discharge_date date, admission int, discharge int, length_of_stay int, "
                                       "upi_number string, sex string, location string, discharge_type string, "
                                       "hbres_currentdate string, main_condition string, other_condition_5 string")
-    return conform(raw, EPISODE_SCHEMA)
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in EPISODE_SCHEMA if f.name not in raw.columns}
+    return conform(raw.withColumns(absent), EPISODE_SCHEMA)
 
 
 @pytest.fixture(scope="module")
@@ -140,7 +141,7 @@ def test_missing_required_columns_fail_early(spark):
 def test_extra_columns_pass_through(spark):
     df = conform(spark.createDataFrame([(1, "x")], "URI long, Extra_Col string"), EPISODE_SCHEMA, ["uri"])
     assert df.columns[-1] == "extra_col"
-    assert dict(df.dtypes)["cis_marker"] == "int"
+    assert df.dtypes == [("uri", "bigint"), ("extra_col", "string")]
 
 
 @pytest.mark.parametrize("cohort", [C.C5_ADMITTED, C.C5_EITHER_END, C.ALCOHOL_DISCHARGED, C.C_DISCHARGED,

@@ -9,6 +9,8 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from stayflow.operators.stays import STAY_COLUMNS, build_stays
 from stayflow.schema import EPISODE_ORDER, EPISODE_SCHEMA, conform
 
@@ -73,7 +75,8 @@ def test_rollup_matches_python(spark, draws, rnd, parts):
     cols = list(rows[0])
     df = spark.createDataFrame([tuple(r[c] for c in cols) for r in delivered],
                                EPISODE_SCHEMA.__class__([EPISODE_SCHEMA[c] for c in cols]))
-    got = build_stays(conform(df.repartition(parts), EPISODE_SCHEMA))
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in EPISODE_SCHEMA if f.name not in cols}
+    got = build_stays(conform(df.repartition(parts).withColumns(absent), EPISODE_SCHEMA))
     assert got.columns == STAY_COLUMNS
     got_rows = {r["admission_id"]: (r["admission_date"], r["discharge_date"], r["length_of_stay"], r["sex"],
                                     r["location_first"], r["location_string"], r["main_condition"],
