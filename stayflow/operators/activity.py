@@ -226,9 +226,10 @@ def multimorbidity(episodes: DataFrame, codes: DataFrame) -> DataFrame:
     joined = pairs.join(lookup, "code", "left")
     known = F.coalesce(F.col("_known"), F.lit(False))
     return joined.groupBy(*STAY_KEY).agg(
-        F.count_distinct(F.when(known, F.col("code"))).alias("n_codes"),
+        # a stay has each code once, so only chapters can repeat
+        F.count(F.when(known, F.col("code"))).alias("n_codes"),
         F.count_distinct(F.when(known, F.col("chapter"))).alias("n_chapters"),
-        F.count_distinct(F.when(~known, F.col("code"))).alias("n_unknown"),
+        F.count(F.when(~known, F.col("code"))).alias("n_unknown"),
     ).select(stay_id().alias("admission_id"), "n_codes", "n_chapters", "n_unknown")
 
 
