@@ -1,8 +1,8 @@
 """Where stored tables, checkpoints and stream state live.
 
 Everything goes under the shared folder the session names in
-``spark.checkpoint.dir``; when a session sets none, the catalog's warehouse
-folder is used instead. Nothing is written to a machine-local temporary folder.
+``spark.checkpoint.dir``. A cluster must set one; a local session without it uses
+the catalog's warehouse folder. Nothing is written to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The session's shared folder for stored state."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         base = posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "_stayflow")
     return base.rstrip("/")
 
