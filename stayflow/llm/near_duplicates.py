@@ -5,7 +5,9 @@ the smallest of many exponentially distributed values, one per shingle,
 truncated to an exponentially spaced grid. Sketches of similar sets agree in
 many registers, so documents that agree in a whole band of registers form
 families; within a family the registers' joint likelihood picks the pairs that
-can be similar enough, and full shingle sets decide.
+can be similar enough, and full shingle sets decide. In large families most
+documents get linked to a neighbour by size; afterwards only bands in which
+unlinked documents meet are looked at again.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.llm.text import NOT_SPACE, distinct_shingles, mix, text_chunks
@@ -27,7 +29,7 @@ REGISTERS = BANDS * ROWS
 #: Grid of the truncated minima: ratio of neighbouring steps, rate of the
 #: exponential values, and largest register value.
 BASE, RATE, TOP = 1.001, 20.0, 65535
-#: Documents compared in one task; a larger family is cut into such blocks.
+#: Documents of one side of a comparison; larger families are cut into such blocks.
 BLOCK = 1024
 
 _numbers = np.random.default_rng(2019)
@@ -81,34 +83,24 @@ def _sketch(size: int):
     return run
 
 
-class _Forest:
-    def __init__(self, n: int):
-        self.up = np.arange(n)
-
-    def roots(self) -> np.ndarray:
-        while True:
-            above = self.up[self.up]
-            if (above == self.up).all():
-                return self.up
-            self.up = above
-
-
-def similar_links(sets: list[np.ndarray], percent: int, split: int | None = None) -> list[tuple[int, int]]:
+def similar_links(sets: list[np.ndarray], percent: int, split: int | None = None,
+                  groups: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect all sets with ``100 * intersection >= percent *
     union``, directly or through each other: at most one less than the sets.
-    With ``split``, only pairs across that index are compared."""
+    With ``split``, only pairs across that index are compared. Sets of one of the
+    ``groups`` are connected already."""
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
     sketch = np.stack([registers(s) for s in sets])
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     values, items = np.unique(np.concatenate(sets), return_inverse=True)
-    forest, links = _Forest(n), []
+    links = []
+    roots = np.arange(n) if groups is None else np.unique(groups, return_inverse=True)[1]
     marked = np.zeros(len(values), bool)
     # four standard errors of the estimate below the threshold
     least = percent / 100 - 4 * np.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
     for i in range(1, n) if split is None else range(split, n):
         others = slice(0, i if split is None else split)
-        roots = forest.roots()
         j = np.flatnonzero((roots[others] != roots[i]) & (100 * np.minimum(sizes[others], sizes[i])
                                                           >= percent * np.maximum(sizes[others], sizes[i])))
         if not len(j):
@@ -128,7 +120,6 @@ def similar_links(sets: list[np.ndarray], percent: int, split: int | None = None
             if roots[k] != roots[i]:
                 links.append((k, i))
                 roots[roots == roots[k]] = roots[i]
-        forest.up = roots
     return links
 
 
@@ -136,29 +127,30 @@ def _compare(size: int, percent: int):
     """Reads rows sorted by task key, one key's rows at a time."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
-    def links(key: tuple, ids: list[int], sides: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
+    def links(key: tuple, ids: list[int], sides: list[int], groups: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
         order = np.argsort(sides, kind="stable")
         split = None if key[1] == key[2] else int(np.sum(np.array(sides) == key[1]))
-        found = similar_links([sets[k] for k in order], percent, split) if split != len(ids) else []
+        found = similar_links([sets[k] for k in order], percent, split, np.array(groups)[order]) if split != len(ids) else []
         return pa.record_batch([pa.array([ids[order[x]] for x, _ in found], pa.int64()),
                                 pa.array([ids[order[y]] for _, y in found], pa.int64())], schema=schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, sides, sets = None, [], [], []
+        key, ids, sides, groups, sets = None, [], [], [], []
         for texts in text_chunks(batches):
             keys = zip(*(texts.column(c).tolist() for c in ("family", "left", "right")), strict=True)
             own = distinct_shingles(texts, NOT_SPACE, size)
-            for k, doc, side, items in zip(keys, texts.column("doc_id").tolist(), texts.column("side").tolist(), own,
-                                           strict=True):
+            for k, doc, side, group, items in zip(keys, *(texts.column(c).tolist() for c in ("doc_id", "side", "group_id")),
+                                                  own, strict=True):
                 if k != key:
                     if len(ids) > 1:
-                        yield links(key, ids, sides, sets)
-                    key, ids, sides, sets = k, [], [], []
+                        yield links(key, ids, sides, groups, sets)
+                    key, ids, sides, groups, sets = k, [], [], [], []
                 ids.append(doc)
                 sides.append(side)
+                groups.append(group)
                 sets.append(items)
         if len(ids) > 1:
-            yield links(key, ids, sides, sets)
+            yield links(key, ids, sides, groups, sets)
     return run
 
 
@@ -174,9 +166,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     have none and stand alone. Other columns of ``documents`` are ignored.
 
     Documents with equal sets are reduced to one before anything is compared,
-    so large groups of copies cost one row each. A family larger than a block
-    is compared block by block, skipping blocks whose sizes rule out a link;
-    its tasks return connecting links only, never all pairs.
+    so large groups of copies cost one row each. A family is cut into blocks by
+    set size, each compared with itself and the next. What larger families may
+    have left unlinked shares a band, so bands in which different groups meet
+    are then compared, skipping blocks of one group or of sizes that rule out a
+    link. Tasks return connecting links only, never all pairs.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = materialise(texts.mapInArrow(
@@ -189,8 +183,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         "doc_id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     families = connected_components(bands.join(shared, "band").where("doc_id > hub").select("doc_id", "hub").distinct())
-    links = materialise(_links(texts, families, sketches, shingle_words, percent))
-    groups = connected_components(links).withColumnRenamed("id", "first_id")
+    groups = _groups(texts, families, sketches, shingle_words, percent).withColumnRenamed("id", "first_id")
 
     found = same.join(groups, "first_id", "left").groupBy("doc_id").agg(
         F.min(F.coalesce("component", "first_id")).alias("c"))
@@ -199,25 +192,71 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     return result.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
 
 
-def _links(texts: DataFrame, families: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
-    """Verified links within families, compared in tasks of one or two blocks.
-    Blocks are runs of set sizes, so that distant blocks can be skipped."""
-    sized = families.select(F.col("id").alias("doc_id"), F.col("component").alias("family")).join(
-        sketches.select("doc_id", "n_shingles"), "doc_id")
-    members = sized.groupBy("family", "n_shingles").agg(F.count(F.lit(1)).alias("n"))
-    placed = members.withColumn("before", F.expr(
-        "sum(n) over (partition by family order by n_shingles rows unbounded preceding) - n"))
-    # documents of one size spread over the blocks that this size fills
+def _groups(texts: DataFrame, families: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
+    """Connected components of all verified links within families."""
+    members = families.select(F.col("id").alias("doc_id"), F.col("component").alias("family")).join(
+        sketches.select("doc_id", "n_shingles"), "doc_id").withColumn("group_id", F.col("doc_id"))
+    blocks = _blocks(members, "n_shingles")
+    near = materialise(_links(texts, blocks, _neighbours(blocks, percent), size, percent))
+    groups = connected_components(near)
+
+    # families of one or two blocks are done
+    large = blocks.groupBy("family").agg(F.max("side").alias("last")).where("last > 1").select("family")
+    grouped = blocks.join(large, "family", "left_semi").select("doc_id", "n_shingles").join(
+        groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group_id"))
+    banded = materialise(grouped.join(sketches.select("doc_id", "bands"), "doc_id").select(
+        F.explode("bands").alias("family"), "doc_id", "n_shingles", "group_id"))
+    meeting = banded.groupBy("family").agg(F.min("group_id").alias("lo"), F.max("group_id").alias("hi")).where("lo < hi")
+    open_bands = _blocks(banded.join(meeting.select("family"), "family", "left_semi"), "group_id", "n_shingles")
+    far = materialise(_links(texts, open_bands, _meetings(open_bands, percent), size, percent))
+    return groups if far.isEmpty() else connected_components(near.unionByName(far))
+
+
+def _blocks(members: DataFrame, *order: str) -> DataFrame:
+    """Adds ``side``: the number of each member's block within its family, in
+    the given order. Members equal in it spread over the blocks that they fill."""
+    counts = members.groupBy("family", *order).agg(F.count(F.lit(1)).alias("n"))
+    placed = counts.withColumn("before", F.expr(
+        f"sum(n) over (partition by family order by {', '.join(order)} rows unbounded preceding) - n"))
     block = (F.col("before") + F.pmod(F.xxhash64("doc_id"), F.col("n"))) / BLOCK
-    blocks = materialise(sized.join(placed, ["family", "n_shingles"]).select(
-        "family", "doc_id", "n_shingles", block.cast("long").alias("side")))
+    return materialise(members.join(placed, ["family", *order]).select(
+        "family", "doc_id", "n_shingles", "group_id", block.cast("long").alias("side")))
+
+
+def _sizes_allow(percent: int) -> Column:
+    return (100 * F.col("l.hi") >= percent * F.col("r.lo")) & (100 * F.col("r.hi") >= percent * F.col("l.lo"))
+
+
+def _neighbours(blocks: DataFrame, percent: int) -> DataFrame:
+    """Each block with itself and the next: ``family, left, right``."""
     ranges = blocks.groupBy("family", "side").agg(F.min("n_shingles").alias("lo"), F.max("n_shingles").alias("hi"))
-    left = ranges.select("family", F.col("side").alias("left"), F.col("hi").alias("left_hi"))
-    right = ranges.select("family", F.col("side").alias("right"), F.col("lo").alias("right_lo"))
-    tasks = left.join(right, "family").where(
-        (F.col("left") <= F.col("right")) & (100 * F.col("left_hi") >= percent * F.col("right_lo")))
-    sides = tasks.select("family", "left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("side"))
+    left = ranges.select("family", F.col("side").alias("left"), "lo", "hi", F.explode(
+        F.array("side", F.col("side") + 1)).alias("right")).alias("l")
+    return left.join(ranges.withColumnRenamed("side", "right").alias("r"), ["family", "right"]).where(
+        _sizes_allow(percent)).select("family", "left", "right")
+
+
+def _meetings(blocks: DataFrame, percent: int) -> DataFrame:
+    """Pairs of blocks that hold different groups: ``family, left, right``.
+    Blocks of one group lie side by side and count as one until the end, so
+    pairs within a large group aren't even listed."""
+    sides = blocks.groupBy("family", "side").agg(
+        F.min("group_id").alias("first_group"), F.max("group_id").alias("last_group"),
+        F.min("n_shingles").alias("lo"), F.max("n_shingles").alias("hi"))
+    runs = sides.groupBy("family", "first_group", "last_group").agg(
+        F.min("side").alias("from"), F.max("side").alias("to"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    differ = (F.col("l.from") < F.col("r.from")) | (
+        (F.col("l.from") == F.col("r.from")) & (F.col("l.first_group") < F.col("l.last_group")))
+    pairs = runs.alias("l").join(runs.alias("r"), "family").where(differ & _sizes_allow(percent))
+    return pairs.select("family", F.explode(F.sequence("l.from", "l.to")).alias("left"), F.col("r.from"), F.col(
+        "r.to")).select("family", "left", F.explode(F.sequence("from", "to")).alias("right"))
+
+
+def _links(texts: DataFrame, blocks: DataFrame, tasks: DataFrame, size: int, percent: int) -> DataFrame:
+    """Verified links; each task compares two blocks, or one with itself."""
+    sides = tasks.select("*", F.explode(F.array_distinct(F.array("left", "right"))).alias("side"))
     rows = blocks.join(sides, ["family", "side"]).join(texts, "doc_id")
-    ordered = rows.select("family", "left", "right", "side", "doc_id", "text").repartition(
+    ordered = rows.select("family", "left", "right", "side", "doc_id", "group_id", "text").repartition(
         "family", "left", "right").sortWithinPartitions("family", "left", "right")
     return ordered.mapInArrow(_compare(size, percent), "a long, b long")

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from stayflow.llm import line_labelling
+from stayflow.llm import near_duplicates as near_duplicates_module
 from stayflow.llm.decontamination import contamination
 from stayflow.llm.license_scan import scan_licenses
 from stayflow.llm.near_duplicates import near_duplicates
@@ -61,8 +62,9 @@ def empty(spark):
     return spark.createDataFrame([], "doc_id long, text string")
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
-def test_near_duplicates_are_the_groups_of_all_similar_pairs(documents, texts, size, percent):
+@pytest.mark.parametrize(("size", "percent", "block"), [(3, 85, 1024), (5, 80, 1024), (3, 85, 2)])
+def test_near_duplicates_are_the_groups_of_all_similar_pairs(documents, texts, monkeypatch, size, percent, block):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", block)
     sets = {}
     for i, t in texts.items():
         w = re.findall(SPACED, lower(t))
@@ -218,3 +220,21 @@ def test_documents_survive_an_empty_benchmark(spark, documents, texts):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert {r.n_hit for r in contamination(documents, benchmark).collect()} == {0}
     assert hashlib.sha256(b"").hexdigest()[:8] == "e3b0c442"
+
+
+def test_links_between_distant_blocks_are_found(spark, monkeypatch):
+    """A large family of two sizes, whose texts are alike across the sizes only
+    in part, gives the same groups as one block."""
+    rnd = random.Random(8)
+    base = [f"w{k}" for k in range(120)]
+    rows = []
+    for i in range(150):
+        own = list(base)
+        for _ in range(rnd.choice([0, 2, 5, 9])):
+            own[rnd.randrange(len(own))] = f"x{rnd.randrange(10**6)}"
+        rows.append((i, " ".join(own[:rnd.choice([100, 104, 112, 120])])))
+    table = spark.createDataFrame(rows, "doc_id long, text string").cache()
+    whole = {tuple(r) for r in near_duplicates(table, 3, 85).collect()}
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 4)
+    assert {tuple(r) for r in near_duplicates(table, 3, 85).collect()} == whole
+    assert 1 < len({r[2] for r in whole}) < 150
