@@ -117,5 +117,4 @@ def non_blank(c: Column) -> Column:
 
 def history(values: Column, sep: str = HISTORY_SEPARATOR) -> Column:
     """Join an ordered array's non-null, non-empty values; null when none remain."""
-    kept = F.filter(values, lambda x: non_blank(x))
-    return F.when(F.size(kept) > 0, F.array_join(kept, sep))
+    return F.nullif(F.array_join(F.array_remove(values, ""), sep), F.lit(""))

@@ -2,9 +2,8 @@
 lookups of residence boards and diagnosis chapters.
 
 Lookup tables (hospitals, clinical codes, the postcode directory) are of
-fixed size whatever the volume of activity, so they are broadcast; their
-size is checked first with :func:`bounded_broadcast`, which falls back to a
-shuffled join if a lookup ever grows past the limit.
+fixed size whatever the volume of activity. They are joined without a hint:
+Spark broadcasts them while they are measured small, and shuffles otherwise.
 
 Time-spanning measures never explode an episode into one row per day.
 Bed days are split per calendar year (at most a few rows per episode); the
@@ -24,19 +23,10 @@ from stayflow.functions.expressions import clean_code, clean_postcode, order_key
 from stayflow.operators.spells import with_previous
 from stayflow.schema import DIAGNOSIS_SLOTS, EPISODE_ORDER, STAY_KEY
 
-# A lookup larger than this many rows is joined by shuffle instead of broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 # Last day of the extract: open episodes are present up to and including it.
 EXTRACT_END = dt.date(2024, 12, 31)
 
 
-def bounded_broadcast(lookup: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``lookup`` marked for broadcast when it has at most ``limit`` rows; the
-    check runs one count over the (small) lookup before the join is planned."""
-    return F.broadcast(lookup) if lookup.limit(limit + 1).count() <= limit else lookup
-
-
 def distinct_by_uri(episodes: DataFrame, columns: list[str]) -> DataFrame:
     """The listed columns of each distinct episode. Re-sent rows are exact
     copies, so which copy is kept does not matter; pruning first keeps the
@@ -58,7 +48,7 @@ def postcode_boards(directory: DataFrame) -> DataFrame:
 def stays_by_board_year(stays: DataFrame, directory: DataFrame) -> DataFrame:
     """Stays by residence board of their first postcode and admission year;
     'unknown' for a null or unmatched postcode."""
-    boards = bounded_broadcast(postcode_boards(directory))
+    boards = postcode_boards(directory)
     s = stays.select(clean_postcode("dr_postcode").alias("_pc"), year_of("admission_date").alias("year"))
     joined = s.join(boards, "_pc", "left")
     return joined.groupBy(F.coalesce("hb_residence", F.lit("unknown")).alias("hb_residence"), "year").agg(
@@ -78,7 +68,7 @@ def hospital_activity(episodes: DataFrame, hospitals: DataFrame) -> DataFrame:
         F.count_distinct(F.struct(*STAY_KEY)).alias("n_stays"),
         F.coalesce(F.sum("length_of_stay"), F.lit(0)).cast("bigint").alias("bed_days"),
     )
-    names = bounded_broadcast(hospitals.select("location", "hospital_name").dropDuplicates(["location"]))
+    names = hospitals.select("location", "hospital_name").dropDuplicates(["location"])
     return agg.join(names, "location", "left").select(
         "location", "year", "hospital_name", "n_episodes", "n_stays", "bed_days"
     )
@@ -222,7 +212,7 @@ def multimorbidity(episodes: DataFrame, codes: DataFrame) -> DataFrame:
         F.array(*[clean_code(c) for c in DIAGNOSIS_SLOTS]), lambda x: x.isNotNull() & (x != F.lit(""))
     )
     pairs = episodes.select(*STAY_KEY, F.explode_outer(cleaned).alias("code")).distinct()
-    lookup = bounded_broadcast(diagnosis_lookup(codes).withColumn("_known", F.lit(True)))
+    lookup = diagnosis_lookup(codes).withColumn("_known", F.lit(True))
     joined = pairs.join(lookup, "code", "left")
     known = F.coalesce(F.col("_known"), F.lit(False))
     return joined.groupBy(*STAY_KEY).agg(
@@ -243,7 +233,7 @@ def stays_by_chapter_year(episodes: DataFrame, codes: DataFrame) -> DataFrame:
         F.min("admission_date").alias("admission_date"),
         F.min_by(F.when(~empty, code), rank).alias("code"),
     )
-    lookup = bounded_broadcast(diagnosis_lookup(codes))
+    lookup = diagnosis_lookup(codes)
     joined = stays.join(lookup, "code", "left")
     return joined.groupBy(
         F.coalesce("chapter", F.lit("unknown")).alias("chapter"), year_of("admission_date").alias("year")

@@ -78,6 +78,15 @@ class Cohort:
         adm, dis = in_period("admission_date", self.period), in_period("discharge_date", self.period)
         return {"admission": adm, "discharge": dis, "either": adm | dis}[self.basis]
 
+    def episode_bound(self) -> Column:
+        """What the date test of a stay implies for each of its episodes: none is
+        admitted before the stay, or discharged after it."""
+        if self.basis == "admission":
+            return F.col("admission_date") >= F.lit(self.period[0])
+        if self.basis == "discharge":
+            return F.col("discharge_date").isNull() | (F.col("discharge_date") <= F.lit(self.period[1]))
+        return F.lit(True)
+
     def sex_test(self) -> Column:
         if not self.exclude_sex9:
             return F.lit(True)
@@ -113,7 +122,7 @@ def cohort_stays(episodes: DataFrame, cohort: Cohort, firsts: tuple[str, ...] =
         # Only stays with a matching episode can pass: find their keys (a null
         # marker is a stay of its own), keep just their episodes, and reduce
         # those, so the shuffle carries the cohort rather than the table.
-        keys = episodes.where(cohort.code_test()).select(
+        keys = episodes.where(cohort.code_test() & cohort.episode_bound()).select(
             F.col("link_no").alias("_l"), F.col("cis_marker").alias("_c")).distinct()
         same_stay = (episodes["link_no"] == keys["_l"]) & episodes["cis_marker"].eqNullSafe(keys["_c"])
         candidates = episodes.join(keys, same_stay, "left_semi")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stayflow.functions.expressions import clean_code, clean_postcode, non_blank, order_key, stay_id, year_of
-from stayflow.operators.activity import bounded_broadcast
 from stayflow.operators.components import connected_components
 from stayflow.schema import (
     DIAGNOSIS_SLOTS,
@@ -140,7 +139,7 @@ def code_validity(episodes: DataFrame, codes: DataFrame) -> DataFrame:
     slot: ``slot, stored_code, n_episodes, cleaned, fixable``.
 
     Values are counted per (slot, stored value) first, so the lookup joins see
-    distinct values only; the lookup is broadcast behind a size check.
+    distinct values only.
     """
     slots = [(c, "diagnosis") for c in DIAGNOSIS_SLOTS] + [(c, "procedure") for c in PROCEDURE_SLOTS]
     d = episodes.select("uri", *[c for c, _ in slots]).dropDuplicates(["uri"])
@@ -148,7 +147,7 @@ def code_validity(episodes: DataFrame, codes: DataFrame) -> DataFrame:
         F.struct(F.lit(c).alias("slot"), F.lit(s).alias("scheme"), F.col(c).alias("stored_code")) for c, s in slots
     ])).alias("v")).select("v.*").where(F.col("stored_code").isNotNull())
     counts = pairs.groupBy("slot", "scheme", "stored_code").agg(F.count(F.lit(1)).alias("n_episodes"))
-    lookup = bounded_broadcast(codes.select("code", "scheme").distinct())
+    lookup = codes.select("code", "scheme").distinct()
     invalid = counts.join(lookup, (counts["stored_code"] == lookup["code"]) & (counts["scheme"] == lookup["scheme"]),
                           "left_anti")
     cleaned = invalid.withColumn("cleaned", clean_code("stored_code"))
@@ -166,10 +165,8 @@ def postcode_matches(episodes: DataFrame, directory: DataFrame) -> DataFrame:
     directory lookups."""
     d = episodes.select("uri", year_of("admission_date").alias("year"), "dr_postcode").dropDuplicates(["uri"])
     counts = d.groupBy("year", "dr_postcode").agg(F.count(F.lit(1)).alias("n"))
-    exact = bounded_broadcast(directory.select(F.col("postcode").alias("dr_postcode")).distinct()
-                              .withColumn("_exact", F.lit(True)))
-    normal = bounded_broadcast(directory.select(clean_postcode("postcode").alias("_pc")).distinct()
-                               .withColumn("_normal", F.lit(True)))
+    exact = directory.select(F.col("postcode").alias("dr_postcode")).distinct().withColumn("_exact", F.lit(True))
+    normal = directory.select(clean_postcode("postcode").alias("_pc")).distinct().withColumn("_normal", F.lit(True))
     j = counts.join(exact, "dr_postcode", "left").join(
         normal, clean_postcode("dr_postcode") == F.col("_pc"), "left")
     outcome = (

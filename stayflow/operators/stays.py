@@ -102,13 +102,6 @@ def _field(e: Column, name: str, order: list[str]) -> Column:
     return e[f"_{name}"] if name in order else e[name]
 
 
-def _getter(name: str, order: list[str]):
-    def get(e: Column) -> Column:
-        return _field(e, name, order)
-
-    return get
-
-
 def build_stays(
     episodes: DataFrame,
     spec: StaySpec = DEFAULT_SPEC,
@@ -139,8 +132,8 @@ def build_stays(
     eps = F.col("_eps")
     out: dict[str, Column] = {}
     out["admission_id"] = stay_id(key[0], key[1]) if len(key) == 2 else F.concat_ws("-", *key)
-    out["admission_date"] = F.array_min(F.transform(eps, lambda e: e["_admission_date"]))
-    out["discharge_date"] = F.array_max(F.transform(eps, lambda e: e["_discharge_date"]))
+    out["admission_date"] = F.array_min(eps["_admission_date"])
+    out["discharge_date"] = F.array_max(eps["_discharge_date"])
     if "length_of_stay" in wanted:
         out["length_of_stay"] = F.aggregate(
             F.transform(eps, lambda e: e["length_of_stay"].cast("bigint")),
@@ -153,7 +146,7 @@ def build_stays(
     for name, src in lasts.items():
         out[name] = _field(last, src, order)
     for name, src in hists.items():
-        out[name] = history(F.transform(eps, _getter(src, order)), spec.separator)
+        out[name] = history(_field(eps, src, order), spec.separator)
     selected = [out[c].alias(c) for c in wanted]
     if keep_keys:
         selected = [F.col(k) for k in key] + [F.size(eps).cast("bigint").alias("n_episodes")] + selected
@@ -171,7 +164,7 @@ def code_history(episodes: DataFrame, column: str = "main_condition", max_episod
         episodes = cap_by_uri(episodes, max_episodes)
     grouped = episodes.groupBy(*STAY_KEY).agg(episode_array(episodes, [column]).alias("_eps"))
     return grouped.select(
-        *STAY_KEY, history(F.transform("_eps", lambda e: e[column]), separator).alias("diag")
+        *STAY_KEY, history(F.col("_eps")[column], separator).alias("diag")
     )
 
 

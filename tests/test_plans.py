@@ -1,5 +1,4 @@
-"""Physical plans: the rollup shuffles once, cohort questions stay in the JVM,
-and lookups are broadcast only behind a size check."""
+"""Physical plans: the rollup shuffles once, and cohort questions stay in the JVM."""
 
 from __future__ import annotations
 
@@ -94,17 +93,6 @@ def test_year_partitioned_store_round_trips(spark):
     assert one.count() == stored.where("admission_year = 2000").count() > 0
 
 
-def test_lookups_are_broadcast_only_within_the_size_limit(spark):
-    from stayflow.operators.activity import bounded_broadcast
-    from stayflow.sources.tables import read_hospitals
-
-    hospitals = read_hospitals(spark, data_dir("sf0.001"))
-    small = bounded_broadcast(hospitals, limit=10_000)._jdf.queryExecution().logical().toString()
-    large = bounded_broadcast(hospitals, limit=10)._jdf.queryExecution().logical().toString()
-    assert "broadcast" in small.lower()
-    assert "broadcast" not in large.lower()
-
-
 def test_stay_date_anomalies_order_day_summaries_not_episodes(spark):
     """The running maximum sees one summary row per stay and day: the window's
     exchange is keyed on the stay alone and comes after the per-day
