@@ -209,6 +209,8 @@ def _groups(texts: DataFrame, families: DataFrame, sketches: DataFrame, size: in
         F.explode("bands").alias("family"), "doc_id", "n_shingles", "group_id"))
     meeting = banded.groupBy("family").agg(F.min("group_id").alias("lo"), F.max("group_id").alias("hi")).where("lo < hi")
     open_bands = _blocks(banded.join(meeting.select("family"), "family", "left_semi"), "group_id", "n_shingles")
+    if open_bands.isEmpty():
+        return groups
     far = materialise(_links(texts, open_bands, _meetings(open_bands, percent), size, percent))
     return groups if far.isEmpty() else connected_components(near.unionByName(far))
 
