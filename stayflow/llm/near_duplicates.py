@@ -31,6 +31,8 @@ REGISTERS = BANDS * ROWS
 BASE, RATE, TOP = 1.001, 20.0, 65535
 #: Documents of one side of a comparison; larger families are cut into such blocks.
 BLOCK = 1024
+#: Document ids that are sent to every task; more are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 
 _numbers = np.random.default_rng(2019)
 _FACTORS = _numbers.integers(0, 2**32, REGISTERS, dtype=np.uint32) | np.uint32(1)
@@ -168,9 +170,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     Documents with equal sets are reduced to one before anything is compared,
     so large groups of copies cost one row each. A family is cut into blocks by
     set size, each compared with itself and the next. What larger families may
-    have left unlinked shares a band, so bands in which different groups meet
-    are then compared, skipping blocks of one group or of sizes that rule out a
-    link. Tasks return connecting links only, never all pairs.
+    have left unlinked shares a band, so documents of bands in which different
+    groups meet are then compared, skipping blocks of one group or of sizes that
+    rule out a link. Tasks return connecting links only, never all pairs.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = materialise(texts.mapInArrow(
@@ -202,17 +204,21 @@ def _groups(texts: DataFrame, families: DataFrame, sketches: DataFrame, size: in
 
     # families of one or two blocks are done
     large = blocks.groupBy("family").agg(F.max("side").alias("last")).where("last > 1").select("family")
-    grouped = blocks.join(large, "family", "left_semi").select("doc_id", "n_shingles").join(
+    grouped = blocks.join(large, "family", "left_semi").select("family", "doc_id", "n_shingles").join(
         groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group_id"))
-    banded = materialise(grouped.join(sketches.select("doc_id", "bands"), "doc_id").select(
-        F.explode("bands").alias("family"), "doc_id", "n_shingles", "group_id"))
-    meeting = banded.groupBy("family").agg(F.min("group_id").alias("lo"), F.max("group_id").alias("hi")).where("lo < hi")
-    open_bands = _blocks(banded.join(meeting.select("family"), "family", "left_semi"), "group_id", "n_shingles")
-    if open_bands.isEmpty():
+        "family", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group_id"))
+    banded = grouped.join(sketches.select("doc_id", "bands"), "doc_id").select(
+        "family", "doc_id", "n_shingles", "group_id", F.explode("bands").alias("band"))
+    meeting = banded.groupBy("band").agg(F.min("group_id").alias("lo"), F.max("group_id").alias("hi")).where("lo < hi")
+    open_blocks = _blocks(banded.join(meeting.select("band"), "band", "left_semi").drop("band").distinct(),
+                          "group_id", "n_shingles")
+    n_open = open_blocks.count()
+    if not n_open:
         return groups
-    far = materialise(_links(texts, open_bands, _meetings(open_bands, percent), size, percent))
-    return groups if far.isEmpty() else connected_components(near.unionByName(far))
+    if n_open <= BROADCAST_ROWS:
+        texts = texts.join(F.broadcast(open_blocks.select("doc_id").distinct()), "doc_id", "left_semi")
+    far = materialise(_links(texts, open_blocks, _meetings(open_blocks, percent), size, percent))
+    return groups if far.isEmpty() else connected_components(groups.union(far))
 
 
 def _blocks(members: DataFrame, *order: str) -> DataFrame:
