@@ -1,10 +1,10 @@
 """Licence notices in texts, by a positional index of their rare words.
 
-The index maps each word of the licence notices to the places where notices have
-it. A text looks up only its rarest licence words, those found in the fewest
-documents of the corpus. Where several of them lie at the distances that a
-notice has them at, the notice is compared there, and its key phrases must be
-present word for word.
+The index maps the rarest words of each licence notice, those found in the fewest
+documents of the corpus, to the places where the notice has them. Where several
+of them lie in a text at the distances that a notice has them at, the notice is
+compared there, and its key phrases must be present word for word. Each notice
+has as many words in the index as it takes to find all of its places.
 """
 
 from __future__ import annotations
@@ -44,9 +44,8 @@ NOTICES = [
      ["mozilla public license v 2"]),
 ]
 
-#: Rarest licence words looked up for each text, and how many of them must lie
-#: at a notice's distances.
-RARE_WORDS, AGREEING = 12, 2
+#: How many of a notice's rarest words must lie at its distances.
+AGREEING = 2
 #: Share of a notice's words that must be in place.
 LEAST_MATCH = 0.8
 
@@ -58,33 +57,40 @@ def _hash(words: list[str]) -> np.ndarray:
 
 
 class LicenseIndex:
-    """Postings of the notices' words, by the words' hashes."""
+    """The notices' words, as hashes, and the postings of the rare ones."""
 
     def __init__(self, notices: list[tuple[str, str, list[str]]]):
         self.labels = [label for label, _, _ in notices]
         self.words = [_hash(text.split()) for _, text, _ in notices]
         self.keys = [[_hash(key.split()) for key in keys] for _, _, keys in notices]
-        self.postings: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for notice, words in enumerate(self.words):
-            for place, word in enumerate(words.tolist()):
-                self.postings[word].append((notice, place))
-        self.vocabulary = np.array(sorted(self.postings), np.uint64)
+        self.vocabulary = np.unique(np.concatenate(self.words))
 
     def known(self, words: np.ndarray) -> np.ndarray:
         """Which words the notices have."""
         at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
         return self.vocabulary[at] == words
 
-    def match(self, words: np.ndarray, places: np.ndarray, rarity: dict[int, float]) -> dict[str, float]:
+    def postings(self, rarity: dict[int, float]) -> dict[int, list[tuple[int, int]]]:
+        """Notices and places of each notice's rarest words. A match may lack some
+        of a notice's words; even if those are all among the rarest, AGREEING of
+        them are left."""
+        out: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for notice, words in enumerate(self.words):
+            may_lack = int(np.sum(np.arange(len(words)) / len(words) >= LEAST_MATCH))
+            rare = set(sorted(set(words.tolist()), key=lambda w: (-rarity.get(w, 0.0), w))[:may_lack + AGREEING])
+            for place, word in enumerate(words.tolist()):
+                if word in rare:
+                    out[word].append((notice, place))
+        return dict(out)
+
+    def match(self, words: np.ndarray, places: np.ndarray,
+              postings: dict[int, list[tuple[int, int]]]) -> dict[str, float]:
         """Labels and match shares of the notices found in one text. ``places``
         are those of its licence words."""
-        own = words[places].tolist()
-        rare = set(sorted(set(own), key=lambda w: (-rarity.get(w, 0.0), w))[:RARE_WORDS])
         votes: dict[tuple[int, int], set[int]] = defaultdict(set)
-        for place, word in zip(places.tolist(), own, strict=True):
-            if word in rare:
-                for notice, at in self.postings[word]:
-                    votes[notice, place - at].add(word)
+        for place, word in zip(places.tolist(), words[places].tolist(), strict=True):
+            for notice, at in postings.get(word, ()):
+                votes[notice, place - at].add(word)
         out: dict[str, float] = {}
         for (notice, start), agreeing in votes.items():
             if len(agreeing) < AGREEING:
@@ -145,7 +151,7 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str]) -> DataFrame:
     """
     texts_only = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     index = LicenseIndex(NOTICES)
-    rarity = word_rarity(texts_only, index)
+    postings = index.postings(word_rarity(texts_only, index))
     wanted = [(_hash(phrase.split()), label) for phrase, label in phrases.items()]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +169,7 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str]) -> DataFrame:
             rows = []
             for row in range(len(texts)):
                 places = known[edges[row]:edges[row + 1]] - cuts[row]
-                more = index.match(words[cuts[row]:cuts[row + 1]], places, rarity) if len(places) >= AGREEING else {}
+                more = index.match(words[cuts[row]:cuts[row + 1]], places, postings) if len(places) >= AGREEING else {}
                 starts, labels = [p for p, _ in base[row]], {label for _, label in base[row]}
                 rows.append((len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(labels)),
                              ",".join(sorted(labels | set(more))), 1.0 if starts else max(more.values(), default=0.0)))

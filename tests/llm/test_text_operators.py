@@ -13,7 +13,7 @@ import pytest
 from stayflow.llm import line_labelling
 from stayflow.llm import near_duplicates as near_duplicates_module
 from stayflow.llm.decontamination import contamination
-from stayflow.llm.license_scan import scan_licenses
+from stayflow.llm.license_scan import NOTICES, scan_licenses
 from stayflow.llm.near_duplicates import near_duplicates
 from stayflow.llm.quality_classifier import quality_scores
 from stayflow.llm.suffix_dedup import remove_repeats, repeated_windows
@@ -188,6 +188,19 @@ def test_licences_by_phrase_and_by_notice(spark):
     assert found[7][:4] == (5, 1, 1, 1)
 
 
+def test_all_notices_of_one_text_are_found(spark):
+    """Also with every fifth word of the longer ones replaced by another notice's."""
+    whole = " and then ".join(text for _, text, _ in NOTICES)
+    pairs = [f"{a} {b}" for _, a, _ in NOTICES for _, b, _ in NOTICES]
+    changed = "redistribution and use in source and binary forms gnu or without foundation are mozilla provided mit the following conditions are met"
+    rows = [(-2, f"{whole} {changed}"), (-1, changed), *enumerate(pairs)]
+    found = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), {}).collect()}
+    assert found[-2] == ",".join(sorted({label for label, _, _ in NOTICES})) and found[-1] == "bsd"
+    for k in range(len(pairs)):
+        own = {NOTICES[k // len(NOTICES)][0], NOTICES[k % len(NOTICES)][0]}
+        assert own <= set(found[k].split(","))
+
+
 def test_quality_is_learned(spark):
     rnd = random.Random(3)
 
