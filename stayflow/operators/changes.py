@@ -11,11 +11,12 @@ and a late change with a smaller ``change_id`` never overrides a newer one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayflow.functions.expressions import stay_id
-from stayflow.schema import CHANGE_IMAGE_COLUMNS, EPISODE_SCHEMA
+from stayflow.operators.stays import STAY_COLUMNS, StaySpec, build_stays
+from stayflow.schema import CHANGE_IMAGE_COLUMNS, EPISODE_COLUMNS, EPISODE_SCHEMA, STAY_KEY
 
 CHANGE_TYPES = ("insert", "update", "delete")
 
@@ -72,6 +73,60 @@ def merge_episodes(episodes: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(change_images(latest))
 
 
+def episode_versions(episodes: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every state of every ``uri``: the episode columns, ``version`` (0 for the
+    extract, else one more than the ``batch_number`` that brought it), ``until``
+    (the version that replaces it, null for the last), ``deleted``, and the stay
+    of the state before it as ``before`` (null if there was none).
+
+    A batch changes a uri if it brings a larger ``change_id`` than all before.
+    """
+    initial = episodes.select(*EPISODE_COLUMNS).dropDuplicates(["uri"]).select(
+        *EPISODE_COLUMNS, F.lit(0).cast("long").alias("version"), F.lit(-1).cast("long").alias("change_id"),
+        F.lit(False).alias("deleted"))
+    valid = changes.withColumn("change_type", change_kind()).where(F.col("change_type").isin(*CHANGE_TYPES))
+    images = [(F.col(f.name) if f.name in CHANGE_IMAGE_COLUMNS else F.lit(None)).cast(f.dataType).alias(f.name)
+              for f in EPISODE_SCHEMA.fields]
+    changed = valid.select(*images, (F.col("batch_number") + 1).alias("version"), "change_id",
+                           (F.col("change_type") == "delete").alias("deleted"))
+    by_version = Window.partitionBy("uri").orderBy("version", "change_id")
+    so_far = by_version.rowsBetween(Window.unboundedPreceding, -1)
+    stay = F.when(~F.col("deleted"), F.struct(*STAY_KEY))
+    newer = initial.unionByName(changed).withColumn("_top", F.max("change_id").over(so_far)).where(
+        "_top is null or change_id > _top")
+    # of one batch, the last change counts
+    last = newer.withColumn("_next", F.lead("version").over(by_version)).where("_next is null or _next > version")
+    return last.withColumn("before", F.lag(stay).over(by_version)).withColumnRenamed("_next", "until").drop(
+        "_top", "change_id")
+
+
+def stay_versions(episodes: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every stay row: the stay columns, ``version`` and
+    ``deleted``. Version 0 is the extract; each delivery batch gives a version,
+    ``batch_number + 1``, to the stays that its changed episodes are or were in.
+    A stay left without episodes gets one with ``deleted`` set.
+
+    All versions are built at once: each pair of a stay and a batch that touches
+    it is joined with the episodes in the stay at that time, and rolled up.
+    """
+    states = episode_versions(episodes, changes)
+    later = states.where("version > 0")
+    touched = later.where("not deleted").select(*STAY_KEY, "version").unionByName(
+        later.where("before is not null").select(*(F.col(f"before.{c}").alias(c) for c in STAY_KEY), "version")).distinct()
+    pairs = touched.select(*(F.col(c).alias(f"_{c}") for c in STAY_KEY), F.col("version").alias("_at"))
+    present = states.where("not deleted").drop("deleted", "before")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in STAY_KEY]
+    then = present.join(pairs, [*same, F.col("version") <= F.col("_at"),
+                                F.col("until").isNull() | (F.col("until") > F.col("_at"))])
+    members = present.where("version = 0").select(*EPISODE_COLUMNS, "version").unionByName(
+        then.select(*EPISODE_COLUMNS, F.col("_at").alias("version")))
+    built = build_stays(members, StaySpec(key=(*STAY_KEY, "version")), keep_keys=True).withColumn("admission_id", stay_id())
+    filled = built.select(*STAY_COLUMNS, "version", F.lit(False).alias("deleted"))
+    emptied = touched.select(stay_id().alias("admission_id"), "version").join(
+        filled.select("admission_id", "version"), ["admission_id", "version"], "left_anti")
+    return filled.unionByName(emptied.withColumn("deleted", F.lit(True)), allowMissingColumns=True)
+
+
 def validate_changes(episodes: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per ``change_id``: ``change_id, uri, change_type, n_deliveries, status``.
 

@@ -159,19 +159,13 @@ def alcohol_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return _kept(store, store.counts())
 
 
-def changed_stays_history(spark: SparkSession, base_dir: str, months_per_version: int = 4) -> DataFrame:
+def changed_stays_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of every stay row as the feed is delivered: version 0 from
-    the extract, then one for each period of arrival, for the stays it touched (a
+    the extract, then one for each delivery batch, for the stays it touched (a
     stay left without episodes gets a version with ``deleted`` set). The stay
     table as of version ``v`` is each stay's latest version at or below ``v``,
-    when it is not deleted."""
-    store = _new_store(spark, base_dir, "stays_history")
-    month = F.year("received_at") * 12 + F.month("received_at")
-    changes = read_changes(spark, base_dir).withColumn("period", F.floor(month / months_per_version))
-    # one value for each period of arrival
-    for (period,) in changes.select("period").distinct().orderBy("period").collect():
-        store.apply(changes.where(F.col("period") == period).drop("period"), f"period {period}")
-    return _kept(store, store.history())
+    when it is not deleted; batch ``b`` gives version ``b + 1``."""
+    return CH.stay_versions(read_episodes(spark, base_dir), read_changes(spark, base_dir))
 
 
 def stays_as_of(history: DataFrame, version: int) -> DataFrame:

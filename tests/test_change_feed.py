@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from conftest import assert_same_rows, data_dir, duck_connect, rows_of_duck, rows_of_spark
+from stayflow.operators.changes import merge_episodes
+from stayflow.operators.stays import build_stays
 from stayflow.plans import change_jobs as CJ
 from stayflow.plans.stay_jobs import STAYS_BUILD_SQL
 from stayflow.sources.tables import read_changes, read_episodes
@@ -68,3 +70,16 @@ def test_history_reproduces_the_table_before_and_after(spark):
     assert rows_of_spark(CJ.stays_as_of(history, 0)) == rows_of_duck(con, STAYS_BUILD_SQL)
     last = history.agg(F.max("version")).first()[0]
     assert rows_of_spark(CJ.stays_as_of(history, last)) == rows_of_duck(con, CJ.STAYS_AFTER_CHANGES_BUILD_SQL)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_history_has_the_table_after_every_batch(spark, scale):
+    base = data_dir(scale)
+    history = CJ.changed_stays_history(spark, base).cache()
+    episodes, changes = read_episodes(spark, base), read_changes(spark, base)
+    assert history.count() == history.select("admission_id", "version").distinct().count()
+    batches = sorted(r[0] for r in changes.select("batch_number").distinct().collect())
+    assert history.agg(F.count_distinct("version")).first()[0] > len(batches) * 0.9
+    for batch in batches[::len(batches) // 3]:
+        merged = merge_episodes(episodes, changes.where(F.col("batch_number") <= batch))
+        assert rows_of_spark(CJ.stays_as_of(history, batch + 1)) == rows_of_spark(build_stays(merged))
