@@ -7,6 +7,10 @@ are equal as a whole need one representative. The representatives of an anchor
 are indexed: shards of them get a Burrows-Wheeler transform each, and the
 transforms are merged by refining their interleave letter by letter. Places
 that still share a block once ``length`` bytes are compared hold equal windows.
+
+A common header or footer has other text beside it in each document, so that its
+anchors have more different stretches than an index holds. Those are split into
+their windows, which are dealt by a hash of their bytes and not indexed.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from stayflow.llm.text import Texts, mix, text_chunks
 #: Bytes of a gram whose hash can be an anchor.
 GRAM = 32
 #: Bytes of stretches that one index holds, and the shards it is merged from.
+#: Anchors with more are split into windows.
 INDEX_BYTES = 1 << 18
 SHARDS = 2
 #: Bytes that one letter of an index stands for; the first width is taken whose
@@ -75,10 +80,15 @@ def stretches(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
     row = np.searchsorted(texts.bounds, start, "right") - 1
     whole = end <= texts.bounds[row + 1]
     row, start, end = row[whole], start[whole], end[whole]
+    return row, start, end, grams[place[start]], _digests(grams, start, end, 2 * length - GRAM)
+
+
+def _digests(grams: np.ndarray, start: np.ndarray, end: np.ndarray, longest: int) -> np.ndarray:
+    """Hashes of the bytes from ``start`` to ``end``, at most ``longest``."""
     digest = (end - start).astype(np.uint64)
-    for k in range(0, 2 * length - GRAM, GRAM):
+    for k in range(0, longest, GRAM):
         digest = mix(digest ^ grams[np.minimum(start + k, end - GRAM)])
-    return row, start, end, grams[place[start]], digest
+    return digest
 
 
 def _runs(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -210,26 +220,59 @@ def repeated_windows(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.n
     return place[many], block[many]
 
 
-def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the stretches to compare; repeats pass without bytes."""
-    for texts in text_chunks(batches):
-        anchors, docs, starts, stops, pieces = [], [], [], [], []
-        data = texts.data.tobytes()
-        for doc, head, found in zip(texts.column("doc_id").tolist(), texts.bounds.tolist(),
-                                    texts.rows.column(texts.rows.schema.get_field_index("found")).to_pylist()):
-            for x in found:
-                anchors.append(x["anchor"])
-                docs.append(doc)
-                starts.append(x["start"])
-                stops.append(x["stop"])
-                pieces.append(None if x["again"] else data[head + x["start"]:head + x["stop"]])
-        yield pa.record_batch([pa.array(anchors, pa.int64()), pa.array(docs, pa.int64()), pa.array(starts, pa.int32()),
-                               pa.array(stops, pa.int32()), pa.array(pieces, pa.binary())],
-                              ["anchor", "doc_id", "start", "stop", "piece"])
+def _windows(texts: Texts, length: int, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    """The windows of stretches of common anchors, with their hash as anchor and
+    an empty piece. Later copies within the chunk become repeats at once."""
+    many = end - start - length + 1
+    heads = np.cumsum(many) - many
+    inside = np.arange(int(many.sum())) - np.repeat(heads, many)
+    place, head = np.repeat(start, many) + inside, np.repeat(texts.bounds[row], many)
+    doc = np.repeat(texts.column("doc_id")[row].astype(np.int64), many)
+    key = _digests(_gram_hashes(texts.data), place, place + length, length)
+    order = np.lexsort((place - head, doc, key))
+    later = _later(order, key, doc, place - head)
+    first, again = order[~later], order[later]
+    d, s, e = _runs(doc[again], (place - head)[again], (place - head)[again] + length)
+    own = (place - head)[first]
+    return _pieces_batch(np.concatenate([key[first].view(np.int64), d]), np.concatenate([doc[first], d]),
+                         np.concatenate([own, s]), np.concatenate([own + length, e]), [b""] * len(first) + [None] * len(d))
+
+
+def _pieces_batch(anchors, docs, starts, stops, pieces: list[bytes | None]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(anchors, pa.int64()), pa.array(docs, pa.int64()), pa.array(starts).cast(pa.int32()),
+                            pa.array(stops).cast(pa.int32()), pa.array(pieces, pa.binary())],
+                           ["anchor", "doc_id", "start", "stop", "piece"])
+
+
+def _cut(length: int):
+    """The bytes of the stretches to compare; repeats pass without bytes, and
+    stretches of common anchors as windows."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in text_chunks(batches):
+            anchors, docs, starts, stops, pieces, common = [], [], [], [], [], []
+            data = texts.data.tobytes()
+            for row, (doc, head, found) in enumerate(zip(
+                    texts.column("doc_id").tolist(), texts.bounds.tolist(),
+                    texts.rows.column(texts.rows.schema.get_field_index("found")).to_pylist())):
+                for x in found:
+                    if x["common"] and not x["again"]:
+                        common.append((row, head + x["start"], head + x["stop"]))
+                        continue
+                    anchors.append(x["anchor"])
+                    docs.append(doc)
+                    starts.append(x["start"])
+                    stops.append(x["stop"])
+                    pieces.append(None if x["again"] else data[head + x["start"]:head + x["stop"]])
+            if anchors:
+                yield _pieces_batch(anchors, docs, starts, stops, pieces)
+            if common:
+                yield _windows(texts, length, *np.array(common, np.int64).T)
+    return run
 
 
 def _compare(length: int):
-    """Index pieces, sorted by anchor, some anchors at a time; returns repeats."""
+    """Index pieces, sorted by anchor and place, some anchors at a time; returns
+    repeats. Of the windows with one hash, all but the first place are."""
     names = ["doc_id", "start", "stop"]
 
     def index(pieces: pa.Table) -> pa.RecordBatch:
@@ -246,11 +289,21 @@ def _compare(length: int):
         return pa.record_batch([pa.array(d), pa.array(s.astype(np.int32)), pa.array(e.astype(np.int32))], names)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, first = [], 0, np.zeros((3, 0), np.int64)
         for batch in batches:
-            done = pc.is_null(batch.column("piece"))
-            yield batch.filter(done).select(names)
-            batch = batch.filter(pc.invert(done))
+            bytes_of = pc.binary_length(batch.column("piece"))
+            yield batch.filter(pc.is_null(bytes_of)).select(names)
+            windows = batch.filter(pc.equal(bytes_of, 0))
+            if len(windows):
+                # the first place of the last hash so far goes before them
+                key, doc, start = np.concatenate([first, np.stack([
+                    windows.column(c).to_numpy().astype(np.int64) for c in ("anchor", "doc_id", "start")])], axis=1)
+                heads = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+                later = _later(np.arange(len(key)), key, doc, start)
+                first = np.array([[key[heads[-1]]], [doc[heads[-1]]], [start[heads[-1]]]])
+                d, s, e = _runs(doc[later], start[later], start[later] + length)
+                yield pa.record_batch([pa.array(d), pa.array(s.astype(np.int32)), pa.array(e.astype(np.int32))], names)
+            batch = batch.filter(pc.greater(bytes_of, 0))
             if not len(batch):
                 continue
             anchor = batch.column("anchor").to_numpy()
@@ -293,6 +346,24 @@ def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_bytes", "kept", "removed"])
 
 
+def pieces_to_compare(texts: DataFrame, length: int) -> DataFrame:
+    """Stretches of ``texts`` (``doc_id, text``) that may hold repeats, by anchor:
+    ``anchor, doc_id, start, stop, piece``. No anchor has more than INDEX_BYTES of
+    pieces. A null piece is known as a repeat; an empty one is a window that
+    equals those with the same ``anchor``, which is its hash."""
+    places = texts.mapInArrow(_places(length), "anchor long, digest long, doc_id long, start int, stop int")
+    copies = Window.partitionBy("anchor", "digest").orderBy("doc_id", "start")
+    same = Window.partitionBy("anchor")
+    ranked = places.repartition("anchor").withColumn("again", F.col("digest").isNull() | (F.rank().over(copies) > 1))
+    size = F.sum(F.when(~F.col("again"), F.col("stop") - F.col("start"))).over(same)
+    judged = ranked.select("anchor", "doc_id", "start", "stop", "again", (size > INDEX_BYTES).alias("common"),
+                           (F.min("digest").over(same) < F.max("digest").over(same)).alias("differs"))
+    found = judged.where("again or differs").groupBy("doc_id").agg(
+        F.collect_list(F.struct("anchor", "start", "stop", "again", "common")).alias("found"))
+    return texts.join(found, "doc_id").mapInArrow(
+        _cut(length), "anchor long, doc_id long, start int, stop int, piece binary")
+
+
 def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     """Remove what an earlier text, or the same text before, has already said:
     ``doc_id, n_bytes, kept, removed``.
@@ -309,19 +380,8 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     # the filter makes both joins below share one shuffle of the texts
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias(
         "text")).where("doc_id is not null")
-    places = texts.mapInArrow(_places(length), "anchor long, digest long, doc_id long, start int, stop int")
-    copies = Window.partitionBy("anchor", "digest").orderBy("doc_id", "start")
-    same = Window.partitionBy("anchor")
-    judged = places.repartition("anchor").select(
-        "anchor", "doc_id", "start", "stop",
-        (F.col("digest").isNull() | (F.rank().over(copies) > 1)).alias("again"),
-        (F.min("digest").over(same) < F.max("digest").over(same)).alias("differs"))
-    found = judged.where("again or differs").groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "start", "stop", "again")).alias("found"))
-    pieces = texts.join(found, "doc_id").mapInArrow(
-        _cut, "anchor long, doc_id long, start int, stop int, piece binary")
-    repeats = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _compare(length), "doc_id long, start int, stop int")
+    repeats = pieces_to_compare(texts, length).repartition("anchor").sortWithinPartitions(
+        "anchor", "doc_id", "start").mapInArrow(_compare(length), "doc_id long, start int, stop int")
     spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
     return texts.join(spans, "doc_id", "left").mapInArrow(
         _remove, "doc_id long, n_bytes long, kept binary, removed array<struct<start:int,stop:int>>")

@@ -12,6 +12,7 @@ import pytest
 
 from stayflow.llm import line_labelling
 from stayflow.llm import near_duplicates as near_duplicates_module
+from stayflow.llm import suffix_dedup
 from stayflow.llm.decontamination import contamination
 from stayflow.llm.license_scan import NOTICES, scan_licenses
 from stayflow.llm.near_duplicates import near_duplicates
@@ -88,7 +89,9 @@ def test_repeated_rows_are_one_document(documents, spark):
     assert len(again) == twice.count() and all(bytes(r.kept) == once[r.doc_id] for r in again)
 
 
-def test_repeats_start_earlier(documents, texts):
+@pytest.mark.parametrize("index_bytes", [suffix_dedup.INDEX_BYTES, 300])
+def test_repeats_start_earlier(documents, texts, monkeypatch, index_bytes):
+    monkeypatch.setattr(suffix_dedup, "INDEX_BYTES", index_bytes)
     seen, length = set(), 100
     found = {r.doc_id: (r.n_bytes, bytes(r.kept), len(r.removed)) for r in remove_repeats(documents, length).collect()}
     removed = 0
@@ -106,6 +109,19 @@ def test_repeats_start_earlier(documents, texts):
     assert removed > 10_000
 
 
+def test_a_common_footer_is_not_compared_in_one_index(spark):
+    """Other text stands before and after the footer in each document."""
+    rnd = random.Random(4)
+    footer = " ".join("".join(rnd.choice("abcdefgh") for _ in range(7)) for _ in range(30))
+    rows = [(i, f"{rnd.getrandbits(600):x}{footer}{rnd.getrandbits(600):x}") for i in range(6000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    largest = suffix_dedup.pieces_to_compare(table, 100).selectExpr("anchor", "octet_length(piece) as n").groupBy(
+        "anchor").sum("n").agg({"sum(n)": "max"}).first()[0]
+    assert largest <= suffix_dedup.INDEX_BYTES
+    kept = {r.doc_id: bytes(r.kept).decode() for r in remove_repeats(table).collect()}
+    assert kept[0] == rows[0][1] and all(len(kept[i]) <= len(t) - len(footer) for i, t in rows[1:])
+
+
 def test_merged_transforms_find_all_repeated_windows():
     rnd = random.Random(1)
     for letters in ("ab", "abcdefgh ", "".join(map(chr, range(33, 127)))):
