@@ -22,8 +22,10 @@ from stayflow.llm.text import NOT_SPACE, distinct_shingles, mix, text_chunks
 from stayflow.operators.components import connected_components
 from stayflow.sources.storage import materialise
 
-BANDS, ROWS = 32, 8
-REGISTERS = BANDS * ROWS
+REGISTERS = 256
+#: Largest chance that a pair just at the threshold shares no band of registers,
+#: and so is never compared.
+MISSED = 5e-5
 #: Grid of the truncated minima: ratio of neighbouring steps, rate of the
 #: exponential values, and largest register value.
 BASE, RATE, TOP = 1.001, 20.0, 65535
@@ -46,6 +48,15 @@ def registers(items: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(least) / np.log(BASE)), 0, TOP).astype(np.uint16)
 
 
+def band_rows(percent: int) -> int:
+    """Registers in each band: as many as keep to MISSED for pairs that are
+    similar by ``percent``, since wider bands propose fewer pairs in vain."""
+    fitting = [rows for rows in range(1, 33) if (1 - (percent / 100) ** rows) ** (REGISTERS // rows) <= MISSED]
+    if not fitting:
+        raise ValueError(f"{REGISTERS} registers are too few to find pairs that are similar by {percent} percent")
+    return max(fitting)
+
+
 def may_reach(equal: np.ndarray, above: np.ndarray, below: np.ndarray, n: int, m: np.ndarray,
               similarity: float) -> np.ndarray:
     """Whether the most likely similarity of two sets, given how many registers
@@ -61,9 +72,11 @@ def may_reach(equal: np.ndarray, above: np.ndarray, below: np.ndarray, n: int, m
     return slope >= 0
 
 
-def _sketch(size: int):
+def _sketch(size: int, rows: int):
+    count = REGISTERS // rows
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        salt = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
+        salt = mix(np.arange(1, count + 1, dtype=np.uint64))
         for texts in text_chunks(batches):
             counts, digests, bands = [], [], []
             for own in distinct_shingles(texts, NOT_SPACE, size):
@@ -73,7 +86,7 @@ def _sketch(size: int):
                     bands.append([])
                     continue
                 keys = salt.copy()
-                for column in registers(own).reshape(BANDS, ROWS).T:
+                for column in registers(own)[:count * rows].reshape(count, rows).T:
                     keys = mix(keys ^ column)
                 bands.append(keys.view(np.int64))
             yield pa.record_batch([texts.rows.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
@@ -171,7 +184,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     shingles; groups follow chains of links. ``component_id`` is the smallest
     ``doc_id`` of the group, and the document with that id is ``kept``. A text
     with fewer words than a shingle is one shingle; null, empty and blank texts
-    have none and stand alone. Other columns of ``documents`` are ignored.
+    have none and stand alone. Other columns of ``documents`` are ignored. A pair
+    just at the threshold is missed with a chance of at most MISSED by the bands.
 
     Documents with equal sets are reduced to one before anything is compared,
     so large groups of copies cost one row each. A family larger than a block
@@ -180,7 +194,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = materialise(texts.mapInArrow(
-        _sketch(shingle_words), "doc_id long, n_shingles long, digest binary, bands array<long>"))
+        _sketch(shingle_words, band_rows(percent)), "doc_id long, n_shingles long, digest binary, bands array<long>"))
     filled = sketches.where("n_shingles > 0")
     firsts = filled.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     same = materialise(filled.select("doc_id", "digest").join(firsts, "digest").select("doc_id", "first_id"))

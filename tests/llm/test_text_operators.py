@@ -81,6 +81,18 @@ def test_near_duplicates_are_the_groups_of_all_similar_pairs(documents, texts, m
     assert len(set(top.values())) < len(top) - 20
 
 
+def test_pairs_near_a_low_threshold_are_found(spark):
+    rows = []
+    for i in range(60):
+        both, own = [f"b{i}x{k}" for k in range(60)], [[f"{side}{i}x{k}" for k in range(25)] for side in "lr"]
+        rows += [(2 * i + side, " ".join(both + own[side])) for side in (0, 1)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1, 50).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+    for percent in range(5, 101):
+        k = near_duplicates_module.band_rows(percent)
+        assert (1 - (percent / 100) ** k) ** (near_duplicates_module.REGISTERS // k) <= 5e-5
+
+
 def test_repeated_rows_are_one_document(documents, spark):
     twice = documents.unionByName(documents.limit(5))
     assert {tuple(r) for r in near_duplicates(twice).collect()} == {tuple(r) for r in near_duplicates(documents).collect()}
