@@ -54,8 +54,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with a passage of ten words that the benchmark has."""
-    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    """Drop documents with a passage of ten words that the benchmark has. Shorter
+    items have no such passage; as a whole they can be common words."""
+    words = F.regexp_count("text", F.lit(r"[A-Za-z0-9\x{80}-\x{10FFFF}]+"))
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet").where(words >= 10)
     return docs.join(contamination(docs, benchmark, window=10).where("contaminated").select("doc_id"), "doc_id", "left_anti")
 
 

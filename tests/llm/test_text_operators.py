@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from corpus_pipeline import without_benchmark
 from stayflow.llm import line_labelling
 from stayflow.llm import near_duplicates as near_duplicates_module
 from stayflow.llm import suffix_dedup
@@ -174,6 +175,15 @@ def test_benchmark_windows(spark, documents, texts):
     assert sum(x[3] for x in found.values()) > 5
 
 
+def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
+    ten = "Où est-ce that one FINDS the 3 old, grey houses"
+    items = [(1, "the"), (2, "the old grey houses"), (3, ten)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, "the old grey houses"), (2, f"so {ten.lower()} here"), (3, "the")]
+    left = without_benchmark(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted(r.doc_id for r in left.collect()) == [1, 3]
+
+
 def test_counts_of_words_and_lines(documents, texts):
     flat = line_labelling.LineField(line_labelling.np.append(line_labelling.np.zeros(len(line_labelling.MEASURES)), 1.0),
                                     line_labelling.np.zeros((2, 2)))
