@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.llm.statistics import MEASURES, find, line_measures, word_counts
-from stayflow.llm.text import text_chunks
+from stayflow.llm.text import mix, text_chunks
 
 #: Labelled texts that the field learns from at most, chosen by hash, and the
-#: most lines of such a text.
+#: most consecutive lines of such a text.
 TRAINING_TEXTS, TRAINING_LINES = 5_000, 40
 #: Steps of the training and their size.
 STEPS, RATE = 150, 0.5
@@ -91,13 +91,14 @@ def fit(statistics: np.ndarray, labels: np.ndarray, filled: np.ndarray) -> LineF
 def train(documents: DataFrame, labels: DataFrame) -> LineField:
     """Learn from labelled texts (``doc_id, label``): the lines of those labelled
     1 are taken for content, of others for boilerplate. At most TRAINING_TEXTS
-    of them are used, and none with more than TRAINING_LINES lines, since long
-    texts would say little more. Without labels of both kinds every line is
-    content."""
+    of them are used, and of a text with more than TRAINING_LINES lines so many
+    consecutive ones, from a place chosen by hash. Without filled texts of both
+    labels every line is content."""
     known = labels.where("label in (0, 1)")
     counts = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    all_content = LineField(np.append(np.zeros(len(MEASURES)), 1.0), np.zeros((2, 2)))
     if len(counts) < 2:
-        return LineField(np.append(np.zeros(len(MEASURES)), 1.0), np.zeros((2, 2)))
+        return all_content
     # as many of either label, so that the rarer one counts
     share = F.when(F.col("label") == 1, TRAINING_TEXTS / 2 / counts[1]).otherwise(TRAINING_TEXTS / 2 / counts[0])
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
@@ -107,13 +108,18 @@ def train(documents: DataFrame, labels: DataFrame) -> LineField:
             found = find(texts)
             values = line_measures(texts, found).astype(np.float32)
             cuts = np.searchsorted(found.lines.owner, np.arange(len(texts) + 1))
-            few = np.flatnonzero((np.diff(cuts) > 0) & (np.diff(cuts) <= TRAINING_LINES))
-            yield pa.record_batch([pa.array(texts.column("label")[few].astype(np.int32)), pa.array(
-                [values[cuts[i]:cuts[i + 1]].tobytes() for i in few], pa.binary())], ["label", "lines"])
+            filled = np.flatnonzero(np.diff(cuts))
+            spare = np.maximum(np.diff(cuts) - TRAINING_LINES, 0).astype(np.uint64)
+            start = cuts[:-1] + (mix(texts.column("place").view(np.uint64)) % (spare + np.uint64(1))).astype(np.int64)
+            end = np.minimum(start + TRAINING_LINES, cuts[1:])
+            yield pa.record_batch([pa.array(texts.column("label")[filled].astype(np.int32)), pa.array(
+                [values[start[i]:end[i]].tobytes() for i in filled], pa.binary())], ["label", "lines"])
 
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    rows = texts.join(F.broadcast(chosen.select("doc_id", "label")), "doc_id").select("text", "label").mapInArrow(
-        run, "label int, lines binary").collect()
+    rows = texts.join(F.broadcast(chosen.select("doc_id", "label")), "doc_id").select(
+        "text", "label", F.xxhash64("doc_id").alias("place")).mapInArrow(run, "label int, lines binary").collect()
+    if len({row["label"] for row in rows}) < 2:
+        return all_content
     statistics = np.zeros((len(rows), TRAINING_LINES, len(MEASURES)))
     filled, marks = np.zeros((len(rows), TRAINING_LINES), bool), np.zeros((len(rows), TRAINING_LINES))
     for k, row in enumerate(rows):

@@ -259,6 +259,24 @@ def test_quality_is_learned(spark):
     assert {r.score for r in none} == {0.5}
 
 
+def test_lines_are_learned_from_long_texts(spark):
+    rnd = random.Random(6)
+
+    def text(good: bool, lines: int) -> str:
+        return "\n".join(" ".join("".join(rnd.choice("etaoinsh") for _ in range(5)) + ("" if good else "%% |")
+                                  for _ in range(12 if good else 2)) for _ in range(lines))
+
+    for good_lines, bad_lines in ((60, 60), (60, 10)):
+        rows = [(i, text(i % 2 > 0, good_lines if i % 2 else bad_lines)) for i in range(200)]
+        documents = spark.createDataFrame(rows, "doc_id long, text string")
+        labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, label int")
+        found = line_labelling.label_lines(documents, line_labelling.train(documents, labels)).collect()
+        assert {r.doc_id: r.mostly_content for r in found} == {i: i % 2 > 0 for i, _ in rows}
+    # no text of one label has any lines
+    blank = spark.createDataFrame([(i, t if i % 2 else "") for i, t in rows], "doc_id long, text string")
+    assert line_labelling.train(blank, labels).lines.tolist() == [0.0] * len(line_labelling.MEASURES) + [1.0]
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, label int")
     benchmark = spark.createDataFrame([], "item_id long, text string")
