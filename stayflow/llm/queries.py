@@ -4,13 +4,17 @@ this package, over the whole tables ``documents``, ``pages``, ``conversations``,
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.llm import chat_format, line_labelling
+from stayflow.llm.conversation_trie import prefix_trie
 from stayflow.llm.decontamination import contamination
 from stayflow.llm.license_scan import scan_licenses
 from stayflow.llm.near_duplicates import near_duplicates
@@ -96,6 +100,55 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         F.length("formatted").cast("long").alias("formatted_chars"))
 
 
+def _joined_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbouring ids of one node as one text, with the first of them."""
+    for batch in batches:
+        found: list[list] = []
+        for conv_id, depth, member in zip(*(c.to_pylist() for c in batch.columns)):
+            if found and found[-1][:2] == [conv_id, depth]:
+                found[-1][3].append(str(member))
+            else:
+                found.append([conv_id, depth, member, [str(member)]])
+        yield pa.record_batch([*(pa.array([f[i] for f in found], pa.int64()) for i in range(3)),
+                               pa.array([",".join(f[3]) for f in found], pa.string())], ["conv_id", "depth", "first", "ids"])
+
+
+def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of each node's texts, which follow one another, with commas between."""
+    node, digest = None, None
+    for batch in batches:
+        found = []
+        for conv_id, depth, ids in zip(*(c.to_pylist() for c in batch.columns)):
+            if node == (conv_id, depth):
+                digest.update(b",")
+            else:
+                if digest:
+                    found.append((*node, digest.hexdigest()))
+                node, digest = (conv_id, depth), hashlib.sha256()
+            digest.update(ids.encode())
+        yield _digest_rows(found)
+    yield _digest_rows([(*node, digest.hexdigest())] if digest else [])
+
+
+def _digest_rows(found: list[tuple[int, int, str]]) -> pa.RecordBatch:
+    kinds = {"conv_id": pa.int64(), "depth": pa.int64(), "ends_sha256": pa.string()}
+    return pa.record_batch([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds.values())], list(kinds))
+
+
+def trie_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """All nodes of the conversations' prefix trie, with a digest of the ids of those
+    that end there. Ids are joined in many tasks and read as a stream by one for
+    each node, so a node's ids never lie in memory together."""
+    nodes, ends = prefix_trie(turns, conversations)
+    joined = ends.select("conv_id", "depth", "member").orderBy("conv_id", "depth", "member").mapInArrow(
+        _joined_ids, "conv_id long, depth long, first long, ids string")
+    digests = joined.repartition("conv_id", "depth").sortWithinPartitions("conv_id", "depth", "first").select(
+        "conv_id", "depth", "ids").mapInArrow(_digests, "conv_id long, depth long, ends_sha256 string")
+    return nodes.join(digests, ["conv_id", "depth"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
+
+
 def judged_pages(spark: SparkSession, tables: str) -> DataFrame:
     """A verdict on every page's address, by rules or by a trained model."""
     return judge_urls(_table(spark, tables, "pages"), URL_RULES)
