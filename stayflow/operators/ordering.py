@@ -31,14 +31,15 @@ def running_totals(blocks: DataFrame, groups: list[str], values: dict[str, Colum
     Groups and values aren't null."""
     part = Window.partitionBy(*groups, "_block").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    sums = blocks.groupBy(*groups, "_block").agg(*(total(v).alias(f"_{name}") for name, v in values.items()))
+    sums = blocks.groupBy(*groups, "_block").agg(*(total(v).alias(f"_carried_{name}") for name, v in values.items()))
     # blocks after a group's first: fewer than there are blocks, as groups lie one after another
-    carried = sums.select(*groups, "_block", *(total(F.col(f"_{name}")).over(earlier).alias(f"_{name}") for name in values))
-    carried = carried.where(" or ".join(f"_{name} is not null" for name in values))
+    carried = sums.select(*groups, "_block", *(
+        total(F.col(f"_carried_{name}")).over(earlier).alias(f"_carried_{name}") for name in values))
+    carried = carried.where(" or ".join(f"_carried_{name} is not null" for name in values))
     within = blocks.select("*", *(total(v).over(part).alias(name) for name, v in values.items()))
     joined = within.join(F.broadcast(carried), [*groups, "_block"], "left")
     return joined.select(*blocks.columns, *(
-        F.coalesce(add(F.col(name), F.col(f"_{name}")), F.col(name)).alias(name) for name in values))
+        F.coalesce(add(F.col(name), F.col(f"_carried_{name}")), F.col(name)).alias(name) for name in values))
 
 
 def numbered(rows: DataFrame, groups: list[str], name: str, *order: Column | str) -> DataFrame:
