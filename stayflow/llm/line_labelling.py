@@ -8,87 +8,22 @@ together. Texts keep their place if enough of their words are content.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayflow.llm.chain_field import ChainField, decode, fit
 from stayflow.llm.statistics import MEASURES, find, line_measures, word_counts
 from stayflow.llm.text import mix, text_chunks
 
 #: Labelled texts that the field learns from at most, chosen by hash, and the
 #: most consecutive lines of such a text.
 TRAINING_TEXTS, TRAINING_LINES = 5_000, 40
-#: Steps of the training and their size.
-STEPS, RATE = 150, 0.5
 
 
-@dataclass
-class LineField:
-    """Weights of content against boilerplate: of a line's statistics (and a
-    constant), and of the four pairs of neighbouring labels."""
-
-    lines: np.ndarray
-    pairs: np.ndarray
-
-    def evidence(self, statistics: np.ndarray) -> np.ndarray:
-        return statistics @ self.lines[:-1] + self.lines[-1]
-
-
-def decode(evidence: list[float], pairs: np.ndarray) -> list[bool]:
-    """Viterbi: the likeliest labels of a text's lines, True for content."""
-    (bb, bc), (cb, cc) = pairs.tolist()
-    boilerplate, content, back = 0.0, 0.0, []
-    for k, line in enumerate(evidence):
-        if k:
-            from_b, from_c = boilerplate + bb >= content + cb, boilerplate + bc > content + cc
-            back.append((not from_b, not from_c))
-            boilerplate, content = (boilerplate + bb if from_b else content + cb,
-                                    boilerplate + bc if from_c else content + cc)
-        content += line
-    label = content >= boilerplate
-    out = [label]
-    for step in reversed(back):
-        label = step[label]
-        out.append(label)
-    return out[::-1] if evidence else []
-
-
-def fit(statistics: np.ndarray, labels: np.ndarray, filled: np.ndarray) -> LineField:
-    """Maximum likelihood by gradient steps. ``statistics`` are texts by lines by
-    measures, ``labels`` (1 for content) and ``filled`` texts by lines."""
-    n, length, width = statistics.shape
-    x = np.concatenate([statistics, np.ones((n, length, 1))], axis=2) * filled[:, :, None]
-    field = LineField(np.zeros(width + 1), np.zeros((2, 2)))
-    both = (filled[:, 1:] * filled[:, :-1]).astype(float)
-    seen_pairs = np.array([[np.sum(both * (labels[:, :-1] == a) * (labels[:, 1:] == b)) for b in (0, 1)] for a in (0, 1)])
-    speed_lines, speed_pairs = np.full(width + 1, 1e-8), np.full((2, 2), 1e-8)
-    for _ in range(STEPS):
-        score = np.stack([np.zeros((n, length)), x @ field.lines], axis=2)
-        ahead, behind = np.zeros((n, length, 2)), np.zeros((n, length, 2))
-        ahead[:, 0] = score[:, 0]
-        for t in range(1, length):
-            step = np.logaddexp.reduce(ahead[:, t - 1, :, None] + field.pairs, axis=1) + score[:, t]
-            ahead[:, t] = np.where(filled[:, t, None], step, ahead[:, t - 1])
-        for t in range(length - 2, -1, -1):
-            step = np.logaddexp.reduce(field.pairs + (score[:, t + 1] + behind[:, t + 1])[:, None, :], axis=2)
-            behind[:, t] = np.where(filled[:, t + 1, None], step, 0)
-        whole = np.logaddexp.reduce(ahead[:, -1], axis=1)
-        content = np.exp(ahead[:, :, 1] + behind[:, :, 1] - whole[:, None]) * filled
-        pairs = np.exp(ahead[:, :-1, :, None] + field.pairs + (score[:, 1:] + behind[:, 1:])[:, :, None, :]
-                       - whole[:, None, None, None]) * both[:, :, None, None]
-        up_lines = np.einsum("nt,ntk->k", labels * filled - content, x) / n - 1e-3 * field.lines
-        up_pairs = (seen_pairs - pairs.sum(axis=(0, 1))) / n - 1e-3 * field.pairs
-        speed_lines += up_lines**2
-        speed_pairs += up_pairs**2
-        field.lines += RATE * up_lines / np.sqrt(speed_lines)
-        field.pairs += RATE * up_pairs / np.sqrt(speed_pairs)
-    return field
-
-
-def train(documents: DataFrame, labels: DataFrame) -> LineField:
+def train(documents: DataFrame, labels: DataFrame) -> ChainField:
     """Learn from labelled texts (``doc_id, label``): the lines of those labelled
     1 are taken for content, of others for boilerplate. At most TRAINING_TEXTS
     of them are used, and of a text with more than TRAINING_LINES lines so many
@@ -96,7 +31,7 @@ def train(documents: DataFrame, labels: DataFrame) -> LineField:
     labels every line is content."""
     known = labels.where("label in (0, 1)")
     counts = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    all_content = LineField(np.append(np.zeros(len(MEASURES)), 1.0), np.zeros((2, 2)))
+    all_content = ChainField(np.append(np.zeros(len(MEASURES)), 1.0), np.zeros((2, 2)))
     if len(counts) < 2:
         return all_content
     # as many of either label, so that the rarer one counts
@@ -128,7 +63,7 @@ def train(documents: DataFrame, labels: DataFrame) -> LineField:
     return fit(statistics, marks, filled)
 
 
-def label_lines(documents: DataFrame, field: LineField, least_content: float = 0.5) -> DataFrame:
+def label_lines(documents: DataFrame, field: ChainField, least_content: float = 0.5) -> DataFrame:
     """Counts and the content share of every whole text: ``doc_id, n_words,
     word_chars, n_symbols, n_dup_lines, n_repeat_words, n_lines,
     content_share, mostly_content``.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stayflow.llm import chat_format, line_labelling
 from stayflow.llm.conversation_trie import prefix_trie
 from stayflow.llm.decontamination import contamination
+from stayflow.llm.html_text import extract_text
 from stayflow.llm.license_scan import scan_licenses
 from stayflow.llm.near_duplicates import near_duplicates
 from stayflow.llm.quality_classifier import quality_scores
@@ -154,6 +155,11 @@ def judged_pages(spark: SparkSession, tables: str) -> DataFrame:
     return judge_urls(_table(spark, tables, "pages"), URL_RULES)
 
 
+def text_of_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_text(_table(spark, tables, "pages"))
+
+
 def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document lie in passages of ten words or more that
     the benchmark has as well, and of which items."""

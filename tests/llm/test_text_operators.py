@@ -185,8 +185,8 @@ def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
 
 
 def test_counts_of_words_and_lines(documents, texts):
-    flat = line_labelling.LineField(line_labelling.np.append(line_labelling.np.zeros(len(line_labelling.MEASURES)), 1.0),
-                                    line_labelling.np.zeros((2, 2)))
+    flat = line_labelling.ChainField(line_labelling.np.append(line_labelling.np.zeros(len(line_labelling.MEASURES)), 1.0),
+                                     line_labelling.np.zeros((2, 2)))
     found = {r.doc_id: r for r in line_labelling.label_lines(documents, flat).collect()}
     for i, t in texts.items():
         w = re.findall(SPACED, t or "")
@@ -274,7 +274,7 @@ def test_lines_are_learned_from_long_texts(spark):
         assert {r.doc_id: r.mostly_content for r in found} == {i: i % 2 > 0 for i, _ in rows}
     # no text of one label has any lines
     blank = spark.createDataFrame([(i, t if i % 2 else "") for i, t in rows], "doc_id long, text string")
-    assert line_labelling.train(blank, labels).lines.tolist() == [0.0] * len(line_labelling.MEASURES) + [1.0]
+    assert line_labelling.train(blank, labels).items.tolist() == [0.0] * len(line_labelling.MEASURES) + [1.0]
 
 
 def test_empty_tables(spark, empty):
