@@ -218,7 +218,9 @@ def name_variants(episodes: DataFrame) -> DataFrame:
 def identifier_crosscheck(episodes: DataFrame) -> DataFrame:
     """Per patient: distinct episodes, second identifiers, birth dates, sexes and
     surnames (trimmed, case-folded); patients where any of the four exceeds one."""
-    surname = F.lower(trim_blanks("surname"))
+    # upper case first, so that letters with a longer upper-case form fold as well; the
+    # replacement changes nothing, but without it the optimizer would drop upper case
+    surname = F.lower(F.regexp_replace(F.upper(trim_blanks("surname")), "^$", ""))
     agg = episodes.groupBy("link_no").agg(
         F.count_distinct("uri").alias("n_episodes"),
         F.count_distinct("upi_number").alias("n_upi"),

@@ -203,20 +203,23 @@ def episode_stay_counts(episodes: DataFrame, cohort: Cohort) -> DataFrame:
     )
 
 
-def episode_stay_counts_by_stay_match(episodes: DataFrame, cohort: Cohort) -> DataFrame:
+def episodes_by_stay_match(episodes: DataFrame, cohort: Cohort) -> DataFrame:
     """Episodes on ``cohort``'s date basis (and sex test) whose stay has an
-    episode passing the full cohort test (whatever that episode's sex); distinct
-    stays counted by each kept episode's admission year. Episodes with a null
-    marker never count, as they match no stay.
+    episode passing the full cohort test (whatever that episode's sex). Episodes
+    with a null marker never count, as they match no stay.
 
     Both the qualifying and the kept episodes pass the date test, so it is
     applied first, at the scan. The qualifying stays' keys then select the
-    kept episodes through a semi-join on the stay key, and the distinct count
-    runs on the cohort's episodes only.
+    kept episodes through a semi-join on the stay key.
     """
     dated = episodes.where(cohort.date_test())
-    kept = episodes_of_qualifying_stays(dated, dated.where(cohort.code_test())).where(cohort.sex_test())
-    return kept.groupBy(year_of("admission_date").alias("year")).agg(
+    return episodes_of_qualifying_stays(dated, dated.where(cohort.code_test())).where(cohort.sex_test())
+
+
+def episode_stay_counts_by_stay_match(episodes: DataFrame, cohort: Cohort) -> DataFrame:
+    """Distinct stays among the episodes of ``episodes_by_stay_match``, by each
+    episode's admission year: ``year, n_stays``."""
+    return episodes_by_stay_match(episodes, cohort).groupBy(year_of("admission_date").alias("year")).agg(
         F.count_distinct(F.struct(*STAY_KEY)).alias("n_stays"))
 
 
