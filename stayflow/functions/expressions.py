@@ -74,10 +74,15 @@ def written_date(text: str) -> Column:
     return F.to_date(F.lit(text), "d MMMM yyyy")
 
 
-def in_period(c: Column | str, period: tuple[dt.date, dt.date] = STUDY_PERIOD) -> Column:
+def day(value: dt.date | str) -> Column:
+    """A date, or one written out in words, as a date column."""
+    return written_date(value) if isinstance(value, str) else F.lit(value)
+
+
+def in_period(c: Column | str, period: tuple[dt.date | str, dt.date | str] = STUDY_PERIOD) -> Column:
     """Date within ``period``, both ends included; null is never in it."""
     col = F.col(c) if isinstance(c, str) else c
-    return col.between(F.lit(period[0]), F.lit(period[1]))
+    return col.between(day(period[0]), day(period[1]))
 
 
 def any_matches(columns: list[str], pattern: str) -> Column:

@@ -31,6 +31,7 @@ from stayflow.functions.expressions import (
     CANCER_C5_PATTERN,
     STUDY_PERIOD,
     any_matches,
+    day,
     in_period,
     order_key,
     stay_id,
@@ -49,11 +50,12 @@ _LITERAL_ALTERNATION = re.compile(r"[A-Za-z0-9]+(\|[A-Za-z0-9]+)*")
 @dataclass(frozen=True)
 class Cohort:
     """A cohort definition: ``pattern`` (unanchored, case-sensitive regex on
-    stored text) tested on ``slots``, dates on ``basis`` within ``period``."""
+    stored text) tested on ``slots``, dates on ``basis`` within ``period``, whose
+    ends can be written out (``1 April 1997``)."""
 
     pattern: str
     slots: tuple[str, ...] = ("main_condition",)
-    period: tuple[dt.date, dt.date] = STUDY_PERIOD
+    period: tuple[dt.date | str, dt.date | str] = STUDY_PERIOD
     basis: str = "admission"
     exclude_sex9: bool = False
 
@@ -72,7 +74,7 @@ class Cohort:
             return F.lit(True)
         if self.basis == "overlap":
             # An open stay (no discharge) overlaps from its admission on.
-            lo, hi = F.lit(self.period[0]), F.lit(self.period[1])
+            lo, hi = day(self.period[0]), day(self.period[1])
             return (F.col("admission_date") <= hi) & (
                 F.col("discharge_date").isNull() | (F.col("discharge_date") >= lo))
         adm, dis = in_period("admission_date", self.period), in_period("discharge_date", self.period)
@@ -82,9 +84,9 @@ class Cohort:
         """What the date test of a stay implies for each of its episodes: none is
         admitted before the stay, or discharged after it."""
         if self.basis == "admission":
-            return F.col("admission_date") >= F.lit(self.period[0])
+            return F.col("admission_date") >= day(self.period[0])
         if self.basis == "discharge":
-            return F.col("discharge_date").isNull() | (F.col("discharge_date") <= F.lit(self.period[1]))
+            return F.col("discharge_date").isNull() | (F.col("discharge_date") <= day(self.period[1]))
         return F.lit(True)
 
     def sex_test(self) -> Column:

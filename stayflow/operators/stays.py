@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from stayflow.functions.expressions import HISTORY_SEPARATOR, history, order_key, stay_id
 from stayflow.schema import DIAGNOSIS_SLOTS, EPISODE_ORDER, PROCEDURE_SLOTS, STAY_KEY, require_columns
+from stayflow.sources.storage import materialise
 
 
 def _default_firsts() -> dict[str, str]:
@@ -168,10 +169,29 @@ def code_history(episodes: DataFrame, column: str = "main_condition", max_episod
     )
 
 
-def cap_by_uri(episodes: DataFrame, n: int) -> DataFrame:
-    """The ``n`` distinct episodes with the smallest ``uri``: a repeatable cap.
+def _smallest_bound(values: DataFrame, n: int, ranges: int = 1000) -> int | None:
+    """The ``n``-th smallest of distinct whole numbers, or the largest if there are
+    fewer: counts by range narrow it down, to a thousandth each time."""
+    column = F.col(values.columns[0])
+    low, high, count = values.agg(F.min(column), F.max(column), F.count(column)).first()
+    if count <= n:
+        return high
+    while low < high:
+        width = -(-(high - low + 1) // ranges)
+        # counts of at most ``ranges`` ranges
+        counts = values.where(column.between(low, high)).groupBy(F.floor((column - low) / F.lit(width)).alias("k")).count()
+        for k, found in sorted(tuple(r) for r in counts.collect()):
+            if found >= n:
+                break
+            n -= found
+        low, high = low + k * width, min(high, low + (k + 1) * width - 1)
+    return low
 
-    Runs as a distributed top-k (each partition keeps its n smallest, then one
-    merge of at most n rows per partition), so only ``n`` rows reach one task.
-    """
-    return distinct_episodes(episodes).orderBy("uri").limit(n)
+
+def cap_by_uri(episodes: DataFrame, n: int) -> DataFrame:
+    """The ``n`` distinct episodes with the smallest ``uri``: a repeatable cap. The
+    largest of these is found first, and then no row moves to one task for the cap."""
+    if n <= 0:
+        return episodes.limit(0)
+    bound = _smallest_bound(materialise(episodes.select("uri").distinct()), n)
+    return distinct_episodes(episodes.where(F.col("uri") <= F.lit(bound)))

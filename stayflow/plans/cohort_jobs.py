@@ -72,12 +72,13 @@ def cohort_counts(
     base_dir: str,
     pattern: str = CANCER_C5_PATTERN,
     slots: tuple[str, ...] = ("main_condition",),
-    period: tuple[dt.date, dt.date] = STUDY_PERIOD,
+    period: tuple[dt.date | str, dt.date | str] = STUDY_PERIOD,
     basis: str = "admission",
     exclude_sex9: bool = False,
     grain: str = "stay",
 ) -> DataFrame:
-    """General cohort count by admission year at stay or episode grain."""
+    """General cohort count by admission year at stay or episode grain. The period's ends
+    are dates, or dates written out like ``1 April 1997``."""
     cohort = C.Cohort(pattern, tuple(slots), period, basis, exclude_sex9)
     episodes = read_episodes(spark, base_dir)
     if grain == "stay":

@@ -11,9 +11,14 @@ the latest published version of each episode and stay.
 - A change decides its episode's state if its ``change_id`` is larger than that
   of the state so far. Late, repeated and replayed changes thus need no care:
   what they would bring is either new or already there.
+- Rows are laid out by key: ``episodes`` by patient, ``stays`` by stay, and
+  ``places``, which tells the stay of each episode, by episode. A batch reads only
+  the parts that can hold its keys. An episode that leaves a part stays there as
+  deleted, so that each part is right by itself.
 - Deleted episodes and stays left without episodes stay as markers.
-- What a batch writes is in proportion to the stays it changes. ``compact``
-  writes all current versions anew, so that readers need fewer of them.
+- What a batch writes is in proportion to the stays it changes. After every
+  ``compact_every`` batches all current versions are written anew, with the counts
+  and the history since the last time, so that readers need few folders.
 - Batches are numbered in the order they are applied. The versions of a stay are
   its history.
 """
@@ -23,7 +28,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.functions.expressions import stay_id
@@ -35,19 +40,26 @@ from stayflow.sources.storage import materialise, path_exists, remove_path
 
 STAY_KEY = ["link_no", "cis_marker"]
 _PUBLISHED = "version long, batch string, folder string, full boolean, last_change_id long"
+#: The column that each table is laid out by.
+LAYOUT = {"episodes": "link_no", "places": "uri", "stays": "admission_id"}
 
 
 class StayStore:
     """A stay table kept current from the change feed, stored under ``root``.
-    One writer at a time; any number of readers."""
+    One writer at a time; any number of readers. ``parts`` says how finely tables are
+    laid out by key, and stays the same for the life of a store."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, parts: int = 16, compact_every: int = 50):
+        self.spark, self.root, self.parts, self.compact_every = spark, root.rstrip("/"), parts, compact_every
         self.made_here = False
 
     def path(self, *names: str) -> str:
         return posixpath.join(self.root, *names)
 
+    def folder(self, table: str, batch: str) -> str:
+        """Where a batch's rows of a table are."""
+        return self.path(table, f"batch={batch}")
+
     # Reading ------------------------------------------------------------
 
     def published(self) -> list:
@@ -60,15 +72,30 @@ class StayStore:
         """Largest change_id applied so far (0 before any change)."""
         return max((e.last_change_id for e in self.published()), default=0)
 
-    def _versions(self, name: str) -> DataFrame:
-        """Versions written since the last full set, which is included."""
+    def _read(self, table: str, entries: list) -> DataFrame:
+        return self.spark.read.option("basePath", self.path(table)).parquet(
+            *(self.folder(table, e.folder) for e in entries)).drop("batch")
+
+    def _recent(self) -> list:
+        """Entries since the last full one, which is included."""
         entries = self.published()
-        start = max(k for k, e in enumerate(entries) if e.full)
-        return self.spark.read.parquet(*(self.path(e.folder, name) for e in entries[start:]))
+        return entries[max(k for k, e in enumerate(entries) if e.full):]
+
+    def _versions(self, table: str, keys: DataFrame | None = None) -> DataFrame:
+        """Versions written since the last full set, which is included; with ``keys``,
+        only of the parts that can hold them."""
+        found = self._read(table, self._recent())
+        if keys is None:
+            return found
+        parts = [r[0] for r in keys.select(self._part(LAYOUT[table])).distinct().collect()]  # at most self.parts
+        return found.where(F.col("part").isin(parts))
+
+    def _part(self, column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(self.parts)).cast("int").alias("part")
 
     def episodes(self) -> DataFrame:
         """The merged episodes."""
-        return _latest(self._versions("episodes"), ["uri"], "_change_id").where("not _deleted").select(*EPISODE_COLUMNS)
+        return _latest(self._versions("episodes"), ["uri", "part"], "_change_id").where("not _deleted").select(*EPISODE_COLUMNS)
 
     def stays(self) -> DataFrame:
         """The current stay table with its 26 columns."""
@@ -76,12 +103,16 @@ class StayStore:
 
     def counts(self) -> DataFrame:
         """Current alcohol-cohort stays per admission year, years with none left out."""
-        moves = self.spark.read.parquet(*(self.path(e.folder, "counts") for e in self.published() if not _compacted(e)))
-        return moves.groupBy("year").agg(F.sum("n_stays").alias("n_stays")).where("n_stays > 0")
+        return self._versions("counts").groupBy("year").agg(F.sum("n_stays").alias("n_stays")).where("n_stays > 0")
 
     def history(self) -> DataFrame:
         """Every version of every stay; ``version`` 0 is the initial table."""
-        return self.spark.read.parquet(*(self.path(e.folder, "stays") for e in self.published() if not _compacted(e)))
+        compacted = [e for e in self.published() if _compacted(e)]
+        news = [e for e in self._recent() if not _compacted(e)]
+        if not compacted:
+            return self._read("stays", news).drop("part")
+        past = self._read("history", compacted)
+        return past.unionByName(self._read("stays", news).drop("part")) if news else past
 
     # Writing ------------------------------------------------------------
 
@@ -89,18 +120,25 @@ class StayStore:
         self.spark.createDataFrame([(version, batch, folder, full, last_change_id)], _PUBLISHED).coalesce(
             1).write.mode("append").parquet(self.path("published"))
 
+    def _write(self, table: str, batch: str, rows: DataFrame) -> None:
+        """Write a table of a batch, with its ``part`` if it has none yet."""
+        if "part" not in rows.columns:
+            rows = rows.withColumn("part", self._part(LAYOUT[table]))
+        rows.hint("rebalance", "part").write.partitionBy("part").parquet(self.folder(table, batch))
+
     def initialise(self, episodes: DataFrame) -> None:
         """Store the state built from a full extract. ``root`` must be new."""
         if self.published():
             raise ValueError(f"{self.root} already holds a stay table")
         self.made_here = not path_exists(self.spark, self.root)
         folder = f"initial-{uuid.uuid4().hex}"
-        episodes.select(*EPISODE_COLUMNS, F.lit(-1).cast("long").alias("_change_id"), F.lit(False).alias(
-            "_deleted")).dropDuplicates(["uri"]).write.parquet(self.path(folder, "episodes"))
-        build_stays(self.spark.read.parquet(self.path(folder, "episodes"))).select(
-            *STAY_COLUMNS, F.lit(0).cast("long").alias("version"), F.lit(False).alias("deleted")
-        ).write.parquet(self.path(folder, "stays"))
-        _cohort(self.spark.read.parquet(self.path(folder, "stays")), 1).write.parquet(self.path(folder, "counts"))
+        self._write("episodes", folder, episodes.select(
+            *EPISODE_COLUMNS, F.lit(-1).cast("long").alias("_change_id"), F.lit(False).alias("_deleted")).dropDuplicates(["uri"]))
+        stored = self.spark.read.parquet(self.folder("episodes", folder))
+        self._write("places", folder, stored.select("uri", *STAY_KEY, "_change_id", "_deleted"))
+        self._write("stays", folder, build_stays(stored).select(
+            *STAY_COLUMNS, F.lit(0).cast("long").alias("version"), F.lit(False).alias("deleted")))
+        _cohort(self.spark.read.parquet(self.folder("stays", folder)), 1).write.parquet(self.folder("counts", folder))
         self._publish(0, "initial", folder, True, 0)
 
     def apply(self, changes: DataFrame, batch: str | None = None) -> int:
@@ -109,10 +147,10 @@ class StayStore:
         entries = self.published()
         if batch is not None and any(e.batch == batch for e in entries):
             return 0
-        states = self._versions("episodes")
-        latest = latest_changes(changes)
-        before = _latest(states.join(latest.select("uri"), "uri", "left_semi"), ["uri"], "_change_id").select(
-            "uri", F.col("_change_id").alias("_old_change"), *(F.col(c).alias(f"_old_{c}") for c in STAY_KEY))
+        latest = materialise(latest_changes(changes))
+        before = _latest(self._versions("places", latest).join(latest.select("uri"), "uri", "left_semi"), ["uri"], "_change_id").select(
+            "uri", F.col("_change_id").alias("_old_change"), F.col("_deleted").alias("_old_deleted"),
+            *(F.col(c).alias(f"_old_{c}") for c in STAY_KEY))
         winners = materialise(latest.join(before, "uri", "left").where("_old_change is null or change_id > _old_change"))
         n, top = winners.agg(F.count(F.lit(1)), F.max("change_id")).first()
         if n == 0:
@@ -120,39 +158,52 @@ class StayStore:
         version, folder = entries[-1].version + 1, f"batch-{uuid.uuid4().hex}"
 
         images = change_images(winners).select(*EPISODE_COLUMNS)
-        gone = winners.where("change_type = 'delete'").select(*(
-            F.col(f.name) if f.name in ("uri", *STAY_KEY) else F.lit(None).cast(f.dataType).alias(f.name)
-            for f in images.schema))
-        written = images.withColumn("_deleted", F.lit(False)).unionByName(gone.withColumn("_deleted", F.lit(True)))
-        written.join(winners.select("uri", F.col("change_id").alias("_change_id")), "uri").select(
-            *states.columns).write.parquet(self.path(folder, "episodes"))
+        change = winners.select("uri", F.col("change_id").alias("_change_id"))
+        here = images.join(change, "uri").withColumn("_deleted", F.lit(False)).withColumn("part", self._part("link_no"))
+        # where an episode was before, it is deleted now, unless its new version lies there as well
+        old = winners.where("not _old_deleted").withColumn("part", self._part("_old_link_no")).where(
+            (F.col("change_type") == "delete") | (F.col("part") != self._part("link_no")))
+        left = old.select(*(F.col(f"_old_{f.name}").alias(f.name) if f.name in STAY_KEY else F.col("uri") if f.name == "uri" else F.lit(
+            None).cast(f.dataType).alias(f.name) for f in images.schema), F.col("change_id").alias("_change_id"),
+            F.lit(True).alias("_deleted"), "part")
+        self._write("episodes", folder, here.unionByName(left))
+        self._write("places", folder, winners.select("uri", *STAY_KEY, F.col("change_id").alias("_change_id"), (
+            F.col("change_type") == "delete").alias("_deleted")))
 
         # the stays that the changed episodes are in now, and those they were in
         touched = materialise(winners.select(*STAY_KEY).unionByName(winners.where("_old_change is not null").select(
             *(F.col(f"_old_{c}").alias(c) for c in STAY_KEY))).distinct())
         # an episode belongs where its latest version says, whatever older ones say
+        states = self._versions("episodes", touched)
         uris = _in_stays(states, touched).select("uri").distinct().join(winners.select("uri"), "uri", "left_anti")
-        others = _in_stays(_latest(states.join(uris, "uri", "left_semi"), ["uri"], "_change_id").where("not _deleted"), touched)
-        rebuilt = build_stays(others.select(*EPISODE_COLUMNS).unionByName(images)).select(*STAY_COLUMNS)
-        rebuilt = materialise(rebuilt)
-        ids = touched.select(stay_id().alias("admission_id")).distinct()
-        old = _latest(self._versions("stays").join(ids, "admission_id", "left_semi"), ["admission_id"], "version")
+        others = _in_stays(_latest(states.join(uris, "uri", "left_semi"), ["uri", "part"], "_change_id").where("not _deleted"), touched)
+        rebuilt = materialise(build_stays(others.select(*EPISODE_COLUMNS).unionByName(images)).select(*STAY_COLUMNS))
+        ids = materialise(touched.select(stay_id().alias("admission_id")).distinct())
+        old = _latest(self._versions("stays", ids).join(ids, "admission_id", "left_semi"), ["admission_id"], "version")
         emptied = old.where("not deleted").join(rebuilt.select("admission_id"), "admission_id", "left_anti").select(
             *(F.col(f.name) if f.name == "admission_id" else F.lit(None).cast(f.dataType).alias(f.name)
               for f in rebuilt.schema), F.lit(True).alias("deleted"))
-        rebuilt.withColumn("deleted", F.lit(False)).unionByName(emptied).select(
-            *STAY_COLUMNS, F.lit(version).cast("long").alias("version"), "deleted").write.parquet(self.path(folder, "stays"))
-        _cohort(rebuilt, 1).unionByName(_cohort(old.where("not deleted"), -1)).write.parquet(self.path(folder, "counts"))
+        self._write("stays", folder, rebuilt.withColumn("deleted", F.lit(False)).unionByName(emptied).select(
+            *STAY_COLUMNS, F.lit(version).cast("long").alias("version"), "deleted"))
+        _cohort(rebuilt, 1).unionByName(_cohort(old.where("not deleted"), -1)).write.parquet(self.folder("counts", folder))
         self._publish(version, batch or folder, folder, False, int(top))
+        if len(self._recent()) > self.compact_every:
+            self.compact()
         return n
 
     def compact(self) -> None:
-        """Write all current versions to one new folder, for faster reading. The
-        history and the counts keep using the batches' own folders."""
-        last, folder = self.published()[-1], f"compacted-{uuid.uuid4().hex}"
-        _latest(self._versions("episodes"), ["uri"], "_change_id").write.parquet(self.path(folder, "episodes"))
-        _latest(self._versions("stays"), ["admission_id"], "version").write.parquet(self.path(folder, "stays"))
-        self._publish(last.version, folder, folder, True, last.last_change_id)
+        """Write all current versions to one new folder, for faster reading, and with
+        them the counts and all versions of stays since the last time."""
+        recent, folder = self._recent(), f"compacted-{uuid.uuid4().hex}"
+        news = [e for e in recent if not _compacted(e)]
+        if not news:
+            return
+        for table, key, order in (("episodes", ["uri", "part"], "_change_id"), ("places", ["uri"], "_change_id"),
+                                  ("stays", ["admission_id"], "version")):
+            self._write(table, folder, _latest(self._versions(table), key, order))
+        self._read("stays", news).drop("part").write.parquet(self.folder("history", folder))
+        self.counts().write.parquet(self.folder("counts", folder))
+        self._publish(recent[-1].version, folder, folder, True, recent[-1].last_change_id)
 
     def remove(self) -> None:
         """Delete the store, if this object made it."""

@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir, rows_of_spark
 from stayflow.operators import cohorts as C
 from stayflow.operators.audits import identifier_cardinality
 from stayflow.operators.stays import STAY_COLUMNS, build_stays
@@ -180,3 +181,21 @@ def test_cohort_laws_on_the_test_tables(spark):
     either_end = stay_jobs.stays_cancer_either_end(spark, base).first()["n_stays"]
     overlapping = stay_jobs.stays_overlapping_period(spark, base).first()["n_stays"]
     assert admitted <= either_end <= overlapping
+
+
+def test_cohort_period_written_out(spark):
+    from stayflow.plans.cohort_jobs import cohort_counts
+
+    base, words = data_dir("sf0.01"), ("1 April 1997", "31 March 2006")
+    for grain in ("stay", "episode"):
+        found = rows_of_spark(cohort_counts(spark, base, period=words, grain=grain))
+        assert found and found == rows_of_spark(cohort_counts(spark, base, grain=grain))
+
+
+@pytest.mark.parametrize("n", [0, 1, 7, 399, 400, 1000])
+def test_cap_takes_the_smallest_ids(spark, n):
+    from stayflow.operators.stays import cap_by_uri
+
+    ids = [(i * i * 7919) - 5000 for i in range(400)]
+    made_up = spark.createDataFrame([(i, "x") for i in ids + ids[:50]], "uri long, sex string")
+    assert sorted(r.uri for r in cap_by_uri(made_up, n).collect()) == sorted(ids)[:n]

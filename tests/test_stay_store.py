@@ -73,7 +73,7 @@ def test_everything_deleted_and_moved(episodes, store):
     assert store.stays().count() == store.episodes().count() == store.counts().count() == 0
 
 
-@pytest.mark.parametrize("write", ["episodes", "stays", "counts", "published"])
+@pytest.mark.parametrize("write", ["episodes", "places", "stays", "counts", "published"])
 def test_stop_between_writes(monkeypatch, episodes, store, write):
     """A stop just before any of a batch's writes leaves the table as it was;
     the batch can then be applied again."""
@@ -83,7 +83,7 @@ def test_stop_between_writes(monkeypatch, episodes, store, write):
     before, real = rows_of_spark(store.stays()), DataFrameWriter.parquet
 
     def stop(self, path, *args, **more):
-        if path.endswith(write):
+        if f"/{write}/batch=" in path or path.endswith(f"/{write}"):
             raise KeyboardInterrupt(write)
         return real(self, path, *args, **more)
 
@@ -101,6 +101,33 @@ def test_written_rows_follow_the_change(spark, episodes, store):
     one = changes(episodes.limit(1), change_id="5000000000L", change_type="'update'", sex="'1'")
     store.apply(one)
     entry = store.published()[-1]
-    assert spark.read.parquet(store.path(entry.folder, "episodes")).count() == 1
-    assert spark.read.parquet(store.path(entry.folder, "stays")).count() == 1
+    assert spark.read.parquet(store.folder("episodes", entry.folder)).count() == 1
+    assert spark.read.parquet(store.folder("stays", entry.folder)).count() == 1
     assert store.last_change_id() == 5_000_000_000
+
+
+def test_a_batch_reads_only_its_parts(episodes, store):
+    """One changed patient lies in one part of each table, and the others aren't read."""
+    keys = episodes.limit(1).select("uri", "link_no")
+    for table in ("episodes", "places"):
+        every, some = store._versions(table), store._versions(table, keys)
+        assert 0 < len(some.inputFiles()) and some.select("part").distinct().count() == 1 < every.select("part").distinct().count()
+        assert "PartitionFilters: [isnotnull(part" in some._jdf.queryExecution().toString()
+
+
+def test_many_batches_read_few_folders(spark, episodes):
+    """The store compacts itself; episodes move between patients meanwhile."""
+    store = StayStore(spark, os.path.join(tempfile.mkdtemp(prefix="stays-"), "store"), parts=4, compact_every=2)
+    store.initialise(episodes)
+    feeds, tables = [], [rows_of_spark(store.stays())]
+    for k in range(5):
+        feeds.append(changes(episodes.where(f"uri % 4 = {k % 4}"), change_id=f"{k + 1} * 1000000000L + uri", change_type="'update'",
+                             link_no=f"link_no + {k % 2}"))
+        store.apply(feeds[-1])
+        tables.append(rows_of_spark(store.stays()))
+        assert tables[-1] == current(episodes, *feeds)
+        assert len(store._recent()) <= 2
+    assert [rows_of_spark(stays_as_of(store.history(), v)) for v in range(6)] == tables
+    assert rows_of_spark(store.counts()) == rows_of_spark(
+        cohorts.stay_counts(store.stays(), cohorts.ALCOHOL_DISCHARGED).select("year", "n_stays"))
+    assert rows_of_spark(store.episodes().select("uri")) == rows_of_spark(episodes.select("uri").distinct())
