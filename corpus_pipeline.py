@@ -4,7 +4,7 @@ Documents of low quality go, near duplicates are reduced to one, passages that a
 earlier document has are cut out, documents with benchmark passages go, and the
 rest is packed. Every stage takes and returns the columns of ``documents``, but
 the last, which returns the pieces of the packed sequences. ``doc_id`` is unique;
-rows without one are dropped.
+rows without one are dropped. ``n_chars`` is kept right if there is such a column.
 """
 
 from __future__ import annotations
@@ -45,12 +45,13 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     left of a character cut in two goes as well, and so do documents of which
     nothing is left; texts that were null or empty before stay."""
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    changed = remove_repeats(docs, length=100).where(F.size("removed") > 0).select(
-        "doc_id", whole.alias("rest"), F.lit(True).alias("cut"))
-    joined = docs.join(changed, "doc_id", "left").where("cut is null or rest != ''")
-    return joined.withColumn("text", F.when(F.col("cut"), F.col("rest")).otherwise(F.col("text"))).withColumn(
-        "n_chars", F.when(F.col("cut"), F.length("rest")).otherwise(F.col("n_chars")).cast(
-            docs.schema["n_chars"].dataType)).select(docs.columns)
+    rest = "rest" + "_" * max(map(len, docs.columns))  # longer than any column of the documents
+    changed = remove_repeats(docs, length=100).where(F.size("removed") > 0).select("doc_id", whole.alias(rest))
+    joined = docs.join(changed, "doc_id", "left").where(F.col(rest).isNull() | (F.col(rest) != ""))
+    new = {"text": F.coalesce(rest, "text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.coalesce(F.length(rest), "n_chars").cast(docs.schema["n_chars"].dataType)
+    return joined.select(*(new.get(c, F.col(c)).alias(c) for c in docs.columns))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
