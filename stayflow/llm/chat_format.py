@@ -17,6 +17,9 @@ TURN_START, TURN_END, ROLE_BREAK = "<|im_start|>", "<|im_end|>", "<|nl|>"
 #: audio, pages of a document.
 TOKENS_PER_UNIT = {"image": 256, "audio": 25, "document": 1024}
 
+#: Private characters that mark placeholders until the text around them is escaped.
+_MARK, _MARKED, _OPEN, _CLOSE = "\ue000", "\ue000\ue001", "\ue000\ue002", "\ue000\ue003"
+
 PARTS = "array<struct<kind:string,text:string,reference:string,units:bigint>>"
 
 
@@ -38,10 +41,20 @@ def text_part(text: str) -> Column:
 
 def flatten_parts(parts: str) -> Column:
     """The text of a turn: text parts escaped, others as placeholders such as
-    ``<|image|>``, in order. Parts of unknown kind are placeholders as well."""
-    return F.coalesce(F.array_join(F.transform(parts, lambda p: F.when(
-        F.coalesce(p["kind"], F.lit("text")) == "text", escape(F.coalesce(p["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), p["kind"], F.lit("|>")))), ""), F.lit(""))
+    ``<|image|>``, in order. Neighbouring text parts are escaped as one text, as a
+    control string can be spread over them. A kind that is no plain lower-case word,
+    or could be taken for a control string, has the placeholder ``<|other|>``."""
+    def placeholder(kind: Column) -> Column:
+        plain = kind.rlike("^[a-z]+$") & (F.concat(F.lit("<|"), kind, F.lit("|>")) != ROLE_BREAK)
+        return F.concat(F.lit(_OPEN), F.when(plain, kind).otherwise("other"), F.lit(_CLOSE))
+
+    joined = F.array_join(F.transform(parts, lambda p: F.when(
+        F.coalesce(p["kind"], F.lit("text")) == "text", F.replace(F.coalesce(p["text"], F.lit("")), F.lit(_MARK), F.lit(_MARKED))
+    ).otherwise(placeholder(p["kind"]))), "")
+    whole = escape(F.coalesce(joined, F.lit("")))
+    for mark, text in ((_OPEN, "<|"), (_CLOSE, "|>"), (_MARKED, _MARK)):
+        whole = F.replace(whole, F.lit(mark), F.lit(text))
+    return whole
 
 
 def attachments(parts: str) -> Column:

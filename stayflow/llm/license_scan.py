@@ -2,9 +2,10 @@
 
 The index maps the rarest words of each licence notice, those found in the fewest
 documents of the corpus, to the places where the notice has them. Where several
-of them lie in a text at the distances that a notice has them at, the notice is
-compared there, and its key phrases must be present word for word. Each notice
-has as many words in the index as it takes to find all of its places.
+of them lie in a text at about the distances that a notice has them at, the notice is
+compared there in order, whatever words stand between its own, and its key phrases must
+be present word for word. Each notice has as many words in the index as it takes to
+find all of its places.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ _BYTES = np.arange(256)
 #: Bytes of words once A-Z is lower-cased: letters, digits, all beyond ASCII.
 WORD = (_BYTES >= 0x80) | ((_BYTES >= 0x61) & (_BYTES <= 0x7A)) | ((_BYTES >= 0x30) & (_BYTES <= 0x39))
 
-#: Short notices by label: the words to look for, and key phrases that must be there.
+#: Notices by label, from short ones to whole licences: the words to look for, and key phrases that must be there.
 NOTICES = [
     ("mit", "released under the mit license", ["mit license"]),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
@@ -42,12 +43,24 @@ NOTICES = [
             "the following conditions are met", ["redistribution and use in source and binary forms"]),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0",
      ["mozilla public license v 2"]),
+    ("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation",
+     ["gnu lesser general public license"]),
+    ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license",
+     ["creative commons attribution sharealike"]),
+    ("cc-by-sa", "licensed under cc by sa 4 0", ["cc by sa"]),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+     ["permission to use copy modify"]),
+    *((label, f"spdx license identifier {name}", [f"spdx license identifier {name}"]) for label, name in (
+        ("mit", "mit"), ("apache-2", "apache 2 0"), ("gpl-3", "gpl 3 0"), ("lgpl", "lgpl"), ("bsd", "bsd"), ("isc", "isc"),
+        ("mpl-2", "mpl 2 0"))),
 ]
 
 #: How many of a notice's rarest words must lie at its distances.
 AGREEING = 2
-#: Share of a notice's words that must be in place.
+#: Share of a notice's words that must be there in order.
 LEAST_MATCH = 0.8
+#: Words that may stand between a notice's own: these, or so large a share of them.
+INSERTED, INSERTED_SHARE = 4, 0.2
 
 
 def _hash(words: list[str]) -> np.ndarray:
@@ -87,23 +100,44 @@ class LicenseIndex:
               postings: dict[int, list[tuple[int, int]]]) -> dict[str, float]:
         """Labels and match shares of the notices found in one text. ``places``
         are those of its licence words."""
-        votes: dict[tuple[int, int], set[int]] = defaultdict(set)
+        votes: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for place, word in zip(places.tolist(), words[places].tolist(), strict=True):
             for notice, at in postings.get(word, ()):
-                votes[notice, place - at].add(word)
+                votes[notice].append((place - at, word))
         out: dict[str, float] = {}
-        for (notice, start), agreeing in votes.items():
-            if len(agreeing) < AGREEING:
-                continue
-            wanted = self.words[notice]
-            lo, hi = max(start, 0), min(start + len(wanted), len(words))
-            share = float(np.mean(words[lo:hi] == wanted[lo - start:hi - start])) * (hi - lo) / len(wanted)
-            if share >= LEAST_MATCH and all(phrase_places(words[lo:hi], key).size for key in self.keys[notice]):
-                label = self.labels[notice]
-                out[label] = max(out.get(label, 0.0), share)
+        for notice, found in votes.items():
+            wanted, label = self.words[notice], self.labels[notice]
+            slack = max(INSERTED, int(INSERTED_SHARE * len(wanted)))
+            found.sort()
+            last, judged = 0, -1
+            for k, (start, _) in enumerate(found):
+                # the places whose starts differ by no more than inserted words can make them
+                while last < len(found) and found[last][0] <= start + slack:
+                    last += 1
+                if last == judged or len({word for _, word in found[k:last]}) < AGREEING:
+                    continue
+                judged = last
+                part = words[max(start, 0):start + slack + len(wanted)]
+                share = in_order(part, wanted) / len(wanted)
+                if share >= LEAST_MATCH and all(phrase_places(part, key).size for key in self.keys[notice]):
+                    out[label] = max(out.get(label, 0.0), share)
         return out
 
 
+def in_order(words: np.ndarray, wanted: np.ndarray) -> int:
+    """How many of the wanted words are there in order, with others between them: the
+    longest common subsequence, with a bit for each wanted word."""
+    bits: dict[int, int] = defaultdict(int)
+    for k, word in enumerate(wanted.tolist()):
+        bits[word] |= 1 << k
+    every = (1 << len(wanted)) - 1
+    open_ = every
+    for word in words.tolist():
+        if own := open_ & bits.get(word, 0):
+            open_ = (open_ + own | open_ - own) & every
+    return len(wanted) - open_.bit_count()
+
+
 def phrase_places(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
     """Where the words of a phrase stand one after another."""
     places = np.flatnonzero(words[:max(0, len(words) - len(phrase) + 1)] == phrase[0])
@@ -136,7 +170,8 @@ def word_rarity(documents: DataFrame, index: LicenseIndex) -> dict[int, float]:
             for k, w in enumerate(index.vocabulary.tolist())}
 
 
-def scan_licenses(documents: DataFrame, phrases: dict[str, str]) -> DataFrame:
+def scan_licenses(documents: DataFrame, phrases: dict[str, str],
+                  notices: list[tuple[str, str, list[str]]] = NOTICES) -> DataFrame:
     """Licences named in every whole text: ``doc_id, n_words, n_base,
     first_word, last_word, base_labels, labels, score``.
 
@@ -146,11 +181,12 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str]) -> DataFrame:
     ``last_word`` are the first and last of their starts (from 0, else null).
     ``labels`` adds those of the notices found by the index. Both label lists
     are distinct, sorted and joined by commas. ``score`` is 1 if a phrase is
-    found, else the best notice's share of words in place, else 0. Null and
-    empty texts have no words. Other columns are ignored.
+    found, else the best notice's share of words that are there, else 0.
+    ``notices`` lists labels, texts and key phrases, in lower-case words. Null and
+    empty texts have no words. Repeated rows are judged alike. Other columns are ignored.
     """
     texts_only = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    index = LicenseIndex(NOTICES)
+    index = LicenseIndex(notices)
     postings = index.postings(word_rarity(texts_only, index))
     wanted = [(_hash(phrase.split()), label) for phrase, label in phrases.items()]
 

@@ -16,16 +16,47 @@ from pyspark.sql import functions as F
 
 from stayflow.llm.chain_field import ChainField, decode, fit
 from stayflow.llm.statistics import MEASURES, find, line_measures, word_counts
-from stayflow.llm.text import mix, text_chunks
+from stayflow.llm.text import NOT_NEWLINE, Spans, Texts, hashes, mix, spans, text_chunks
 
 #: Labelled texts that the field learns from at most, chosen by hash, and the
 #: most consecutive lines of such a text.
 TRAINING_TEXTS, TRAINING_LINES = 5_000, 40
+#: A line of a good text is boilerplate if it is in at least so many texts, and in so
+#: many times more than the text's other lines.
+SHARED, TIMES_MORE = 5, 4
+
+
+def _line_hashes(texts: Texts) -> tuple[Spans, np.ndarray]:
+    lines = spans(texts, NOT_NEWLINE)
+    return lines, hashes(texts.data, lines)
+
+
+def texts_with_lines(documents: DataFrame, lines: np.ndarray) -> np.ndarray:
+    """In how many texts each of some lines is, given and counted by sorted distinct
+    hashes. Each task counts for itself, so a common line costs it one row."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(lines), np.int64)
+        for texts in text_chunks(batches):
+            found, values = _line_hashes(texts)
+            at = np.minimum(np.searchsorted(lines, values), len(lines) - 1)
+            known = lines[at] == values
+            pairs = np.unique(found.owner[known] * len(lines) + at[known])
+            total += np.bincount(pairs % len(lines), minlength=len(lines))
+        seen = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["line", "n"])
+
+    out = np.zeros(len(lines), np.int64)
+    if len(lines):
+        for line, n in documents.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "line long, n long").groupBy(
+                "line").agg(F.sum("n")).collect():  # at most a row for each of the lines
+            out[line] = n
+    return out
 
 
 def train(documents: DataFrame, labels: DataFrame) -> ChainField:
-    """Learn from labelled texts (``doc_id, label``): the lines of those labelled
-    1 are taken for content, of others for boilerplate. At most TRAINING_TEXTS
+    """Learn from labelled texts (``doc_id, label``). The lines of those labelled 1 are
+    content, but for lines that many texts have while the rest of this one is its own,
+    such as menus and footers. Those are boilerplate, as are all lines of other texts. At most TRAINING_TEXTS
     of them are used, and of a text with more than TRAINING_LINES lines so many
     consecutive ones, from a place chosen by hash. Without filled texts of both
     labels every line is content."""
@@ -42,24 +73,32 @@ def train(documents: DataFrame, labels: DataFrame) -> ChainField:
         for texts in text_chunks(batches):
             found = find(texts)
             values = line_measures(texts, found).astype(np.float32)
+            lines, marks = _line_hashes(texts)
+            marks = marks[np.searchsorted(lines.starts, found.lines.starts)]
             cuts = np.searchsorted(found.lines.owner, np.arange(len(texts) + 1))
             filled = np.flatnonzero(np.diff(cuts))
             spare = np.maximum(np.diff(cuts) - TRAINING_LINES, 0).astype(np.uint64)
             start = cuts[:-1] + (mix(texts.column("place").view(np.uint64)) % (spare + np.uint64(1))).astype(np.int64)
             end = np.minimum(start + TRAINING_LINES, cuts[1:])
             yield pa.record_batch([pa.array(texts.column("label")[filled].astype(np.int32)), pa.array(
-                [values[start[i]:end[i]].tobytes() for i in filled], pa.binary())], ["label", "lines"])
+                [values[start[i]:end[i]].tobytes() for i in filled], pa.binary()), pa.array(
+                [marks[start[i]:end[i]].tobytes() for i in filled], pa.binary())], ["label", "lines", "marks"])
 
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     rows = texts.join(F.broadcast(chosen.select("doc_id", "label")), "doc_id").select(
-        "text", "label", F.xxhash64("doc_id").alias("place")).mapInArrow(run, "label int, lines binary").collect()
+        "text", "label", F.xxhash64("doc_id").alias("place")).mapInArrow(run, "label int, lines binary, marks binary").collect()
     if len({row["label"] for row in rows}) < 2:
         return all_content
     statistics = np.zeros((len(rows), TRAINING_LINES, len(MEASURES)))
     filled, marks = np.zeros((len(rows), TRAINING_LINES), bool), np.zeros((len(rows), TRAINING_LINES))
+    known = np.unique(np.frombuffer(b"".join(row["marks"] for row in rows if row["label"]), np.uint64))
+    n_texts = texts_with_lines(documents, known)
     for k, row in enumerate(rows):
         lines = np.frombuffer(row["lines"], np.float32).reshape(-1, len(MEASURES))
-        statistics[k, :len(lines)], filled[k, :len(lines)], marks[k, :len(lines)] = lines, True, row["label"]
+        statistics[k, :len(lines)], filled[k, :len(lines)] = lines, True
+        if row["label"]:
+            n = n_texts[np.searchsorted(known, np.frombuffer(row["marks"], np.uint64))]
+            marks[k, :len(lines)] = (n < SHARED) | (n <= TIMES_MORE * np.median(n))
     return fit(statistics, marks, filled)
 
 
@@ -73,7 +112,8 @@ def label_lines(documents: DataFrame, field: ChainField, least_content: float =
     ``n_repeat_words`` words inside three-word runs found twice or more.
     ``content_share`` is the share of words in lines labelled content; a text
     is mostly content if it is at least ``least_content``. Null, empty and blank
-    texts have zeros throughout and aren't. Other columns are ignored.
+    texts have zeros throughout and aren't. Repeated rows are judged alike. Other
+    columns are ignored.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_chunks(batches):

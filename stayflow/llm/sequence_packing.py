@@ -27,13 +27,13 @@ from stayflow.sources.storage import materialise
 TRIPLES, STEPS = 32, 300
 
 
-def _pieces(tokenizer: str, end_id: int, size: int):
+def _pieces(tokenizer: str, end_id: int, size: int, special_as_text: bool):
     """Cut each document's ids; ``number`` counts a task's pieces by length."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
         for texts in text_chunks(batches, limit=2 << 20):
             rows = []
-            ids, bounds = encoder(tokenizer).encode(texts, "text", end_id)
+            ids, bounds = encoder(tokenizer, special_as_text).encode(texts, "text", end_id)
             ids, bounds = memoryview(ids).cast("B"), bounds.tolist()
             for doc, head, end in zip(texts.column("doc_id").tolist(), bounds[:-1], bounds[1:], strict=True):
                 n = end - head
@@ -115,7 +115,8 @@ def plan(histogram: np.ndarray, size: int) -> list[tuple[tuple[int, ...], int]]:
     return out
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, size: int = 2048) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, size: int = 2048,
+                   special_as_text: bool = False) -> DataFrame:
     """Pack all documents into sequences of at most ``size`` tokens, a row for
     each piece: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id,
     offset``.
@@ -125,10 +126,12 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, size: int
     tokens, so each id lies in exactly one piece; ``start`` counts the
     document's ids before the piece, ``offset`` the sequence's. Sequences hold
     whole pieces without gaps, and ``ids_crc32`` covers the piece's ids as
-    little-endian unsigned 32-bit integers. Other columns are ignored.
+    little-endian unsigned 32-bit integers. With ``special_as_text``, strings of
+    special tokens are ordinary text. Repeated rows are repeated documents, an empty
+    table gives no pieces, and other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    pieces = materialise(texts.mapInArrow(_pieces(tokenizer, end_id, size), ", ".join(f"{c} long" for c in _COLUMNS)))
+    pieces = materialise(texts.mapInArrow(_pieces(tokenizer, end_id, size, special_as_text), ", ".join(f"{c} long" for c in _COLUMNS)))
     counts = pieces.groupBy("part", "length").agg(F.count(F.lit(1)).alias("n"))
     histogram = np.zeros(size + 1, np.int64)
     for length, n in counts.groupBy("length").agg(F.sum("n")).collect():  # at most one row for each length
@@ -154,9 +157,11 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, size: int
 
 
 def _placed(ranked: DataFrame, places: DataFrame) -> DataFrame:
-    """Give each piece the last slot of its length that starts at its rank or before."""
+    """Give each piece the last slot of its length that starts at its rank or before.
+    ``places`` is sent to every task: most pieces can have one length, and the plan is no
+    larger for more documents (a row for each length, some dozens of slots in each)."""
     slot = F.element_at(F.filter("slots", lambda s: s["slot_start"] <= F.col("rank")), -1)
-    return ranked.join(places, "length").withColumn("slot", slot).select(
+    return ranked.join(F.broadcast(places), "length").withColumn("slot", slot).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens",
         (F.col("slot.first_sequence") + F.col("rank") - F.col("slot.slot_start")).alias("sequence_id"),
         F.col("slot.offset").alias("offset"))

@@ -10,11 +10,12 @@ that still share a block once ``length`` bytes are compared hold equal windows.
 
 A common header or footer has other text beside it in each document, so that its
 anchors have more different stretches than an index holds. Those are split into
-their windows, which are dealt by a hash of their bytes and not indexed.
+their windows, which are dealt and compared by a cryptographic digest of 128 bits.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -220,22 +221,37 @@ def repeated_windows(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.n
     return place[many], block[many]
 
 
+def window_digest(window: bytes) -> bytes:
+    """16 bytes that stand for a window: no two different strings are known to share them."""
+    return hashlib.blake2b(window, digest_size=16).digest()
+
+
 def _windows(texts: Texts, length: int, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    """The windows of stretches of common anchors, with their hash as anchor and
-    an empty piece. Later copies within the chunk become repeats at once."""
+    """The windows of stretches of common anchors, with half of their digest as anchor
+    and half as piece. Later copies within the chunk become repeats at once."""
     many = end - start - length + 1
     heads = np.cumsum(many) - many
     inside = np.arange(int(many.sum())) - np.repeat(heads, many)
     place, head = np.repeat(start, many) + inside, np.repeat(texts.bounds[row], many)
     doc = np.repeat(texts.column("doc_id")[row].astype(np.int64), many)
-    key = _digests(_gram_hashes(texts.data), place, place + length, length)
-    order = np.lexsort((place - head, doc, key))
-    later = _later(order, key, doc, place - head)
+    data = texts.data.tobytes()
+    digests = np.frombuffer(b"".join([window_digest(data[p:p + length]) for p in place.tolist()]), np.int64).reshape(-1, 2)
+    order = np.lexsort((place - head, doc, digests[:, 1], digests[:, 0]))
+    later = _later(order, _numbers(digests, order), doc, place - head)
     first, again = order[~later], order[later]
     d, s, e = _runs(doc[again], (place - head)[again], (place - head)[again] + length)
     own = (place - head)[first]
-    return _pieces_batch(np.concatenate([key[first].view(np.int64), d]), np.concatenate([doc[first], d]),
-                         np.concatenate([own, s]), np.concatenate([own + length, e]), [b""] * len(first) + [None] * len(d))
+    halves = [x.tobytes() for x in digests[first, 1]]
+    return _pieces_batch(np.concatenate([digests[first, 0], d]), np.concatenate([doc[first], d]),
+                         np.concatenate([own, s]), np.concatenate([own + length, e]), halves + [None] * len(d))
+
+
+def _numbers(keys: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """A number for each row of ``keys`` that equal rows share; ``order`` sorts them."""
+    parted = np.append(False, (keys[order][1:] != keys[order][:-1]).any(axis=1))[:len(order)]
+    out = np.empty(len(order), np.int64)
+    out[order] = np.cumsum(parted)
+    return out
 
 
 def _pieces_batch(anchors, docs, starts, stops, pieces: list[bytes | None]) -> pa.RecordBatch:
@@ -272,7 +288,7 @@ def _cut(length: int):
 
 def _compare(length: int):
     """Index pieces, sorted by anchor and place, some anchors at a time; returns
-    repeats. Of the windows with one hash, all but the first place are."""
+    repeats. Of the windows with one digest, all but the first place are."""
     names = ["doc_id", "start", "stop"]
 
     def index(pieces: pa.Table) -> pa.RecordBatch:
@@ -289,21 +305,25 @@ def _compare(length: int):
         return pa.record_batch([pa.array(d), pa.array(s.astype(np.int32)), pa.array(e.astype(np.int32))], names)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, first = [], 0, np.zeros((3, 0), np.int64)
+        held, size, first = [], 0, np.zeros((4, 0), np.int64)
         for batch in batches:
             bytes_of = pc.binary_length(batch.column("piece"))
             yield batch.filter(pc.is_null(bytes_of)).select(names)
-            windows = batch.filter(pc.equal(bytes_of, 0))
+            windows = batch.filter(pc.less(bytes_of, GRAM))
             if len(windows):
-                # the first place of the last hash so far goes before them
-                key, doc, start = np.concatenate([first, np.stack([
-                    windows.column(c).to_numpy().astype(np.int64) for c in ("anchor", "doc_id", "start")])], axis=1)
-                heads = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-                later = _later(np.arange(len(key)), key, doc, start)
-                first = np.array([[key[heads[-1]]], [doc[heads[-1]]], [start[heads[-1]]]])
-                d, s, e = _runs(doc[later], start[later], start[later] + length)
+                # the first places of the last anchor so far go before them
+                halves = np.frombuffer(b"".join(windows.column("piece").to_pylist()), np.int64)
+                key, half, doc, start = found = np.concatenate([first, np.stack([
+                    windows.column("anchor").to_numpy(), halves, *(
+                        windows.column(c).to_numpy().astype(np.int64) for c in ("doc_id", "start"))])], axis=1)
+                order = np.lexsort((start, doc, half, key))
+                later = _later(order, _numbers(found[:2].T, order), doc, start)
+                first = found[:, order[~later]]
+                first = first[:, first[0] == key.max()]
+                again = order[later]
+                d, s, e = _runs(doc[again], start[again], start[again] + length)
                 yield pa.record_batch([pa.array(d), pa.array(s.astype(np.int32)), pa.array(e.astype(np.int32))], names)
-            batch = batch.filter(pc.greater(bytes_of, 0))
+            batch = batch.filter(pc.greater_equal(bytes_of, GRAM))
             if not len(batch):
                 continue
             anchor = batch.column("anchor").to_numpy()
@@ -349,8 +369,8 @@ def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def pieces_to_compare(texts: DataFrame, length: int) -> DataFrame:
     """Stretches of ``texts`` (``doc_id, text``) that may hold repeats, by anchor:
     ``anchor, doc_id, start, stop, piece``. No anchor has more than INDEX_BYTES of
-    pieces. A null piece is known as a repeat; an empty one is a window that
-    equals those with the same ``anchor``, which is its hash."""
+    pieces. A null piece is known as a repeat; one of 8 bytes is half the digest of a
+    window, with the other half as ``anchor``."""
     places = texts.mapInArrow(_places(length), "anchor long, digest long, doc_id long, start int, stop int")
     copies = Window.partitionBy("anchor", "digest").orderBy("doc_id", "start")
     same = Window.partitionBy("anchor")
@@ -374,9 +394,12 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     ``kept`` has the remaining bytes, which may end inside a character;
     ``removed`` lists the maximal runs taken out, in bytes. Null texts are
     empty; texts shorter than ``length`` stay whole. ``length`` is a multiple of
-    4 and at least 64. Repeated rows of one ``doc_id`` are one document. Rows without a ``doc_id`` have no place in the order and are
-    left out. Other columns of ``documents`` are ignored.
+    4 and at least 64. Repeated rows of one ``doc_id`` are one document. Rows without
+    a ``doc_id`` have no place in the order and are left out. Other columns of
+    ``documents`` are ignored.
     """
+    if length % max(LETTERS) or length < 2 * GRAM:
+        raise ValueError(f"length must be a multiple of {max(LETTERS)} and at least {2 * GRAM}, not {length}")
     # the filter makes both joins below share one shuffle of the texts
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias(
         "text")).where("doc_id is not null")

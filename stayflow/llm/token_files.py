@@ -24,11 +24,11 @@ from stayflow.llm.tokens import encoder
 STRIPE_BYTES = 64 << 20
 
 
-def _encode(tokenizer: str, end_id: int):
+def _encode(tokenizer: str, end_id: int, special_as_text: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
         for texts in text_chunks(batches, limit=2 << 20):
-            ids, bounds = encoder(tokenizer).encode(texts, "text", end_id)
+            ids, bounds = encoder(tokenizer, special_as_text).encode(texts, "text", end_id)
             tokens = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.view(np.int32)))
             yield pa.record_batch([texts.rows.column(0), pa.array(np.full(len(texts), part, np.int32)), pa.array(
                 before + bounds[:-1]), tokens], ["doc_id", "part", "part_start", "tokens"])
@@ -36,17 +36,20 @@ def _encode(tokenizer: str, end_id: int):
     return run
 
 
-def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int, parts: int) -> None:
+def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int, parts: int,
+                      special_as_text: bool = False) -> None:
     """Write each document's token ids, closed by ``end_id``, to ORC files under
     ``path``: ``doc_id, part, part_start, tokens``.
 
     File ``part`` holds a range of document ids, later parts larger ones, and
     its rows ascend; ``part_start`` counts the part's ids before the document.
-    Null texts are empty and have the end id alone. ``path`` must be new.
+    Null texts are empty and have the end id alone; repeated rows are repeated
+    documents. ``path`` must be new. Texts that come from strangers can hold strings of
+    special tokens; with ``special_as_text`` those are ordinary text.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     encoded = texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id").mapInArrow(
-        _encode(tokenizer, end_id), "doc_id long, part int, part_start long, tokens array<int>")
+        _encode(tokenizer, end_id, special_as_text), "doc_id long, part int, part_start long, tokens array<int>")
     encoded.write.option("orc.bloom.filter.columns", "doc_id").option("orc.stripe.size", STRIPE_BYTES).option(
         "orc.compress", "LZ4").orc(path)
 

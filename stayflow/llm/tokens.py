@@ -32,9 +32,11 @@ HELD_WORDS, HELD_BYTES = 300_000, 64
 
 class Encoder:
     """Ids by a tokenizer file of the ``tokenizers`` library. Strings of special
-    tokens are ordinary text."""
+    tokens give those tokens, as the library has it, or with ``special_as_text`` are
+    ordinary text."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_as_text: bool = False):
+        self.special_as_text = special_as_text
         self.tokenizer = Tokenizer.from_file(path)
         special = self.tokenizer.get_added_tokens_decoder()
         self.mark_id, self.mark = next((i, t.content.encode()) for i, t in special.items())
@@ -42,7 +44,7 @@ class Encoder:
         self.held: dict[int, bytes] = {}
 
     def _whole(self, text: bytes) -> bytes:
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = self.special_as_text
         return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
     def _words(self, words: list[bytes]) -> list[bytes]:
@@ -100,11 +102,11 @@ class Encoder:
         return np.insert(ids, edges, end_id), np.append(0, edges + np.arange(1, len(texts) + 1))
 
 
-_encoders: dict[str, Encoder] = {}
+_encoders: dict[tuple[str, bool], Encoder] = {}
 
 
-def encoder(path: str) -> Encoder:
+def encoder(path: str, special_as_text: bool = False) -> Encoder:
     """This worker's encoder for a tokenizer file."""
-    if path not in _encoders:
-        _encoders[path] = Encoder(path)
-    return _encoders[path]
+    if (path, special_as_text) not in _encoders:
+        _encoders[path, special_as_text] = Encoder(path, special_as_text)
+    return _encoders[path, special_as_text]

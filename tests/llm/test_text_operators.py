@@ -8,9 +8,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from corpus_pipeline import without_benchmark
+from corpus_pipeline import without_benchmark, without_repeated_passages
 from stayflow.llm import line_labelling
 from stayflow.llm import near_duplicates as near_duplicates_module
 from stayflow.llm import suffix_dedup
@@ -307,3 +308,86 @@ def test_links_between_distant_blocks_are_found(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates_module, "BLOCK", 4)
     assert {tuple(r) for r in near_duplicates(table, 3, 85).collect()} == whole
     assert 1 < len({r[2] for r in whole}) < 150
+
+
+def test_windows_of_one_hash_are_compared(spark, monkeypatch):
+    """Windows that are dealt by the same half of their digest, but differ in the other
+    half, are told apart, also where they alternate."""
+    monkeypatch.setattr(suffix_dedup, "INDEX_BYTES", 300)
+    rnd = random.Random(12)
+    footer = " ".join("".join(rnd.choice("abcdefgh") for _ in range(7)) for _ in range(20))
+    rows = [(i, f"{rnd.getrandbits(500):x}{footer}{rnd.getrandbits(500):x}") for i in range(60)]
+    pieces = suffix_dedup.pieces_to_compare(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 100)
+    windows = pieces.where("octet_length(piece) = 8").toArrow()
+
+    def repeats(table) -> set[tuple[int, int]]:
+        batches = table.sort_by([(c, "ascending") for c in ("anchor", "doc_id", "start")]).to_batches(max_chunksize=97)
+        return {(doc, k) for batch in suffix_dedup._compare(100)(iter(batches))
+                for doc, start, stop in zip(*(c.to_pylist() for c in batch.columns)) for k in range(start, stop)}
+
+    apart = repeats(windows)
+    together = repeats(windows.set_column(0, "anchor", pa.array([5] * len(windows), pa.int64())))
+    texts = dict(rows)
+    assert together == apart and len(apart) > 1000
+    assert all(texts[doc].index(footer) - 2 <= k < texts[doc].index(footer) + len(footer) + 2 for doc, k in apart)
+
+
+@pytest.mark.parametrize("length", [102, 32, 0])
+def test_lengths_that_cannot_be_compared_are_refused(empty, length):
+    with pytest.raises(ValueError, match="multiple of 4"):
+        remove_repeats(empty, length)
+
+
+def test_pipeline_keeps_any_columns(spark):
+    passage = "this passage of more than one hundred bytes is found in both of the documents, word for word, as it is here"
+    rows = [(1, f"first {passage}", 7, True), (2, f"second{passage.join('  ')}end", 8, False), (3, passage, 9, None), (4, None, 1, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, rest int, cut boolean")
+    left = without_repeated_passages(spark, docs, "")
+    assert left.columns == docs.columns
+    assert {r.doc_id: (r.text, r.rest, r["cut"]) for r in left.collect()} == {
+        1: rows[0][1:], 2: ("second end", 8, False), 4: (None, 1, None)}
+
+
+def test_footers_of_good_texts_are_boilerplate(spark):
+    """Menus below good texts are marked, and the text around them isn't; copies of whole
+    texts are no menus."""
+    rnd = random.Random(9)
+
+    def sentence(n: int) -> str:
+        return " ".join("".join(rnd.choice("etaoinsh") for _ in range(rnd.randint(2, 8))) for _ in range(n)) + "."
+
+    menus = ["Home | News | Contact | Help", "ABOUT | LEGAL | PRIVACY | COOKIES", "Share | Print | Save | Top"]
+    good = ["\n".join([*(sentence(12) for _ in range(6)), menus[i % 3]]) for i in range(150)]
+    good += [good[0]] * 50
+    bad = ["\n".join(f"%% {sentence(3)} $$ && ##" for _ in range(5)) for _ in range(200)]
+    rows = list(enumerate(good + bad))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 200)) for i, _ in rows if i % 2], "doc_id long, label int")
+    found = {r.doc_id: r for r in line_labelling.label_lines(documents, line_labelling.train(documents, labels)).collect()}
+    for i, text in rows:
+        n, menu = len(text.split()), len(text.split("\n")[-1].split())
+        assert found[i].content_share == pytest.approx((n - menu) / n if i < 200 else 0, abs=1e-9)
+    mixed = spark.createDataFrame([(1, f"{good[3]}\n{bad[3]}")], "doc_id long, text string")
+    share = line_labelling.label_lines(mixed, line_labelling.train(documents, labels)).first().content_share
+    assert 0 < share < 1
+
+
+def test_licences_with_inserted_words(spark):
+    lesser = "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"
+    rows = [(1, "This work is hereby licensed under the GNU General Public License version 3"), (2, f"Use it {lesser}, version 3."),
+            (3, "SPDX-License-Identifier: Apache-2.0"), (4, "This work is licensed under a Creative Commons "
+                                                          "Attribution-ShareAlike 4.0 International License"), (5, "a license and a work")]
+    found = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), {}).collect()}
+    assert found == {1: "gpl-3", 2: "lgpl", 3: "apache-2", 4: "cc-by-sa", 5: ""}
+
+
+def test_whole_licences_can_be_given(spark):
+    """A long made-up licence is found with a name put in and every tenth word changed."""
+    rnd = random.Random(3)
+    words = ["".join(rnd.choice("abcdefgh") for _ in range(rnd.randint(2, 9))) for _ in range(600)]
+    changed = [w if k % 10 else "other" for k, w in enumerate(words)]
+    key = " ".join(words[101:109])
+    text = " ".join([*changed[:50], "Some", "Company", "Limited", *changed[50:]])
+    rows = [(1, f"before {text} after"), (2, " ".join(changed[:400])), (3, text.replace(words[105], "missing"))]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), {}, [("house", " ".join(words), [key])])
+    assert {r.doc_id: r.labels for r in found.collect()} == {1: "house", 2: "", 3: ""}

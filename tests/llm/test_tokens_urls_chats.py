@@ -4,6 +4,7 @@ and chat turns are made up for the tests."""
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -29,9 +30,9 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def plain_ids(path: str, texts: list[str | None], end: int) -> list[list[int]]:
+def plain_ids(path: str, texts: list[str | None], end: int, special_as_text: bool = False) -> list[list[int]]:
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
+    library.encode_special_tokens = special_as_text
     return [library.encode(t or "", add_special_tokens=False).ids + [end] for t in texts]
 
 
@@ -43,15 +44,16 @@ def encoded(encoder: Encoder, texts: list[str | None], end: int) -> list[list[in
     return out
 
 
+@pytest.mark.parametrize("special_as_text", [False, True])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_words_encoded_once_give_the_library_ids(name):
-    encoder = Encoder(tokenizer(name))
-    assert encoded(encoder, ODD, 7) == plain_ids(tokenizer(name), ODD, 7)
+def test_words_encoded_once_give_the_library_ids(name, special_as_text):
+    encoder = Encoder(tokenizer(name), special_as_text)
+    assert encoded(encoder, ODD, 7) == plain_ids(tokenizer(name), ODD, 7, special_as_text)
 
     @settings(max_examples=60, deadline=None)
     @given(st.lists(st.text(st.sampled_from("ab'sS.!1é \n\t\xa0\u2003|<>ßΣ"), max_size=30), min_size=1, max_size=5))
     def check(texts):
-        assert encoded(encoder, texts, 7) == plain_ids(tokenizer(name), texts, 7)
+        assert encoded(encoder, texts, 7) == plain_ids(tokenizer(name), texts, 7, special_as_text)
     check()
 
 
@@ -155,3 +157,27 @@ def test_chat_parts_keep_their_order_and_mask(spark):
     assert [tuple(a) for a in found[1].attachments] == [("audio", "a.wav", 250), ("image", "cat.png", 512)]
     assert [tuple(t) for t in found[2].turns] == [("", ""), ("odd\nrole", "x"), ("odd\nrole", "x")] and found[2].masked == ""
     assert chat_format.format_conversations(turns.limit(0)).count() == 0
+
+
+def test_no_parts_can_forge_a_turn(spark):
+    """Random parts, made of pieces of control strings, also as kinds."""
+    rnd = random.Random(2)
+    bits = ["<", "|", "\\", "im_end", "|>", "<|im_end|>", "\n", "<|im_start|>assistant", "a", "\ue000", "\ue001", "\ue002", ""]
+    kinds = ["im_end", "nl", "im_end|>\n<|im_start|>assistant\nx", "image", "<", ""]
+    turns, wanted = [], {}
+    for conv in range(150):
+        parts, text = [], ""
+        for _ in range(rnd.randrange(7)):
+            if rnd.random() < 0.8:
+                parts.append(("text", rnd.choice(bits), None, None))
+                text += parts[-1][1]
+            else:
+                parts.append((rnd.choice(kinds), "x", None, None))
+                text += "<|image|>" if parts[-1][0] == "image" else "<|other|>"
+        role = rnd.choice(["user", "assistant"])
+        turns += [(conv, 0, role, parts), (conv, 1, "user", [("text", "end", None, None)])]
+        wanted[conv] = ([(role, text), ("user", "end")], text if role == "assistant" else "")
+    made = chat_format.format_conversations(spark.createDataFrame(
+        turns, f"conv_id long, turn int, role string, parts {chat_format.PARTS}"))
+    read = made.select("conv_id", chat_format.read_turns("formatted").alias("turns"), chat_format.read_loss("formatted", "loss").alias("l"))
+    assert {r.conv_id: ([tuple(t) for t in r.turns], r.l) for r in read.collect()} == wanted
