@@ -318,7 +318,10 @@ def test_windows_of_one_hash_are_compared(spark, monkeypatch):
     footer = " ".join("".join(rnd.choice("abcdefgh") for _ in range(7)) for _ in range(20))
     rows = [(i, f"{rnd.getrandbits(500):x}{footer}{rnd.getrandbits(500):x}") for i in range(60)]
     pieces = suffix_dedup.pieces_to_compare(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 100)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # else one task sees all texts and finds the repeats at once
     windows = pieces.where("octet_length(piece) = 8").toArrow()
+    spark.conf.unset(coalesce)
 
     def repeats(table) -> set[tuple[int, int]]:
         batches = table.sort_by([(c, "ascending") for c in ("anchor", "doc_id", "start")]).to_batches(max_chunksize=97)
