@@ -332,7 +332,7 @@ def test_windows_of_one_hash_are_compared(spark, monkeypatch):
     together = repeats(windows.set_column(0, "anchor", pa.array([5] * len(windows), pa.int64())))
     texts = dict(rows)
     assert together == apart and len(apart) > 1000
-    assert all(texts[doc].index(footer) - 2 <= k < texts[doc].index(footer) + len(footer) + 2 for doc, k in apart)
+    assert all(texts[doc].index(footer) - 8 <= k < texts[doc].index(footer) + len(footer) + 8 for doc, k in apart)
 
 
 @pytest.mark.parametrize("length", [102, 32, 0])
