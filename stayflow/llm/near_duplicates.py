@@ -26,6 +26,9 @@ REGISTERS = 256
 #: Largest chance that a pair just at the threshold shares no band of registers,
 #: and so is never compared.
 MISSED = 5e-5
+#: Pairs are compared in full unless their estimated similarity is so many standard errors
+#: below the threshold, which drops fewer than one in a million pairs at the threshold.
+STANDARD_ERRORS = 5
 #: Grid of the truncated minima: ratio of neighbouring steps, rate of the
 #: exponential values, and largest register value.
 BASE, RATE, TOP = 1.001, 20.0, 65535
@@ -117,8 +120,7 @@ def similar_links(sets: list[np.ndarray], percent: int, split: int | None = None
     values, items = np.unique(np.concatenate(sets), return_inverse=True)
     forest, links = _Forest(n), []
     marked = np.zeros(len(values), bool)
-    # four standard errors of the estimate below the threshold
-    least = percent / 100 - 4 * np.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
+    least = percent / 100 - STANDARD_ERRORS * np.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
     for i in range(1, n) if split is None else range(split, n):
         others = slice(0, i if split is None else split)
         roots = forest.roots()
@@ -184,8 +186,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     shingles; groups follow chains of links. ``component_id`` is the smallest
     ``doc_id`` of the group, and the document with that id is ``kept``. A text
     with fewer words than a shingle is one shingle; null, empty and blank texts
-    have none and stand alone. Other columns of ``documents`` are ignored. A pair
-    just at the threshold is missed with a chance of at most MISSED by the bands.
+    have none and stand alone. Repeated rows of one ``doc_id`` are one document, rows
+    without one stand alone, and other columns are ignored. A pair just at the threshold
+    is missed with a chance of at most MISSED by the bands, and of less than a millionth
+    by the estimate.
 
     Documents with equal sets are reduced to one before anything is compared,
     so large groups of copies cost one row each. A family larger than a block
