@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from stayflow.llm.text import Spans, Texts, hashes
 
@@ -42,13 +44,41 @@ class Encoder:
         self.mark_id, self.mark = next((i, t.content.encode()) for i, t in special.items())
         self.whole = "|".join([_OTHER_SPACE, *(re.escape(t.content) for t in special.values())])
         self.held: dict[int, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        ending = self.tokenizer.model.end_of_word_suffix or "" if isinstance(self.tokenizer.model, BPE) else ""
+        for token, i in vocabulary.items():
+            self.sizes[i] = len(token.removesuffix(ending))
+        self.drops_blanks = self._length(" a") == 1
+        # characters up to this first byte keep their length when the tokenizer normalises them
+        self.plain = 0xFF if self.tokenizer.normalizer is None else 0xC3
+        letters = [chr(c) for c in (*range(0x21, 0x7F), *range(0xA1, 0x100)) if c != 0xAD]
+        self.joins = all(self._length(" " + c) == len(c.encode()) + (not self.drops_blanks) for c in letters)
+
+    def _length(self, text: str) -> int:
+        """Bytes that a text's tokens stand for, in vocabularies with one letter a byte."""
+        return int(self.sizes[self.tokenizer.encode(text, add_special_tokens=False).ids].sum())
 
     def _whole(self, text: bytes) -> bytes:
         self.tokenizer.encode_special_tokens = self.special_as_text
         return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _words(self, words: list[bytes]) -> list[bytes]:
-        """Many words are encoded in one call, with a special token between them."""
+    def _joined(self, words: list[bytes]) -> list[bytes]:
+        """Words that start with a blank and end without one are encoded in a row.
+        Their lengths in bytes tell which tokens are whose."""
+        groups = [b"".join(words[i:i + 50]).decode() for i in range(0, len(words), 50)]
+        found = self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(f.ids for f in found), "<u4")
+        lengths = [len(w.lstrip()) for w in words] if self.drops_blanks else list(map(len, words))
+        ends, reached = np.cumsum(lengths), np.cumsum(self.sizes[ids])
+        last = np.searchsorted(reached, ends)
+        if len(words) and (reached[-1] != ends[-1] or (reached[last] != ends).any()):
+            return self._marked(words)
+        data, cuts = ids.tobytes(), [0, *(4 * last + 4).tolist()]
+        return [data[a:b] for a, b in pairwise(cuts)]
+
+    def _marked(self, words: list[bytes]) -> list[bytes]:
+        """Any words are encoded with a special token between them."""
         self.tokenizer.encode_special_tokens = False
         groups = [self.mark.join(words[i:i + 50]).decode() for i in range(0, len(words), 50)]
         out = []
@@ -82,14 +112,21 @@ class Encoder:
         spans = zip(starts[example[new]].tolist(), ends[example[new]].tolist(), strict=True)
         new_words = [data[a:b] for a, b in spans]
         alone = whole[owner[example[new]]]
-        for k, ids in zip([k for k, x in zip(new, alone) if not x],
-                          self._words([w for w, x in zip(new_words, alone) if not x]), strict=True):
-            found[k] = ids
-        for k, w, x in zip(new, new_words, alone, strict=True):
-            if x:
-                found[k] = self._whole(w)
-            if len(self.held) < HELD_WORDS and len(w) <= HELD_BYTES:
-                self.held[int(keys[k])] = found[k]
+        joined = np.zeros(len(starts), bool)
+        if self.joins and len(starts):
+            joined = _BREAK[texts.data[starts]] & ~_BREAK[texts.data[ends - 1]] & (
+                np.maximum.reduceat(texts.data, starts) <= self.plain)
+        joined = joined[example[new]] & ~alone
+        for chosen, encode in ((joined, self._joined), (~joined & ~alone, self._marked)):
+            places = np.flatnonzero(chosen).tolist()
+            for k, ids in zip(places, encode([new_words[k] for k in places]), strict=True):
+                found[new[k]] = ids
+        for k in np.flatnonzero(alone).tolist():
+            found[new[k]] = self._whole(new_words[k])
+        if len(self.held) < HELD_WORDS:
+            short = [k for k, w in zip(new, new_words, strict=True) if len(w) <= HELD_BYTES]
+            short = short[:HELD_WORDS - len(self.held)]
+            self.held.update(zip(keys[short].tolist(), (found[k] for k in short), strict=True))
 
         # every word's ids, from those of the distinct words
         sizes = np.array([len(ids) // 4 for ids in found], np.int64)
