@@ -81,8 +81,11 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
     whole = tests.where(F.size("words") < window).select("item_id", F.xxhash64("words").alias("hash"),
                                                       F.size("words").alias("size"))
     runs = _windows(tests.where(F.size("words") >= window), [window], "item_id").select("item_id", "hash", "size")
-    windows = materialise(runs.unionByName(whole).groupBy("size", "hash").agg(
-        F.collect_set("item_id").alias("items")))
+    owners = materialise(runs.unionByName(whole).groupBy("size", "hash").agg(
+        F.sort_array(F.collect_set("item_id")).alias("items")).withColumn("owners", F.md5(F.to_json("items"))))
+    # windows name their set of items by a digest, so rows stay small however many items share a window
+    windows = owners.select("size", "hash", "owners")
+    sets = owners.groupBy("owners").agg(F.first("items").alias("items"))
     marks = materialise(_marks(tests.where(F.size("words") >= window), window, []).select(
         F.explode("marks").alias("mark")).unionByName(whole.select(F.col("hash").alias("mark"))).distinct())
 
@@ -93,10 +96,12 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
 
     candidates = docs.join(judged.where("candidate").select("doc_id"), "doc_id", "left_semi")
     hits = _windows(candidates, lengths or [window], "doc_id").join(_sent(windows), ["size", "hash"]).groupBy("doc_id").agg(
-        F.collect_set(F.struct("place", "size")).alias("hits"), F.collect_set("items").alias("items"))
+        F.collect_set(F.struct("place", "size")).alias("hits"), F.collect_set("owners").alias("owners"))
     covered = F.flatten(F.transform("hits", lambda h: F.sequence(h["place"], h["place"] + h["size"] - 1)))
-    found = hits.select("doc_id", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
-                        F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"))
+    counted = materialise(hits.select("doc_id", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), "owners"))
+    items = counted.select("doc_id", F.explode("owners").alias("owners")).join(sets, "owners").groupBy("doc_id").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+    found = counted.select("doc_id", "n_hit").join(items, "doc_id")
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return judged.join(found, "doc_id", "left").select(
         "doc_id", F.col("n_words").cast("long").alias("n_words"), n_hit.alias("n_hit"),

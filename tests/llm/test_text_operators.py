@@ -157,7 +157,7 @@ def test_merged_transforms_find_all_repeated_windows():
 def test_benchmark_windows(spark, documents, texts):
     long_ones = [lower(t) for t in texts.values() if t and len(t.split()) > 40]
     items = [(1, " ".join(long_ones[0].split()[5:17])), (2, long_ones[1].upper()), (10, "one"), (11, "river, DON'T"),
-             (12, None), (13, "?!"), (14, "words that no text has"), (2, long_ones[1].upper())]
+             (12, None), (13, "?!"), (14, "words that no text has"), (2, long_ones[1].upper()), (15, long_ones[1])]
     windows = defaultdict(set)
     for i, t in items:
         w = re.findall(PLAIN, lower(t))
