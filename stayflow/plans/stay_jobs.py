@@ -19,6 +19,7 @@ from stayflow.sources.tables import (
     list_tables,
     preview_columns,
     read_episodes,
+    save_table,
     store_table,
 )
 
@@ -161,8 +162,7 @@ def store_stays_by_year(spark: SparkSession, base_dir: str, table: str) -> DataF
         "admission_year", F.year("admission_date").cast("int")
     )
     # rows of one year go to few tasks, so each year has few files
-    (built.hint("rebalance", "admission_year").write.mode("overwrite").partitionBy("admission_year")
-     .format("parquet").saveAsTable(table))
+    save_table(spark, built.hint("rebalance", "admission_year").write.partitionBy("admission_year").format("parquet"), table)
     return spark.table(table)
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import hmac
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,3 +121,14 @@ def test_surnames_are_folded(spark):
                                     "uri long, link_no long, surname string").selectExpr(
         "*", "'u' upi_number", "date'1950-01-01' dob", "'1' sex")
     assert [r.link_no for r in identifier_crosscheck(made_up).collect()] == [2]
+
+
+def test_table_whose_folder_is_taken(spark):
+    """A folder that an earlier session's catalog left in a table's place is neither an
+    obstacle nor touched; the table can be replaced again."""
+    left = os.path.join(spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:"), "left_behind")
+    spark.range(3).write.parquet(left)
+    for n in (5, 7):
+        stay_jobs.store_table(spark.range(n), "left_behind")
+        assert spark.table("left_behind").count() == n
+    assert spark.read.parquet(left).count() == 3
