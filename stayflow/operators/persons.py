@@ -10,6 +10,7 @@ from stayflow.operators.derived import link_components
 from stayflow.operators.ordering import numbered
 from stayflow.operators.stays import STAY_COLUMNS, build_stays
 from stayflow.schema import STAY_KEY
+from stayflow.sources.storage import sent
 
 
 def stays_by_person(episodes: DataFrame) -> DataFrame:
@@ -40,7 +41,8 @@ def cohort_histories(episodes: DataFrame, index_stays: DataFrame, columns: list[
     """
     first = F.struct("admission_date", F.col("cis_marker").isNull(), "cis_marker")
     index = index_stays.groupBy("link_no").agg(F.min_by(F.struct("admission_date", "cis_marker"), first).alias("index"))
-    found = episodes.dropDuplicates(["uri"]).join(index, "link_no")
+    # only the cohort's episodes are moved, and copies of an episode meet at its patient
+    found = episodes.join(sent(index), "link_no").dropDuplicates(["link_no", "uri"])
     days = F.date_diff("admission_date", F.col("index.admission_date"))
     phase = F.when(F.col("cis_marker").eqNullSafe(F.col("index.cis_marker")), "index").when(days < 0, "before").otherwise("after")
     marker = F.coalesce(F.col("index.cis_marker").cast("string"), F.lit(""))

@@ -10,6 +10,10 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Narrow rows that are sent to every task (about 100 MB); more are joined by a shuffle.
+SENT_ROWS = 2_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -59,3 +63,11 @@ def materialise(df: DataFrame) -> DataFrame:
     later steps survive lost executors and no longer depend on the inputs."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def sent(rows: DataFrame) -> DataFrame:
+    """Narrow rows, written out, for a join with a wide table: sent to every task if
+    their number allows it, so that the wide table isn't shuffled; else joined by a
+    shuffle in which only these rows are held in memory and the wide ones aren't sorted."""
+    rows = materialise(rows)
+    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows.hint("shuffle_hash")

@@ -132,3 +132,9 @@ def test_table_whose_folder_is_taken(spark):
         stay_jobs.store_table(spark.range(n), "left_behind")
         assert spark.table("left_behind").count() == n
     assert spark.read.parquet(left).count() == 3
+
+
+def test_histories_move_only_the_cohort(spark):
+    """Copies are removed from the cohort's episodes, not from the whole table."""
+    plan = person_jobs.alcohol_cohort_histories(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [link_no") < plan.index("Join Inner") and "Aggregate [uri" not in plan
