@@ -79,9 +79,10 @@ def episode_versions(episodes: DataFrame, changes: DataFrame) -> DataFrame:
     (the version that replaces it, null for the last), ``deleted``, and the stay
     of the state before it as ``before`` (null if there was none).
 
-    A batch changes a uri if it brings a larger ``change_id`` than all before.
+    A batch changes a uri if it brings a larger ``change_id`` than all before. Copies
+    bring none, so they go in the same pass.
     """
-    initial = episodes.select(*EPISODE_COLUMNS).dropDuplicates(["uri"]).select(
+    initial = episodes.select(
         *EPISODE_COLUMNS, F.lit(0).cast("long").alias("version"), F.lit(-1).cast("long").alias("change_id"),
         F.lit(False).alias("deleted"))
     valid = changes.withColumn("change_type", change_kind()).where(F.col("change_type").isin(*CHANGE_TYPES))
@@ -106,20 +107,21 @@ def stay_versions(episodes: DataFrame, changes: DataFrame) -> DataFrame:
     ``batch_number + 1``, to the stays that its changed episodes are or were in.
     A stay left without episodes gets one with ``deleted`` set.
 
-    All versions are built at once: each pair of a stay and a batch that touches
-    it is joined with the episodes in the stay at that time, and rolled up.
+    All versions are built at once: each episode is repeated for the batches that touch
+    its stay while it is there, and the copies are rolled up by stay and version.
     """
     states = episode_versions(episodes, changes)
     later = states.where("version > 0")
     touched = later.where("not deleted").select(*STAY_KEY, "version").unionByName(
         later.where("before is not null").select(*(F.col(f"before.{c}").alias(c) for c in STAY_KEY), "version")).distinct()
-    pairs = touched.select(*(F.col(c).alias(f"_{c}") for c in STAY_KEY), F.col("version").alias("_at"))
-    present = states.where("not deleted").drop("deleted", "before")
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in STAY_KEY]
-    then = present.join(pairs, [*same, F.col("version") <= F.col("_at"),
-                                F.col("until").isNull() | (F.col("until") > F.col("_at"))])
-    members = present.where("version = 0").select(*EPISODE_COLUMNS, "version").unionByName(
-        then.select(*EPISODE_COLUMNS, F.col("_at").alias("version")))
+    # one row a patient, so that each episode is joined once; a patient has at most one entry for each stay and batch
+    batches = touched.groupBy("link_no").agg(F.collect_list(F.struct("cis_marker", "version")).alias("_touched"))
+    present = states.where("not deleted").join(batches.hint("shuffle_hash"), "link_no", "left")
+    here = F.filter(F.coalesce("_touched", F.array()), lambda t: t["cis_marker"].eqNullSafe(F.col("cis_marker")) & (
+        t["version"] >= F.col("version")) & (F.col("until").isNull() | (F.col("until") > t["version"])))
+    first = F.when(F.col("version") == 0, F.array(F.lit(0).cast("long"))).otherwise(F.array().cast("array<bigint>"))
+    members = present.withColumn("_at", F.explode(F.concat(first, F.transform(here, lambda t: t["version"])))).select(
+        *EPISODE_COLUMNS, F.col("_at").alias("version"))
     built = build_stays(members, StaySpec(key=(*STAY_KEY, "version")), keep_keys=True).withColumn("admission_id", stay_id())
     filled = built.select(*STAY_COLUMNS, "version", F.lit(False).alias("deleted"))
     emptied = touched.select(stay_id().alias("admission_id"), "version").join(

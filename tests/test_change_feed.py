@@ -83,3 +83,9 @@ def test_history_has_the_table_after_every_batch(spark, scale):
     for batch in batches[::len(batches) // 3]:
         merged = merge_episodes(episodes, changes.where(F.col("batch_number") <= batch))
         assert rows_of_spark(CJ.stays_as_of(history, batch + 1)) == rows_of_spark(build_stays(merged))
+
+
+def test_history_orders_states_in_one_pass(spark):
+    """Copies go in the pass that orders an episode's states, without one of their own."""
+    plan = CJ.changed_stays_history(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [uri" not in plan
