@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from conftest import data_dir, rows_of_spark
 from stayflow.operators import cohorts
 from stayflow.operators.changes import merge_episodes
-from stayflow.operators.stays import STAY_COLUMNS, build_stays
+from stayflow.operators.stays import STAY_COLUMNS, build_stays, without_copies
 from stayflow.plans.change_jobs import stays_as_of
+from stayflow.sources import storage
 from stayflow.sources.tables import read_episodes
 from stayflow.streaming.maintain import StayStore
 
@@ -131,3 +132,14 @@ def test_many_batches_read_few_folders(spark, episodes):
     assert rows_of_spark(store.counts()) == rows_of_spark(
         cohorts.stay_counts(store.stays(), cohorts.ALCOHOL_DISCHARGED).select("year", "n_stays"))
     assert rows_of_spark(store.episodes().select("uri")) == rows_of_spark(episodes.select("uri").distinct())
+
+
+def test_copies_go_without_moving_the_table(spark, monkeypatch):
+    """Rows that come once aren't grouped, however the repeated ids are joined."""
+    table = spark.range(100).select(F.col("id").alias("uri"), (F.col("id") * 2).alias("link_no"))
+    sent_twice = table.union(table.where("uri % 10 = 0"))
+    for bound in (1000, 0):
+        monkeypatch.setattr(storage, "SENT_ROWS", bound)
+        once = without_copies(sent_twice)
+        assert rows_of_spark(once) == rows_of_spark(table)
+        assert once._jdf.queryExecution().optimizedPlan().children().apply(0).toString().count("Aggregate") == 0
