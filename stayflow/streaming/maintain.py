@@ -34,9 +34,9 @@ from pyspark.sql import functions as F
 from stayflow.functions.expressions import stay_id
 from stayflow.operators.changes import change_images, latest_changes
 from stayflow.operators.cohorts import ALCOHOL_DISCHARGED
-from stayflow.operators.stays import STAY_COLUMNS, build_stays
-from stayflow.schema import CHANGE_SCHEMA, EPISODE_COLUMNS
-from stayflow.sources.storage import materialise, path_exists, remove_path
+from stayflow.operators.stays import STAY_COLUMNS, STAY_SOURCES, build_stays, without_copies
+from stayflow.schema import CHANGE_SCHEMA, DIAGNOSIS_SLOTS, EPISODE_COLUMNS
+from stayflow.sources.storage import materialise, path_exists, remove_path, sent
 
 STAY_KEY = ["link_no", "cis_marker"]
 _PUBLISHED = "version long, batch string, folder string, full boolean, last_change_id long"
@@ -90,16 +90,26 @@ class StayStore:
         parts = [r[0] for r in keys.select(self._part(LAYOUT[table])).distinct().collect()]  # at most self.parts
         return found.where(F.col("part").isin(parts))
 
+    def _current(self, table: str, key: list[str], order: str) -> DataFrame:
+        """The latest version of each key. Rows of the full set stay where they are,
+        but for those that a later batch replaces."""
+        full, *news = self._recent()
+        found = self._read(table, [full])
+        if not news:
+            return found
+        later = _latest(self._read(table, news), key, order)
+        return found.join(sent(later.select(*key)), key, "left_anti").unionByName(later)
+
     def _part(self, column: str) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(self.parts)).cast("int").alias("part")
 
     def episodes(self) -> DataFrame:
         """The merged episodes."""
-        return _latest(self._versions("episodes"), ["uri", "part"], "_change_id").where("not _deleted").select(*EPISODE_COLUMNS)
+        return self._current("episodes", ["uri", "part"], "_change_id").where("not _deleted").select(*EPISODE_COLUMNS)
 
     def stays(self) -> DataFrame:
         """The current stay table with its 26 columns."""
-        return _latest(self._versions("stays"), ["admission_id"], "version").where("not deleted").select(*STAY_COLUMNS)
+        return self._current("stays", ["admission_id"], "version").where("not deleted").select(*STAY_COLUMNS)
 
     def counts(self) -> DataFrame:
         """Current alcohol-cohort stays per admission year, years with none left out."""
@@ -120,11 +130,12 @@ class StayStore:
         self.spark.createDataFrame([(version, batch, folder, full, last_change_id)], _PUBLISHED).coalesce(
             1).write.mode("append").parquet(self.path("published"))
 
-    def _write(self, table: str, batch: str, rows: DataFrame) -> None:
-        """Write a table of a batch, with its ``part`` if it has none yet."""
+    def _write(self, table: str, batch: str, rows: DataFrame, gather: bool = True) -> None:
+        """Write a table of a batch, with its ``part`` if it has none yet. Unless the rows
+        are those of a whole table, they are gathered first, so that a part has few files."""
         if "part" not in rows.columns:
             rows = rows.withColumn("part", self._part(LAYOUT[table]))
-        rows.hint("rebalance", "part").write.partitionBy("part").parquet(self.folder(table, batch))
+        (rows.hint("rebalance", "part") if gather else rows).write.partitionBy("part").parquet(self.folder(table, batch))
 
     def initialise(self, episodes: DataFrame) -> None:
         """Store the state built from a full extract. ``root`` must be new."""
@@ -132,12 +143,12 @@ class StayStore:
             raise ValueError(f"{self.root} already holds a stay table")
         self.made_here = not path_exists(self.spark, self.root)
         folder = f"initial-{uuid.uuid4().hex}"
-        self._write("episodes", folder, episodes.select(
-            *EPISODE_COLUMNS, F.lit(-1).cast("long").alias("_change_id"), F.lit(False).alias("_deleted")).dropDuplicates(["uri"]))
+        self._write("episodes", folder, without_copies(episodes.select(*EPISODE_COLUMNS)).select(
+            *EPISODE_COLUMNS, F.lit(-1).cast("long").alias("_change_id"), F.lit(False).alias("_deleted")), gather=False)
         stored = self.spark.read.parquet(self.folder("episodes", folder))
         self._write("places", folder, stored.select("uri", *STAY_KEY, "_change_id", "_deleted"))
         self._write("stays", folder, build_stays(stored).select(
-            *STAY_COLUMNS, F.lit(0).cast("long").alias("version"), F.lit(False).alias("deleted")))
+            *STAY_COLUMNS, F.lit(0).cast("long").alias("version"), F.lit(False).alias("deleted")), gather=False)
         _cohort(self.spark.read.parquet(self.folder("stays", folder)), 1).write.parquet(self.folder("counts", folder))
         self._publish(0, "initial", folder, True, 0)
 
@@ -174,12 +185,14 @@ class StayStore:
         touched = materialise(winners.select(*STAY_KEY).unionByName(winners.where("_old_change is not null").select(
             *(F.col(f"_old_{c}").alias(c) for c in STAY_KEY))).distinct())
         # an episode belongs where its latest version says, whatever older ones say
-        states = self._versions("episodes", touched)
-        uris = _in_stays(states, touched).select("uri").distinct().join(winners.select("uri"), "uri", "left_anti")
-        others = _in_stays(_latest(states.join(uris, "uri", "left_semi"), ["uri", "part"], "_change_id").where("not _deleted"), touched)
-        rebuilt = materialise(build_stays(others.select(*EPISODE_COLUMNS).unionByName(images)).select(*STAY_COLUMNS))
+        states, near = self._versions("episodes", touched).select(*STAY_SOURCES, "part", "_change_id", "_deleted"), sent(touched)
+        uris = sent(_in_stays(states, near).select("uri").distinct().join(winners.select("uri"), "uri", "left_anti"))
+        others = _in_stays(_latest(states.join(uris, "uri", "left_semi"), ["uri", "part"], "_change_id").where("not _deleted"), near)
+        rebuilt = materialise(build_stays(others.select(*STAY_SOURCES).unionByName(images.select(*STAY_SOURCES))).select(*STAY_COLUMNS))
         ids = materialise(touched.select(stay_id().alias("admission_id")).distinct())
-        old = _latest(self._versions("stays", ids).join(ids, "admission_id", "left_semi"), ["admission_id"], "version")
+        known = self._versions("stays", ids).select("admission_id", "version", "deleted", "admission_date", "discharge_date", "sex",
+                                                    *DIAGNOSIS_SLOTS)
+        old = materialise(_latest(known.join(sent(ids), "admission_id", "left_semi"), ["admission_id"], "version"))
         emptied = old.where("not deleted").join(rebuilt.select("admission_id"), "admission_id", "left_anti").select(
             *(F.col(f.name) if f.name == "admission_id" else F.lit(None).cast(f.dataType).alias(f.name)
               for f in rebuilt.schema), F.lit(True).alias("deleted"))
@@ -200,7 +213,7 @@ class StayStore:
             return
         for table, key, order in (("episodes", ["uri", "part"], "_change_id"), ("places", ["uri"], "_change_id"),
                                   ("stays", ["admission_id"], "version")):
-            self._write(table, folder, _latest(self._versions(table), key, order))
+            self._write(table, folder, self._current(table, key, order))
         self._read("stays", news).drop("part").write.parquet(self.folder("history", folder))
         self.counts().write.parquet(self.folder("counts", folder))
         self._publish(recent[-1].version, folder, folder, True, recent[-1].last_change_id)

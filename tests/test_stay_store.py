@@ -143,3 +143,9 @@ def test_copies_go_without_moving_the_table(spark, monkeypatch):
         once = without_copies(sent_twice)
         assert rows_of_spark(once) == rows_of_spark(table)
         assert once._jdf.queryExecution().optimizedPlan().children().apply(0).toString().count("Aggregate") == 0
+
+
+def test_stays_that_no_batch_replaces_are_not_grouped(episodes, store):
+    """The stay table is read from the full set but for the stays of later batches."""
+    store.apply(changes(episodes.limit(1), change_id="uri + 1", change_type="'update'", sex="'1'"))
+    assert store.stays()._jdf.queryExecution().optimizedPlan().children().apply(0).toString().count("Aggregate") == 0
