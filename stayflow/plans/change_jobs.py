@@ -44,10 +44,11 @@ def _streamed(store: StayStore, base_dir: str) -> StayStore:
 
 
 def _kept(store: StayStore, result: DataFrame) -> DataFrame:
-    """The result on its own, so that the job's store needn't stay."""
-    result = materialise(result)
+    """The result stored on its own, so that the job's store needn't stay."""
+    spark, path = result.sparkSession, work_path(result.sparkSession, "results", uuid.uuid4().hex)
+    result.write.parquet(path)
     store.remove()
-    return result
+    return spark.read.parquet(path)
 
 
 def change_feed_validation(spark: SparkSession, base_dir: str) -> DataFrame:
