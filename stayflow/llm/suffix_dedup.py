@@ -141,55 +141,74 @@ class Transform:
 
     Rows are the sorted suffixes; equal ones keep the order of their strings.
     ``before`` is the letter before each suffix (0 before a whole string),
-    ``place`` tells where it starts, and the first ``ends`` rows are the 0s.
+    ``inside`` the number of its string's letters before it, and ``place`` tells
+    where it starts.
     """
 
     def __init__(self, letters: np.ndarray, places: np.ndarray):
         n, ends = len(letters), np.flatnonzero(letters == 0)
-        left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(n)
-        rank, have = letters.astype(np.int64), 1
-        while have <= left.max():
-            follows = np.zeros(n, np.int64)
-            more = np.flatnonzero(left >= have)
-            follows[more] = rank[more + have]
-            key = rank * (max(n, 1 << 16) + 1) + follows
+        sizes = np.diff(ends, prepend=-1)
+        left = np.repeat(ends, sizes) - np.arange(n)
+        # the first four letters are sorted at once, then only what they leave tied
+        key, ahead = np.zeros(n, np.uint64), np.append(letters, np.zeros(4, letters.dtype)).astype(np.uint64)
+        for k in range(4):
+            key = key << np.uint64(16) | np.where(left >= k, ahead[k:n + k], np.uint64(0))
+        rank, tied, have = np.zeros(n, np.int64), np.arange(n), 4
+        while True:
             order = np.argsort(key)
-            rank = np.empty(n, np.int64)
-            rank[order] = np.cumsum(np.append(False, np.diff(key[order]) != 0))
+            tied, key = tied[order], key[order]
+            rank[tied], alone = _refined(rank[tied], key)
+            tied = tied[~alone]
+            tied = tied[left[tied] >= have]
+            if not len(tied):
+                break
+            key = rank[tied] * n + rank[tied + have]
             have *= 2
         order = np.argsort(rank, kind="stable")
-        self.before, self.place, self.ends = letters[order - 1], places[order], len(ends)
+        self.before, self.place = letters[order - 1], places[order]
+        self.inside = (np.repeat(sizes - 1, sizes) - left)[order]
+
+
+def _refined(rank: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranks of sorted suffixes, the first row that a suffix can have, once ``key``
+    tells them apart as well; and which have no equal left."""
+    at = np.arange(len(key))
+    new = np.append(True, key[1:] != key[:-1])
+    group = np.append(True, rank[1:] != rank[:-1])
+    first = np.maximum.accumulate(np.where(group, at, 0))
+    return rank + np.maximum.accumulate(np.where(new, at, 0)) - first, new & np.append(new[1:], True)
 
 
 def merged_blocks(shards: list[Transform], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge transforms; returns each merged suffix's place and the number of
-    its block. Suffixes of one block agree in their first ``depth`` letters.
-
-    The interleave says which shard each merged row comes from; the rows of one
-    shard keep their order. A refinement sorts the interleave by the letters
-    before its rows, which makes it right for one letter more. Neighbours stay
-    in one block only if their letters agree and what follows was in one block,
-    so the round in which they part is the length of their common prefix.
+    """Merge transforms; returns the place of each suffix that shares its first
+    ``depth`` letters with another, and the number of its block. Suffixes of one
+    block agree in these letters.
+
+    A refinement sorts the interleave of the shards' rows by the letters before them,
+    which makes it right for one letter more. Neighbours stay in one block only if
+    their letters agree and what follows was in one block, so the round in which they
+    part is the length of their common prefix. A row without a neighbour in its block
+    gets none by more letters, so it is left out of the later rounds. So are, from the
+    start, rows with fewer letters before them than there are rounds.
     """
-    numbers = np.arange(len(shards), dtype=np.uint8)
-    source = np.repeat(numbers, [len(s.before) for s in shards])
-    ends = np.repeat(numbers, [s.ends for s in shards])
-    block = np.zeros(len(source), np.int32)
-    before = np.empty(len(source), np.uint16)
+    before = np.concatenate([s.before for s in shards])
+    place = np.concatenate([s.place for s in shards])
+    longer = np.empty(len(before), np.int64)  # the row of the suffix that has the letter before as well
+    start = 0
+    for shard in shards:
+        n = len(shard.before)
+        longer[start + np.argsort(shard.before, kind="stable")] = np.arange(start, start + n)
+        start += n
+    row = np.flatnonzero(np.concatenate([s.inside for s in shards]) >= depth)
+    block = np.zeros(len(row), np.int32)
     for _ in range(depth):
-        for k, shard in enumerate(shards):
-            before[source == k] = shard.before
-        order = np.argsort(before, kind="stable")
-        letter, inner = before[order], block[order]
-        parted = np.ones(len(order), bool)
-        parted[1:] = (letter[1:] != letter[:-1]) | (inner[1:] != inner[:-1])
-        parted[:len(ends) + 1] = True
-        block, source = np.cumsum(parted, dtype=np.int32), source[order]
-        source[:len(ends)] = ends
-    place = np.empty(len(source), np.int64)
-    for k, shard in enumerate(shards):
-        place[source == k] = shard.place
-    return place, block
+        letter = before[row]
+        order = np.argsort(letter, kind="stable")
+        letter, inner = letter[order], block[order]
+        parted = np.append(True, (letter[1:] != letter[:-1]) | (inner[1:] != inner[:-1]))[:len(order)]
+        shared = np.flatnonzero(~(parted & np.append(parted[1:], True)[:len(order)]))
+        row, block = longer[row[order[shared]]], np.cumsum(parted, dtype=np.int32)[shared]
+    return place[row], block
 
 
 def repeated_windows(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -215,10 +234,7 @@ def repeated_windows(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.n
     codes, places = np.insert(codes, cuts, 0).astype(np.uint16), np.insert(places, cuts, -1)
     bounds = np.append(0, cuts + np.arange(1, len(cuts) + 1))
     parts = np.unique(bounds[np.linspace(0, len(cuts), SHARDS + 1).astype(int)])
-    place, block = merged_blocks([Transform(codes[a:b], places[a:b]) for a, b in zip(parts, parts[1:])],
-                                 length // width)
-    many = np.bincount(block)[block] > 1
-    return place[many], block[many]
+    return merged_blocks([Transform(codes[a:b], places[a:b]) for a, b in zip(parts, parts[1:])], length // width)
 
 
 def window_digest(window: bytes) -> bytes:

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -19,7 +20,7 @@ from stayflow.llm.decontamination import contamination
 from stayflow.llm.license_scan import NOTICES, scan_licenses
 from stayflow.llm.near_duplicates import near_duplicates
 from stayflow.llm.quality_classifier import quality_scores
-from stayflow.llm.suffix_dedup import remove_repeats, repeated_windows
+from stayflow.llm.suffix_dedup import Transform, merged_blocks, remove_repeats, repeated_windows
 
 SPACED = r"[^\x20\x09-\x0D]+"
 PLAIN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -154,6 +155,18 @@ def test_merged_transforms_find_all_repeated_windows():
             assert sorted(map(sorted, found.values())) == sorted(v for v in wanted.values() if len(v) > 1)
 
 
+def test_merging_leaves_out_rows_that_share_nothing():
+    def transform(*strings, start):
+        letters = np.concatenate([[*s, 0] for s in strings]).astype(np.uint16)
+        return Transform(letters, np.arange(start, start + len(letters)))
+
+    shards = [transform([1, 2, 3, 4, 5], [9, 8, 7], start=0), transform([6, 2, 3, 4, 6], [5, 1, 1], start=100)]
+    place, block = merged_blocks(shards, 3)
+    assert sorted(place.tolist()) == [1, 101] and block[0] == block[1]
+    place, block = merged_blocks(shards, 4)
+    assert not len(place) and not len(block)
+
+
 def test_benchmark_windows(spark, documents, texts):
     long_ones = [lower(t) for t in texts.values() if t and len(t.split()) > 40]
     items = [(1, " ".join(long_ones[0].split()[5:17])), (2, long_ones[1].upper()), (10, "one"), (11, "river, DON'T"),
