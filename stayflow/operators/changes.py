@@ -38,9 +38,10 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
     One aggregation on ``uri``; the map-side partial aggregate keeps one change
     per uri per task, so repeated deliveries and superseded changes shrink
-    before the shuffle.
+    before the shuffle. Repeated deliveries are exact copies, so they need no
+    pass of their own.
     """
-    valid = normalise_changes(changes).where(F.col("change_type").isin(*CHANGE_TYPES))
+    valid = changes.withColumn("change_type", change_kind()).where(F.col("change_type").isin(*CHANGE_TYPES))
     fields = [c for c in valid.columns if c != "uri"]
     return (
         valid.groupBy("uri")

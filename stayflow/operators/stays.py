@@ -80,9 +80,12 @@ class StaySpec:
 
 
 DEFAULT_SPEC = StaySpec()
-#: Episode columns that the stay table is built from.
-STAY_SOURCES = list(dict.fromkeys([*DEFAULT_SPEC.key, *DEFAULT_SPEC.order, *DEFAULT_SPEC.firsts.values(),
-                                   *DEFAULT_SPEC.histories.values(), "length_of_stay"]))
+
+
+def stay_sources(columns: list[str]) -> list[str]:
+    """Episode columns that these columns of the stay table are built from."""
+    from_episodes = {**DEFAULT_SPEC.firsts, **DEFAULT_SPEC.histories, "length_of_stay": "length_of_stay"}
+    return list(dict.fromkeys([*DEFAULT_SPEC.key, *DEFAULT_SPEC.order, *(from_episodes[c] for c in columns if c in from_episodes)]))
 
 
 def distinct_episodes(episodes: DataFrame) -> DataFrame:

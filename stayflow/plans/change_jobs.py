@@ -21,7 +21,7 @@ from stayflow.plans.stay_jobs import STAYS_ALCOHOL_BY_YEAR_SQL, STAYS_SQL, stays
 from stayflow.schema import CHANGE_IMAGE_COLUMNS
 from stayflow.sources.storage import materialise, work_path
 from stayflow.sources.tables import read_changes, read_episodes, table_path
-from stayflow.streaming.maintain import StayStore
+from stayflow.streaming.maintain import COUNTED, StayStore
 
 
 def _feed_files(base_dir: str) -> str:
@@ -30,9 +30,9 @@ def _feed_files(base_dir: str) -> str:
     return table_path(base_dir, "episode_changes") + "*"
 
 
-def _new_store(spark: SparkSession, base_dir: str, name: str) -> StayStore:
+def _new_store(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None) -> StayStore:
     """A store of its own for one job, holding the stays of the extract."""
-    store = StayStore(spark, work_path(spark, name, uuid.uuid4().hex))
+    store = StayStore(spark, work_path(spark, name, uuid.uuid4().hex), columns=columns)
     store.initialise(read_episodes(spark, base_dir))
     return store
 
@@ -155,8 +155,9 @@ def stays_stream_maintain(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alcohol_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alcohol-related stays per admission year, kept current while the change
-    feed streams in; returns the counts after the whole feed."""
-    store = _streamed(_new_store(spark, base_dir, "alcohol_counts"), base_dir)
+    feed streams in; returns the counts after the whole feed. The stay table behind
+    them has only the columns that decide them."""
+    store = _streamed(_new_store(spark, base_dir, "alcohol_counts", columns=COUNTED), base_dir)
     return _kept(store, store.counts())
 
 

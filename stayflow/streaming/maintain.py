@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,23 +35,31 @@ from pyspark.sql import functions as F
 from stayflow.functions.expressions import stay_id
 from stayflow.operators.changes import change_images, latest_changes
 from stayflow.operators.cohorts import ALCOHOL_DISCHARGED
-from stayflow.operators.stays import STAY_COLUMNS, STAY_SOURCES, build_stays, without_copies
-from stayflow.schema import CHANGE_SCHEMA, DIAGNOSIS_SLOTS, EPISODE_COLUMNS
+from stayflow.operators.stays import STAY_COLUMNS, build_stays, stay_sources, without_copies
+from stayflow.schema import CHANGE_SCHEMA, EPISODE_COLUMNS
 from stayflow.sources.storage import materialise, path_exists, remove_path, sent
 
 STAY_KEY = ["link_no", "cis_marker"]
 _PUBLISHED = "version long, batch string, folder string, full boolean, last_change_id long"
 #: The column that each table is laid out by.
 LAYOUT = {"episodes": "link_no", "places": "uri", "stays": "admission_id"}
+#: Stay columns that the yearly counts are made from. Every store has them.
+COUNTED = ["admission_id", *ALCOHOL_DISCHARGED.columns()]
 
 
 class StayStore:
     """A stay table kept current from the change feed, stored under ``root``.
     One writer at a time; any number of readers. ``parts`` says how finely tables are
-    laid out by key, and stays the same for the life of a store."""
+    laid out by key. With ``columns``, only these columns of the stay table are kept (and
+    those that the counts need), and of the episodes only what they are built from. Both
+    stay the same for the life of a store."""
 
-    def __init__(self, spark: SparkSession, root: str, parts: int = 16, compact_every: int = 50):
+    def __init__(self, spark: SparkSession, root: str, parts: int = 16, compact_every: int = 50,
+                 columns: list[str] | None = None):
         self.spark, self.root, self.parts, self.compact_every = spark, root.rstrip("/"), parts, compact_every
+        self.columns = [c for c in STAY_COLUMNS if columns is None or c in columns or c in COUNTED]
+        self.sources = stay_sources(self.columns)
+        self.episode_columns = [c for c in EPISODE_COLUMNS if columns is None or c in self.sources]
         self.made_here = False
 
     def path(self, *names: str) -> str:
@@ -85,31 +94,34 @@ class StayStore:
         """Versions written since the last full set, which is included; with ``keys``,
         only of the parts that can hold them."""
         found = self._read(table, self._recent())
-        if keys is None:
-            return found
+        return found if keys is None else found.where(self._can_hold(table, keys))
+
+    def _can_hold(self, table: str, keys: DataFrame) -> Column:
+        """Whether a row's part can hold one of the keys."""
         parts = [r[0] for r in keys.select(self._part(LAYOUT[table])).distinct().collect()]  # at most self.parts
-        return found.where(F.col("part").isin(parts))
+        return F.col("part").isin(parts)
 
-    def _current(self, table: str, key: list[str], order: str) -> DataFrame:
-        """The latest version of each key. Rows of the full set stay where they are,
-        but for those that a later batch replaces."""
+    def _current(self, table: str, key: list[str], order: str,
+                 wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The latest version of each key, of the ``wanted`` rows. Rows of the full set
+        stay where they are, but for those that a later batch replaces."""
         full, *news = self._recent()
-        found = self._read(table, [full])
+        found = wanted(self._read(table, [full]))
         if not news:
             return found
         later = _latest(self._read(table, news), key, order)
-        return found.join(sent(later.select(*key)), key, "left_anti").unionByName(later)
+        return found.join(sent(later.select(*key)), key, "left_anti").unionByName(wanted(later))
 
     def _part(self, column: str) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(self.parts)).cast("int").alias("part")
 
     def episodes(self) -> DataFrame:
         """The merged episodes."""
-        return self._current("episodes", ["uri", "part"], "_change_id").where("not _deleted").select(*EPISODE_COLUMNS)
+        return self._current("episodes", ["uri", "part"], "_change_id").where("not _deleted").select(*self.episode_columns)
 
     def stays(self) -> DataFrame:
-        """The current stay table with its 26 columns."""
-        return self._current("stays", ["admission_id"], "version").where("not deleted").select(*STAY_COLUMNS)
+        """The current stay table, with its 26 columns or those that the store keeps."""
+        return self._current("stays", ["admission_id"], "version").where("not deleted").select(*self.columns)
 
     def counts(self) -> DataFrame:
         """Current alcohol-cohort stays per admission year, years with none left out."""
@@ -143,12 +155,12 @@ class StayStore:
             raise ValueError(f"{self.root} already holds a stay table")
         self.made_here = not path_exists(self.spark, self.root)
         folder = f"initial-{uuid.uuid4().hex}"
-        self._write("episodes", folder, without_copies(episodes.select(*EPISODE_COLUMNS)).select(
-            *EPISODE_COLUMNS, F.lit(-1).cast("long").alias("_change_id"), F.lit(False).alias("_deleted")), gather=False)
+        self._write("episodes", folder, without_copies(episodes.select(*self.episode_columns)).select(
+            *self.episode_columns, F.lit(-1).cast("long").alias("_change_id"), F.lit(False).alias("_deleted")), gather=False)
         stored = self.spark.read.parquet(self.folder("episodes", folder))
         self._write("places", folder, stored.select("uri", *STAY_KEY, "_change_id", "_deleted"))
-        self._write("stays", folder, build_stays(stored).select(
-            *STAY_COLUMNS, F.lit(0).cast("long").alias("version"), F.lit(False).alias("deleted")), gather=False)
+        self._write("stays", folder, build_stays(stored, columns=self.columns).select(
+            *self.columns, F.lit(0).cast("long").alias("version"), F.lit(False).alias("deleted")), gather=False)
         _cohort(self.spark.read.parquet(self.folder("stays", folder)), 1).write.parquet(self.folder("counts", folder))
         self._publish(0, "initial", folder, True, 0)
 
@@ -158,7 +170,8 @@ class StayStore:
         entries = self.published()
         if batch is not None and any(e.batch == batch for e in entries):
             return 0
-        latest = materialise(latest_changes(changes))
+        latest = materialise(latest_changes(changes.select(
+            "change_id", "change_type", *(c for c in self.episode_columns if c in changes.columns))))
         before = _latest(self._versions("places", latest).join(latest.select("uri"), "uri", "left_semi"), ["uri"], "_change_id").select(
             "uri", F.col("_change_id").alias("_old_change"), F.col("_deleted").alias("_old_deleted"),
             *(F.col(c).alias(f"_old_{c}") for c in STAY_KEY))
@@ -168,7 +181,7 @@ class StayStore:
             return 0
         version, folder = entries[-1].version + 1, f"batch-{uuid.uuid4().hex}"
 
-        images = change_images(winners).select(*EPISODE_COLUMNS)
+        images = change_images(winners).select(*self.episode_columns)
         change = winners.select("uri", F.col("change_id").alias("_change_id"))
         here = images.join(change, "uri").withColumn("_deleted", F.lit(False)).withColumn("part", self._part("link_no"))
         # where an episode was before, it is deleted now, unless its new version lies there as well
@@ -185,19 +198,19 @@ class StayStore:
         touched = materialise(winners.select(*STAY_KEY).unionByName(winners.where("_old_change is not null").select(
             *(F.col(f"_old_{c}").alias(c) for c in STAY_KEY))).distinct())
         # an episode belongs where its latest version says, whatever older ones say
-        states, near = self._versions("episodes", touched).select(*STAY_SOURCES, "part", "_change_id", "_deleted"), sent(touched)
-        uris = sent(_in_stays(states, near).select("uri").distinct().join(winners.select("uri"), "uri", "left_anti"))
-        others = _in_stays(_latest(states.join(uris, "uri", "left_semi"), ["uri", "part"], "_change_id").where("not _deleted"), near)
-        rebuilt = materialise(build_stays(others.select(*STAY_SOURCES).unionByName(images.select(*STAY_SOURCES))).select(*STAY_COLUMNS))
+        near, can_hold = sent(touched), self._can_hold("episodes", touched)
+        others = self._current("episodes", ["uri", "part"], "_change_id", lambda rows: _in_stays(
+            rows.where(can_hold).select(*self.sources, "part", "_change_id", "_deleted"), near)).where("not _deleted").join(
+            sent(winners.select("uri")), "uri", "left_anti")
+        rebuilt = materialise(build_stays(others.select(*self.sources).unionByName(images.select(*self.sources)), columns=self.columns))
         ids = materialise(touched.select(stay_id().alias("admission_id")).distinct())
-        known = self._versions("stays", ids).select("admission_id", "version", "deleted", "admission_date", "discharge_date", "sex",
-                                                    *DIAGNOSIS_SLOTS)
+        known = self._versions("stays", ids).select(*COUNTED, "version", "deleted")
         old = materialise(_latest(known.join(sent(ids), "admission_id", "left_semi"), ["admission_id"], "version"))
         emptied = old.where("not deleted").join(rebuilt.select("admission_id"), "admission_id", "left_anti").select(
             *(F.col(f.name) if f.name == "admission_id" else F.lit(None).cast(f.dataType).alias(f.name)
               for f in rebuilt.schema), F.lit(True).alias("deleted"))
         self._write("stays", folder, rebuilt.withColumn("deleted", F.lit(False)).unionByName(emptied).select(
-            *STAY_COLUMNS, F.lit(version).cast("long").alias("version"), "deleted"))
+            *self.columns, F.lit(version).cast("long").alias("version"), "deleted"))
         _cohort(rebuilt, 1).unionByName(_cohort(old.where("not deleted"), -1)).write.parquet(self.folder("counts", folder))
         self._publish(version, batch or folder, folder, False, int(top))
         if len(self._recent()) > self.compact_every:

@@ -17,7 +17,7 @@ from stayflow.operators.stays import STAY_COLUMNS, build_stays, without_copies
 from stayflow.plans.change_jobs import stays_as_of
 from stayflow.sources import storage
 from stayflow.sources.tables import read_episodes
-from stayflow.streaming.maintain import StayStore
+from stayflow.streaming.maintain import COUNTED, StayStore
 
 
 @pytest.fixture(scope="module")
@@ -149,3 +149,17 @@ def test_stays_that_no_batch_replaces_are_not_grouped(episodes, store):
     """The stay table is read from the full set but for the stays of later batches."""
     store.apply(changes(episodes.limit(1), change_id="uri + 1", change_type="'update'", sex="'1'"))
     assert store.stays()._jdf.queryExecution().optimizedPlan().children().apply(0).toString().count("Aggregate") == 0
+
+
+def test_a_store_of_the_counts_keeps_only_their_columns(spark, episodes):
+    store = StayStore(spark, os.path.join(tempfile.mkdtemp(prefix="stays-"), "store"), columns=COUNTED)
+    store.initialise(episodes)
+    feed = changes(episodes.where("uri % 3 = 0"), change_id="uri + 1", change_type="'update'", main_condition="'K703'",
+                   cis_marker="cis_marker + 1")
+    store.apply(feed)
+    assert set(store.stays().columns) == set(COUNTED)
+    assert not {"surname", "location", "dr_postcode"} & set(store.episodes().columns)
+    wanted = build_stays(merge_episodes(episodes, feed))
+    assert rows_of_spark(store.stays().select(*COUNTED)) == rows_of_spark(wanted.select(*COUNTED))
+    assert rows_of_spark(store.counts()) == rows_of_spark(
+        cohorts.stay_counts(wanted, cohorts.ALCOHOL_DISCHARGED).select("year", "n_stays"))
